@@ -142,3 +142,8 @@ def serving_schema(nullable_key: bool = True) -> T.StructType:
 def stored_log_schema(log: str) -> T.StructType:
     """Schema of a stored log table: the raw columns and the ``log_date`` partition."""
     return T.StructType(LOG_SCHEMAS[log].fields + [T.StructField("log_date", DT, False)])
+
+
+def required_fields(schema: T.StructType) -> list[str]:
+    """Names of the REQUIRED (non-nullable) columns of a schema."""
+    return [f.name for f in schema.fields if not f.nullable]
