@@ -48,10 +48,11 @@ from featurekiln.sources.csvexport import (
     require_non_empty,
     write_dated_csv,
 )
-from featurekiln.sources.daily import read_daily, replace_day_partition
+from featurekiln.sources.daily import read_daily, replace_day_from_staged, replace_day_partition
 from featurekiln.sources.progress import finished_days, mark_finished
 from featurekiln.sources.snapshot import SnapshotVersion, publish_snapshot, read_snapshot
-from featurekiln.sources.tables import truncate_reload
+from featurekiln.sources.tables import conform_to_schema, truncate_reload
+from featurekiln.runtime import remove_own_dir
 
 
 def _now(now: datetime | None) -> datetime:
@@ -165,11 +166,17 @@ def backfill_daily_features(
         todo = todo[:max_days]
     if todo:
         staging = store.staging(f"{job}-{uuid.uuid4().hex[:12]}")
-        backfill_rows(activity, todo, lookback_days).write.partitionBy("event_date").parquet(staging)
+        rows = conform_to_schema(backfill_rows(activity, todo, lookback_days), PROPERTY_FEATURES_DAILY, job)
+        rows.repartitionByRange("event_date", ENTITY_KEY).sortWithinPartitions("event_date", ENTITY_KEY).write.partitionBy(
+            "event_date"
+        ).parquet(staging)
         staged = read_daily(spark, staging)
-        for day in todo:
-            replace_day_partition(staged.where(F.col("event_date") == F.lit(day)), store.features, day)
-            mark_finished(spark, store.progress, job, day)
+        try:
+            for day in todo:
+                replace_day_from_staged(staged.where(F.col("event_date") == F.lit(day)), store.features, day)
+                mark_finished(spark, store.progress, job, day)
+        finally:
+            remove_own_dir(spark, staging)
     stored = read_daily(spark, store.features)
     return stored.where((F.col("event_date") >= F.lit(first)) & (F.col("event_date") <= F.lit(last)))
 

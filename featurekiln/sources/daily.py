@@ -46,6 +46,12 @@ def write_daily_table(df: DataFrame, table_path: str, schema: T.StructType = PRO
     write_partitioned_clustered(conformed, table_path, DAY_COL, [ENTITY_KEY])
 
 
+def replace_day_from_staged(staged_day: DataFrame, table_path: str, day: date) -> None:
+    """Overwrite one day folder with rows already validated by a staging write."""
+    rows = staged_day.drop(DAY_COL) if DAY_COL in staged_day.columns else staged_day
+    rows.write.mode("overwrite").parquet(day_folder(table_path, day))
+
+
 def replace_day_partition(
     df: DataFrame,
     table_path: str,
@@ -74,6 +80,6 @@ def replace_day_partition(
             "errorifexists"
         ).parquet(staging)
         staged = spark.read.schema(_without_day(schema)).parquet(staging)
-        staged.write.mode("overwrite").parquet(day_folder(table_path, day))
+        replace_day_from_staged(staged, table_path, day)
     finally:
         remove_own_dir(spark, staging)

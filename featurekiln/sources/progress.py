@@ -1,37 +1,34 @@
-"""Append-only progress marks for resumable multi-day jobs.
+"""Progress marks for resumable multi-day jobs.
 
-Each finished unit (a day) appends one small file to ``<path>``.  Appends never
-rewrite earlier marks, so a job stopped at any point knows exactly which days
-were fully written, and a restart resumes with the first unfinished one.
+Each finished unit (a day) creates one empty marker file
+``<path>/<job>/<day>.done`` once its data is committed.  Markers are never
+rewritten, so a job stopped at any point knows exactly which days were fully
+written, and a restart resumes with the first unfinished one.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from featurekiln.runtime import path_exists
+SUFFIX = ".done"
 
-MARK = T.StructType(
-    [
-        T.StructField("job", T.StringType(), False),
-        T.StructField("day", T.DateType(), False),
-        T.StructField("finished_at", T.TimestampType(), False),
-    ]
-)
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
 def finished_days(spark: SparkSession, path: str, job: str) -> set[date]:
-    """Days already marked finished for ``job`` (one small row per day)."""
-    if not path_exists(spark, path):
-        return set()
-    marks = spark.read.schema(MARK).parquet(path).where(F.col("job") == F.lit(job))
-    return {r["day"] for r in marks.select("day").distinct().collect()}
+    """Days already marked finished for ``job``."""
+    fs, jvm = _fs(spark, path)
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{job}/*{SUFFIX}")) or []
+    return {date.fromisoformat(s.getPath().getName()[: -len(SUFFIX)]) for s in statuses}
 
 
 def mark_finished(spark: SparkSession, path: str, job: str, day: date) -> None:
-    row = spark.createDataFrame([(job, day, datetime.now(timezone.utc))], MARK)
-    row.coalesce(1).write.mode("append").parquet(path)
+    fs, jvm = _fs(spark, path)
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{job}/{day.isoformat()}{SUFFIX}")
+    fs.create(marker, True).close()

@@ -50,19 +50,33 @@ def _missing_required(name: str):
 
 
 def ingest_log_stream(
-    stream: DataFrame, store: FeatureStore, name: str, checkpoint: str, trigger: Trigger | None = None
+    stream: DataFrame,
+    store: FeatureStore,
+    name: str,
+    checkpoint: str,
+    trigger: Trigger | None = None,
+    files_per_day: int = 8,
 ) -> StreamingQuery:
     """Append a log stream to the stored table, one folder per UTC ``log_date``.
 
     Rows with NULL in a required column go to the log's quarantine instead.
-    Values are stored unchanged and late rows land in their own date.
+    Values are stored unchanged and late rows land in their own date.  Each
+    batch's rows of one day are spread over at most ``files_per_day`` files by a
+    hash of the key, so a busy day is written by several tasks and a batch never
+    scatters a file per task into every day folder.
     """
     missing = _missing_required(name)
+    bucket = F.pmod(F.hash(F.col(ENTITY_KEY)), F.lit(files_per_day))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            good = batch.where(~missing).withColumn("log_date", utc_date(F.col("timestamp")))
+            good = (
+                batch.where(~missing)
+                .withColumn("log_date", utc_date(F.col("timestamp")))
+                .repartition(F.col("log_date"), bucket)
+                .sortWithinPartitions("log_date", ENTITY_KEY)
+            )
             write_batch(good, store.log(name), batch_id, ["log_date"])
             write_batch(batch.where(missing), store.quarantine(name), batch_id)
         finally:
