@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekiln.functions.keylists import is_blank, split_key_list
@@ -43,6 +43,18 @@ def feature_group_history(features: DataFrame) -> DataFrame:
     return features.select(*cols)
 
 
+def preview_rows(view: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows in ascending key order, numbered from 1.
+
+    Planned as a top-n: each task keeps its first ``n`` rows, so only n rows per
+    task are merged and the final numbering sees ``n`` rows.
+    """
+    key = F.col(ENTITY_KEY).asc()
+    top = view.orderBy(key).limit(n)
+    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(key)).cast("long"))
+    return numbered.select("position", *SERVING_COLUMNS)
+
+
 def distinct_entity_keys(view: DataFrame) -> DataFrame:
     return view.select(ENTITY_KEY).distinct()
 

@@ -13,7 +13,7 @@ over the same tables returns the same rows.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +22,15 @@ from featurekiln.operators import compare, profiles, replies, requests
 from featurekiln.operators.features import window_rates as window_rates_frame
 from featurekiln.operators.lookup import (
     feature_group_history as history_frame,
-    online_requests,
+    preview_rows,
     serving_view as serving_view_frame,
-    snapshot_of_view,
     split_export_key_lists as split_keys_frame,
 )
 from featurekiln.operators.window import window_activity_counts as window_counts_frame
 from featurekiln.plans import jobs
 from featurekiln.plans.store import FeatureStore
 from featurekiln.runtime import new_work_dir
-from featurekiln.schemas import ENTITY_KEY, FEATURES, LOG_SCHEMAS, PROPERTY_FEATURES_DAILY, TABLE_SCHEMAS
+from featurekiln.schemas import ENTITY_KEY, LOG_SCHEMAS, TABLE_SCHEMAS
 from featurekiln.sources.csvexport import EmptyExport, latest_export_path, read_back_csv
 from featurekiln.sources.daily import write_daily_table
 from featurekiln.sources.tables import scan_table
@@ -187,15 +186,6 @@ def export_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview_rows(view, 3)
 
 
-def preview_rows(view: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows in key order, numbered from 1 (a top-n, not a full sort)."""
-    from pyspark.sql import Window
-
-    top = view.orderBy(F.col(ENTITY_KEY).asc()).limit(n)
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(F.col(ENTITY_KEY).asc())).cast("long"))
-    return numbered.select("position", ENTITY_KEY, *FEATURES)
-
-
 def read_latest_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export each of EXPORT_DAYS into one folder, then read back the newest file."""
     store = _store_with_features(spark, tables_dir, "exports")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from featurekiln.functions.keylists import is_blank, split_key_list
 from featurekiln.functions.timeutil import (
-    BUSINESS_TZ,
     business_date,
     date_to_utc_midnight,
     utc_date,
@@ -34,7 +33,6 @@ from featurekiln.plans.store import FeatureStore
 from featurekiln.schemas import (
     ATTRIBUTES,
     ENTITY_KEY,
-    FEATURES,
     LOG_SCHEMAS,
     PROPERTY_FEATURES_DAILY,
     PROPERTY_MASTER,

@@ -179,3 +179,19 @@ def test_master_reload_replaces_rows_or_keeps_old_on_null_key(spark, store):
     with pytest.raises(RequiredValueMissing):
         jobs.reload_property_master(store, bad)
     assert store.read_master(spark).count() == 6
+
+
+def test_serving_view_is_today_only(spark, store):
+    from featurekiln.operators.lookup import serving_view
+
+    write_daily_table(_feature_rows(spark, [_row(OTHER, "only_yesterday"), _row(DAY, "today")]), store.features)
+    view = serving_view(read_daily(spark, store.features), DAY)
+    assert [r["property_id"] for r in view.collect()] == ["today"]
+    assert view.columns == ["property_id", "rent", "walk_min", "age_years", "area_m2", "ctr", "fav_rate", "inquiry_rate"]
+
+
+def test_export_file_is_named_by_the_business_date(spark, store):
+    write_daily_table(_feature_rows(spark, [_row(DAY, "p001")]), store.features)
+    late_evening_utc = datetime(2024, 1, 29, 16, 0, tzinfo=UTC)
+    result = jobs.export_offline(store, now=late_evening_utc)
+    assert result.path.endswith("exports/property_features_20240130.csv")
