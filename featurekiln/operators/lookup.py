@@ -60,8 +60,11 @@ def distinct_entity_keys(view: DataFrame) -> DataFrame:
 
 
 def _one_row_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    values = F.struct(*[F.col(c) for c in FEATURES])
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.first(values).alias("_values"))
+    """Row count per key with the values of one of its rows (the only one when
+    the count is 1).  The values are fixed-width, so this stays a hash aggregate."""
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.first(c).alias(c) for c in FEATURES]
+    )
 
 
 def snapshot_of_view(view: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +74,7 @@ def snapshot_of_view(view: DataFrame) -> tuple[DataFrame, DataFrame]:
     with several rows is rejected, since no row can be said to win.
     """
     grouped = _one_row_per_key(view, [ENTITY_KEY])
-    snapshot = grouped.where(F.col("rows") == 1).select(ENTITY_KEY, "_values.*")
+    snapshot = grouped.where(F.col("rows") == 1).select(ENTITY_KEY, *FEATURES)
     rejected = grouped.where(F.col("rows") > 1).select(ENTITY_KEY, F.col("rows").cast("long"))
     return snapshot, rejected
 
@@ -84,7 +87,7 @@ def day_snapshots(features: DataFrame, days: DataFrame | None = None) -> DataFra
     if days is not None:
         features = join_bounded(features, days.distinct(), "event_date", "left_semi")
     grouped = _one_row_per_key(features, ["event_date", ENTITY_KEY])
-    return grouped.where(F.col("rows") == 1).select("event_date", ENTITY_KEY, "_values.*")
+    return grouped.where(F.col("rows") == 1).select("event_date", ENTITY_KEY, *FEATURES)
 
 
 def request_mode(fetch_source) -> F.Column:
