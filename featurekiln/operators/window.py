@@ -12,7 +12,7 @@ log has rows but none qualify (favorites and inquiries over action rows).
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +31,19 @@ LOG_NAMES = {SEARCH: "search_log", PAGE_VIEW: "pv_log", ACTION: "favorite_log"}
 def trailing_window_filter(
     df: DataFrame, start: datetime, until: datetime | None = None, ts: str = "timestamp"
 ) -> DataFrame:
-    """Rows at or after ``start`` and, when given, strictly before ``until``."""
+    """Rows at or after ``start`` and, when given, strictly before ``until``.
+
+    On a stored log partitioned by UTC ``log_date`` the same bounds are also
+    stated on the partition column, so whole day folders outside the window are
+    never listed or read.
+    """
     cond = F.col(ts) >= F.lit(start)
     if until is not None:
         cond = cond & (F.col(ts) < F.lit(until))
+    if "log_date" in df.columns:
+        cond = cond & (F.col("log_date") >= F.lit(start.astimezone(timezone.utc).date()))
+        if until is not None:
+            cond = cond & (F.col("log_date") <= F.lit(until.astimezone(timezone.utc).date()))
     return df.where(cond)
 
 

@@ -73,6 +73,16 @@ class Activity:
     pv: DataFrame
     fav: DataFrame
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, store: FeatureStore) -> "Activity":
+        """The stored master and day-partitioned logs of a store."""
+        return cls(
+            store.read_master(spark),
+            store.read_log(spark, "search_log"),
+            store.read_log(spark, "pv_log"),
+            store.read_log(spark, "favorite_log"),
+        )
+
 
 def build_daily_features(
     store: FeatureStore,
