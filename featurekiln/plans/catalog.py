@@ -170,14 +170,14 @@ def feature_group_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sync_online_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the lookup snapshot of day AS_OF; returns the published rows."""
-    store = _store_with_features(spark, tables_dir, "sync")
-    return jobs.sync_online_snapshot(store, AS_OF, NOW).rows
+    store = _store(spark, "sync")
+    return jobs.sync_online_snapshot(store, AS_OF, NOW, features=_features(spark, tables_dir)).rows
 
 
 def export_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export day AS_OF to its dated CSV and return the rows read back."""
-    store = _store_with_features(spark, tables_dir, "export")
-    return jobs.export_offline(store, AS_OF, "exports", NOW).frame
+    store = _store(spark, "export")
+    return jobs.export_offline(store, AS_OF, "exports", NOW, features=_features(spark, tables_dir)).frame
 
 
 def export_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,10 +188,11 @@ def export_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_latest_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export each of EXPORT_DAYS into one folder, then read back the newest file."""
-    store = _store_with_features(spark, tables_dir, "exports")
+    store = _store(spark, "exports")
+    features = _features(spark, tables_dir)
     for day in EXPORT_DAYS:
         try:
-            jobs.export_offline(store, day, "exports", NOW)
+            jobs.export_offline(store, day, "exports", NOW, features=features)
         except EmptyExport:
             continue
     return read_back_csv(spark, latest_export_path(spark, store.exports, "exports"))
@@ -213,10 +214,10 @@ def export_online(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not chosen:
         raise EmptyExport("no online export request finds rows")
     req = chosen[0]
-    store = _store_with_features(spark, tables_dir, "export-online")
-    jobs.sync_online_snapshot(store, req["export_date"], NOW)
+    store = _store(spark, "export-online")
+    jobs.sync_online_snapshot(store, req["export_date"], NOW, features=features)
     prefix = req["export_prefix"]
-    result = jobs.export_online(store, req["entity_keys"], req["export_date"], prefix)
+    result = jobs.export_online(store, req["entity_keys"], req["export_date"], prefix, features=features)
     return result.rows
 
 
