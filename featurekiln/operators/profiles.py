@@ -103,3 +103,35 @@ def distinct_viewers(
     window = trailing_window_filter(pv, window_start(as_of, lookback_days), until)
     pairs = window.where(F.col("user_id").isNotNull()).select(ENTITY_KEY, "user_id").distinct()
     return pairs.groupBy(ENTITY_KEY).agg(F.count(F.lit(1)).cast("long").alias("viewers"))
+
+
+def snapshot_coverage(features: DataFrame) -> DataFrame:
+    """Per stored day: feature rows, distinct listings, listings the lookup
+    snapshot serves (exactly one row), listings it rejects, and the served share."""
+    per_key = features.groupBy("event_date", ENTITY_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    per_day = per_key.groupBy("event_date").agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.count(F.lit(1)).cast("long").alias("listings"),
+        F.count_if(F.col("_n") == 1).cast("long").alias("served"),
+        F.count_if(F.col("_n") > 1).cast("long").alias("rejected"),
+    )
+    return per_day.withColumn("served_share", F.col("served") / F.col("listings"))
+
+
+def feature_freshness(master: DataFrame, features: DataFrame, as_of: date) -> DataFrame:
+    """Per master listing: its newest stored feature day up to ``as_of``, how many
+    days that lags ``as_of`` (NULL when it never had a row), and whether the lookup
+    snapshot of ``as_of`` serves it."""
+    upto = features.where(F.col("event_date") <= F.lit(as_of))
+    per_key = upto.groupBy(ENTITY_KEY).agg(
+        F.max("event_date").alias("last_feature_date"),
+        F.count_if(F.col("event_date") == F.lit(as_of)).alias("_today"),
+    )
+    keys = master.select(ENTITY_KEY).distinct()
+    joined = keys.join(per_key, ENTITY_KEY, "left")
+    return joined.select(
+        ENTITY_KEY,
+        "last_feature_date",
+        F.datediff(F.lit(as_of), F.col("last_feature_date")).cast("long").alias("days_behind"),
+        (F.coalesce(F.col("_today"), F.lit(0)) == 1).alias("served_today"),
+    )

@@ -318,3 +318,15 @@ def top_properties_by_impressions(spark: SparkSession, tables_dir: str) -> DataF
 def approx_distinct_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct signed-in viewers per listing in the trailing window of AS_OF."""
     return profiles.distinct_viewers(read_table(spark, tables_dir, "pv_log"), AS_OF, LOOKBACK_DAYS)
+
+
+def snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored day: rows, listings, listings served by the lookup snapshot and rejected ones."""
+    return profiles.snapshot_coverage(_features(spark, tables_dir)).select(
+        "event_date", "rows", "listings", "served", "rejected", "served_share"
+    )
+
+
+def feature_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per master listing: newest feature day up to AS_OF, its lag and whether AS_OF serves it."""
+    return profiles.feature_freshness(read_table(spark, tables_dir, "property_master"), _features(spark, tables_dir), AS_OF)
