@@ -55,22 +55,26 @@ def ingest_log_stream(
     name: str,
     checkpoint: str,
     trigger: Trigger | None = None,
-    files_per_day: int = 8,
+    max_files_per_day: int = 8,
+    rows_per_file: int = 4_000_000,
 ) -> StreamingQuery:
     """Append a log stream to the stored table, one folder per UTC ``log_date``.
 
     Rows with NULL in a required column go to the log's quarantine instead.
-    Values are stored unchanged and late rows land in their own date.  Each
-    batch's rows of one day are spread over at most ``files_per_day`` files by a
-    hash of the key, so a busy day is written by several tasks and a batch never
-    scatters a file per task into every day folder.
+    Values are stored unchanged and late rows land in their own date.  A batch's
+    rows of one day are spread by a hash of the key over as many files as its
+    size calls for (``rows_per_file``, at most ``max_files_per_day``), so a busy
+    day is written by several tasks and a small batch does not scatter one file
+    per task into every day folder.
     """
     missing = _missing_required(name)
-    bucket = F.pmod(F.hash(F.col(ENTITY_KEY)), F.lit(files_per_day))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            size = batch.count()
+            buckets = max(1, min(max_files_per_day, -(-size // rows_per_file)))
+            bucket = F.pmod(F.hash(F.col(ENTITY_KEY)), F.lit(buckets))
             good = (
                 batch.where(~missing)
                 .withColumn("log_date", utc_date(F.col("timestamp")))
