@@ -195,3 +195,29 @@ def test_export_file_is_named_by_the_business_date(spark, store):
     late_evening_utc = datetime(2024, 1, 29, 16, 0, tzinfo=UTC)
     result = jobs.export_offline(store, now=late_evening_utc)
     assert result.path.endswith("exports/property_features_20240130.csv")
+
+
+def test_online_export_equals_offline_export_after_a_sync(spark, store):
+    rows = [_row(DAY, k, rent=i, ctr=i / 7 if i % 3 else None) for i, k in enumerate(["b", "a", "d", "c", "e"])]
+    write_daily_table(_feature_rows(spark, rows), store.features)
+    offline = jobs.export_offline(store, DAY)
+    jobs.sync_online_snapshot(store, DAY, NOW)
+    online = jobs.export_online(store, None, DAY, prefix="online")
+    assert sorted(tuple(r) for r in online.export.frame.collect()) == sorted(tuple(r) for r in offline.frame.collect())
+    assert [r["property_id"] for r in online.rows.orderBy("position").collect()] == ["a", "b", "c", "d", "e"]
+
+
+def test_expanding_and_recounting_returns_the_positive_counts(spark, data_root):
+    from featurekiln.operators.expand import KIND_LOGS, expand_counts_to_events
+    from featurekiln.plans.catalog import read_table
+
+    counts = read_table(spark, f"{data_root}/odd", "activity_counts")
+    made = expand_counts_to_events(counts, NOW, chunk_size=7)
+    kind = F.coalesce(F.col("action"), F.when(F.col("log") == "search_log", "impression").otherwise("page_view"))
+    recount = {(r[0], r[1]): r[2] for r in made.groupBy("property_id", kind.alias("kind")).count().collect()}
+    expected = {}
+    for r in counts.collect():
+        if r["kind"] in KIND_LOGS and r["event_count"] is not None and r["event_count"] > 0:
+            key = (r["property_id"], r["kind"])
+            expected[key] = expected.get(key, 0) + r["event_count"]
+    assert recount == expected
