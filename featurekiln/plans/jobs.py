@@ -30,6 +30,7 @@ from featurekiln.operators.positions import ordered_positions
 from featurekiln.operators.replies import decode_feature_values, quarantined_replies
 from featurekiln.operators.window import COUNT_COLUMNS, count_activity, trailing_window_filter, union_tagged_events
 from featurekiln.plans.store import FeatureStore
+from featurekiln.runtime import remove_own_dir
 from featurekiln.schemas import (
     ATTRIBUTES,
     ENTITY_KEY,
@@ -50,7 +51,6 @@ from featurekiln.sources.daily import read_daily, replace_day_from_staged, repla
 from featurekiln.sources.progress import finished_days, mark_finished
 from featurekiln.sources.snapshot import SnapshotVersion, publish_snapshot, read_snapshot
 from featurekiln.sources.tables import conform_to_schema, truncate_reload
-from featurekiln.runtime import remove_own_dir
 
 
 def _now(now: datetime | None) -> datetime:
@@ -175,11 +175,10 @@ def backfill_daily_features(
     if todo:
         staging = store.staging(f"{job}-{uuid.uuid4().hex[:12]}")
         rows = conform_to_schema(backfill_rows(activity, todo, lookback_days), PROPERTY_FEATURES_DAILY, job)
-        rows.repartitionByRange("event_date", ENTITY_KEY).sortWithinPartitions("event_date", ENTITY_KEY).write.partitionBy(
-            "event_date"
-        ).parquet(staging)
-        staged = read_daily(spark, staging)
+        ordered = rows.repartitionByRange("event_date", ENTITY_KEY).sortWithinPartitions("event_date", ENTITY_KEY)
         try:
+            ordered.write.partitionBy("event_date").parquet(staging)
+            staged = read_daily(spark, staging)
             for day in todo:
                 replace_day_from_staged(staged.where(F.col("event_date") == F.lit(day)), store.features, day)
                 mark_finished(spark, store.progress, job, day)
@@ -192,6 +191,10 @@ def backfill_daily_features(
 # ---------------------------------------------------------------------- serving
 
 
+REJECTED_KEYS = "property_id string, rows bigint"
+SKIPPED_KEYS = "position bigint, property_id string"
+
+
 @dataclass(frozen=True)
 class SyncResult:
     version: SnapshotVersion
@@ -214,7 +217,7 @@ def sync_online_snapshot(
     snapshot, rejected = snapshot_of_view(serving_view(features, as_of))
     version = publish_snapshot(snapshot, rejected, store.snapshots, as_of, now)
     rows = read_snapshot(spark, store.snapshots, as_of)
-    rejected_rows = spark.read.parquet(version.rejected_path)
+    rejected_rows = spark.read.schema(REJECTED_KEYS).parquet(version.rejected_path)
     return SyncResult(version, rows, rejected_rows)
 
 
@@ -297,7 +300,7 @@ def export_online(
     written = write_dated_csv(found, path, [F.col("position")])
     back = read_back_csv(spark, path)
     result = ExportResult(path, written, back.count(), back)
-    return OnlineExport(result, found, spark.read.parquet(report))
+    return OnlineExport(result, found, spark.read.schema(SKIPPED_KEYS).parquet(report))
 
 
 def daily_refresh(
