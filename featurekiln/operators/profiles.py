@@ -91,17 +91,33 @@ def top_by_impressions(
 
 
 def distinct_viewers(
-    pv: DataFrame, as_of: date, lookback_days: int = 28, until: datetime | None = None
+    pv: DataFrame,
+    as_of: date,
+    lookback_days: int = 28,
+    until: datetime | None = None,
+    method: str = "exact",
+    sketch_lg_k: int = 12,
 ) -> DataFrame:
     """Distinct signed-in viewers per listing in the window.
 
-    Computed exactly, in two levels: (listing, viewer) pairs are de-duplicated in
-    a shuffle keyed on both columns, then counted per listing with partial
-    aggregation.  Unlike dense cardinality sketches, this costs a few bytes per
-    pair instead of kilobytes per listing and task, and is exact for small counts.
+    ``method="exact"`` counts in two levels: (listing, viewer) pairs are
+    de-duplicated in a shuffle keyed on both columns (so a hot listing spreads
+    over all tasks), then counted per listing with partial aggregation.  It is
+    exact, which also satisfies any error bound.
+
+    ``method="sketch"`` merges one HLL sketch per listing and task
+    (``hll_sketch_agg`` with 2**sketch_lg_k buckets, about 1.6% relative error at
+    the default).  Sketches stay small for listings with few viewers and are
+    bounded for hot ones, so the shuffle no longer grows with distinct pairs.
     """
     window = trailing_window_filter(pv, window_start(as_of, lookback_days), until)
-    pairs = window.where(F.col("user_id").isNotNull()).select(ENTITY_KEY, "user_id").distinct()
+    signed_in = window.where(F.col("user_id").isNotNull())
+    if method == "sketch":
+        sketch = F.hll_sketch_agg(F.col("user_id"), sketch_lg_k)
+        return signed_in.groupBy(ENTITY_KEY).agg(F.hll_sketch_estimate(sketch).cast("long").alias("viewers"))
+    if method != "exact":
+        raise ValueError(f"unknown method {method!r}; use 'exact' or 'sketch'")
+    pairs = signed_in.select(ENTITY_KEY, "user_id").distinct()
     return pairs.groupBy(ENTITY_KEY).agg(F.count(F.lit(1)).cast("long").alias("viewers"))
 
 
