@@ -221,3 +221,15 @@ def test_expanding_and_recounting_returns_the_positive_counts(spark, data_root):
             key = (r["property_id"], r["kind"])
             expected[key] = expected.get(key, 0) + r["event_count"]
     assert recount == expected
+
+
+def test_single_file_export_keeps_key_order(spark, store):
+    keys = [f"k{i:03d}" for i in (5, 1, 9, 3, 7, 2, 8, 0, 6, 4)]
+    write_daily_table(_feature_rows(spark, [_row(DAY, k) for k in keys]), store.features)
+    result = jobs.export_offline(store, DAY, single_file=True)
+    parts = [f for f in os.listdir(result.path) if f.startswith("part-") and f.endswith(".csv")]
+    assert len(parts) == 1
+    with open(os.path.join(result.path, parts[0]), encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "property_id,rent,walk_min,age_years,area_m2,ctr,fav_rate,inquiry_rate"
+    assert [line.split(",")[0] for line in lines[1:]] == sorted(keys)
