@@ -10,6 +10,7 @@ same over stored tables, freshly landed files or test rows.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -157,14 +158,17 @@ def backfill_daily_features(
     lookback_days: int = 28,
     job: str = "backfill_daily_features",
     max_days: int | None = None,
+    parallel_swaps: int = 4,
 ) -> DataFrame:
     """Build and store every day from ``first`` to ``last``, resumably.
 
     Each finished day is marked in the store's progress log, and a rerun builds
     only the unmarked days, so a stopped run resumes at its first unfinished day
     and ends equal to an uninterrupted one.  ``max_days`` bounds one run.  The
-    unfinished days are computed together in one pass over the logs, staged once,
-    and then swapped in day by day.  Returns the stored rows of the range.
+    unfinished days are computed together in one pass over the logs and staged
+    once; the day swaps are independent single-day jobs, run ``parallel_swaps``
+    at a time, and each day is marked only after its own swap has committed.
+    Returns the stored rows of the range.
     """
     spark = activity.master.sparkSession
     all_days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
@@ -179,9 +183,14 @@ def backfill_daily_features(
         try:
             ordered.write.partitionBy("event_date").parquet(staging)
             staged = read_daily(spark, staging)
-            for day in todo:
+
+            def swap(day: date) -> None:
                 replace_day_from_staged(staged.where(F.col("event_date") == F.lit(day)), store.features, day)
                 mark_finished(spark, store.progress, job, day)
+
+            with ThreadPoolExecutor(max_workers=max(1, parallel_swaps)) as pool:
+                for finished in [pool.submit(swap, day) for day in todo]:
+                    finished.result()
         finally:
             remove_own_dir(spark, staging)
     stored = read_daily(spark, store.features)
