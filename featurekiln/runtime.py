@@ -50,6 +50,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run (staging only)."""
     fs, jpath = _fs_path(spark, path)

@@ -11,14 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.plans.catalog import AS_OF, LOOKBACK_DAYS, _store, _store_with_features, read_table
+from featurekiln.runtime import is_directory
 from featurekiln.schemas import LOG_SCHEMAS
 from featurekiln.sources.daily import read_daily
 from featurekiln.streaming import jobs
 from featurekiln.streaming.sources import log_stream
 
 
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A log stored as ``<name>.parquet``: a folder of part files, or one file."""
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return log_stream(spark, path, name, file_glob="*.parquet")
+    return log_stream(spark, tables_dir, name, file_glob=f"{name}.parquet")
+
+
 def _streams(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {name: log_stream(spark, tables_dir, name, file_glob=f"{name}.parquet") for name in LOG_SCHEMAS}
+    return {name: _stream(spark, tables_dir, name) for name in LOG_SCHEMAS}
 
 
 def stream_ingest_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,3 +93,15 @@ def test_hourly_activity_kinds(spark, tmp_path):
     got = jobs.current_hourly_activity(spark, partials)
     kinds = {r["kind"]: r["n"] for r in got.groupBy("kind").agg(F.sum("events").alias("n")).collect()}
     assert kinds == {"impression": 12, "page_view": 4, "favorite": 1, "other_action": 1, "inquiry": 1}
+
+
+def test_catalog_streams_tables_stored_as_folders(spark, tmp_path, data_root):
+    from featurekiln.plans.catalog import read_table
+    from featurekiln.streaming import catalog as streaming_catalog
+
+    folder = tmp_path / "tables"
+    for name in SCHEMAS:
+        read_table(spark, f"{data_root}/sf0.001", name).repartition(3).write.parquet(str(folder / f"{name}.parquet"))
+    as_folders = streaming_catalog.stream_ingest_logs(spark, str(folder))
+    as_files = streaming_catalog.stream_ingest_logs(spark, f"{data_root}/sf0.001")
+    assert sorted(tuple(r) for r in as_folders.collect()) == sorted(tuple(r) for r in as_files.collect())
