@@ -46,9 +46,14 @@ def test_sample_counts_expand_to_log_rows(spark):
     assert actions == {"favorite": 34, "inquiry": 9}
 
 
-def test_sample_features_match_hand_derived_values(spark):
-    search, pv, fav = _logs_from_made(expand_counts_to_events(counts_df(spark), NOW))
-    rows = compute_daily_features(master_df(spark), search, pv, fav, AS_OF).collect()
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/New_York"])
+def test_sample_features_match_hand_derived_values(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        search, pv, fav = _logs_from_made(expand_counts_to_events(counts_df(spark), NOW))
+        rows = compute_daily_features(master_df(spark), search, pv, fav, AS_OF).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert len(rows) == 6
     for r in rows:
         assert r["event_date"] == AS_OF
