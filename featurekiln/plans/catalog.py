@@ -54,29 +54,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return scan_table(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", TABLE_SCHEMAS[name])
 
 
-def _logs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def log_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The three activity logs of the folder, by name."""
     return {name: read_table(spark, tables_dir, name) for name in LOG_SCHEMAS}
 
 
-def _activity(spark: SparkSession, tables_dir: str) -> jobs.Activity:
-    logs = _logs(spark, tables_dir)
+def activity_tables(spark: SparkSession, tables_dir: str) -> jobs.Activity:
+    """The master and the three logs of the folder."""
+    logs = log_tables(spark, tables_dir)
     return jobs.Activity(
         read_table(spark, tables_dir, "property_master"), logs["search_log"], logs["pv_log"], logs["favorite_log"]
     )
 
 
-def _store(spark: SparkSession, purpose: str) -> FeatureStore:
+def fresh_store(spark: SparkSession, purpose: str) -> FeatureStore:
     return FeatureStore(new_work_dir(spark, purpose))
 
 
-def _store_with_features(spark: SparkSession, tables_dir: str, purpose: str) -> FeatureStore:
+def seeded_store(spark: SparkSession, tables_dir: str, purpose: str) -> FeatureStore:
     """A fresh store whose daily feature table holds the folder's feature rows."""
-    store = _store(spark, purpose)
+    store = fresh_store(spark, purpose)
     write_daily_table(read_table(spark, tables_dir, "property_features_daily"), store.features)
     return store
 
 
-def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily feature table of the folder."""
     return read_table(spark, tables_dir, "property_features_daily")
 
 
@@ -85,46 +88,46 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build day AS_OF from the master and logs and replace it in the feature table."""
-    store = _store_with_features(spark, tables_dir, "build")
-    return jobs.build_daily_features(store, _activity(spark, tables_dir), AS_OF, NOW)
+    store = seeded_store(spark, tables_dir, "build")
+    return jobs.build_daily_features(store, activity_tables(spark, tables_dir), AS_OF, NOW)
 
 
 def load_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the rows of LOAD_SOURCE_DATE as day AS_OF, stamped with the load clock."""
-    store = _store_with_features(spark, tables_dir, "load")
-    source = _features(spark, tables_dir).where(F.col("event_date") == F.lit(LOAD_SOURCE_DATE))
+    store = seeded_store(spark, tables_dir, "load")
+    source = feature_table(spark, tables_dir).where(F.col("event_date") == F.lit(LOAD_SOURCE_DATE))
     return jobs.load_feature_rows(store, source, AS_OF, NOW)
 
 
 def backfill_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build every day from BACKFILL_FIRST to BACKFILL_LAST, each bounded at its day's end."""
-    store = _store_with_features(spark, tables_dir, "backfill")
-    return jobs.backfill_daily_features(store, _activity(spark, tables_dir), BACKFILL_FIRST, BACKFILL_LAST)
+    store = seeded_store(spark, tables_dir, "backfill")
+    return jobs.backfill_daily_features(store, activity_tables(spark, tables_dir), BACKFILL_FIRST, BACKFILL_LAST)
 
 
 def window_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-listing activity counts over the trailing window of AS_OF."""
-    logs = _logs(spark, tables_dir)
+    logs = log_tables(spark, tables_dir)
     counts = window_counts_frame(logs["search_log"], logs["pv_log"], logs["favorite_log"], AS_OF, LOOKBACK_DAYS)
     return counts.select(ENTITY_KEY, "impressions", "page_views", "action_rows", "favorites", "inquiries")
 
 
 def window_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates and score of every master row over the trailing window, nothing written."""
-    a = _activity(spark, tables_dir)
+    a = activity_tables(spark, tables_dir)
     rated = window_rates_frame(a.master.select(ENTITY_KEY), a.search, a.pv, a.fav, AS_OF, LOOKBACK_DAYS)
     return rated.select(ENTITY_KEY, "ctr", "fav_rate", "inquiry_rate", "popularity_score")
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, sync and export day AS_OF; returns the export read back."""
-    store = _store_with_features(spark, tables_dir, "refresh")
-    return jobs.daily_refresh(store, _activity(spark, tables_dir), AS_OF, NOW).frame
+    store = seeded_store(spark, tables_dir, "refresh")
+    return jobs.daily_refresh(store, activity_tables(spark, tables_dir), AS_OF, NOW).frame
 
 
 def expand_counts_to_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expand the activity counts into log rows and reload the three logs."""
-    store = _store(spark, "expand")
+    store = fresh_store(spark, "expand")
     return jobs.expand_counts_job(store, read_table(spark, tables_dir, "activity_counts"), EXPAND_NOW)
 
 
@@ -132,7 +135,7 @@ def expand_counts_to_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return jobs.ingest_log(_store(spark, f"ingest-{name}"), name, read_table(spark, tables_dir, name))
+    return jobs.ingest_log(fresh_store(spark, f"ingest-{name}"), name, read_table(spark, tables_dir, name))
 
 
 def ingest_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +155,7 @@ def ingest_favorite_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reload_property_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stored master with the folder's master."""
-    return jobs.reload_property_master(_store(spark, "master"), read_table(spark, tables_dir, "property_master"))
+    return jobs.reload_property_master(fresh_store(spark, "master"), read_table(spark, tables_dir, "property_master"))
 
 
 # ----------------------------------------------------------------------- serving
@@ -160,36 +163,36 @@ def reload_property_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serving_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven registered features of every row of day AS_OF."""
-    return serving_view_frame(_features(spark, tables_dir), AS_OF)
+    return serving_view_frame(feature_table(spark, tables_dir), AS_OF)
 
 
 def feature_group_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key, feature time and registered features of every stored row, all days."""
-    return history_frame(_features(spark, tables_dir))
+    return history_frame(feature_table(spark, tables_dir))
 
 
 def sync_online_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the lookup snapshot of day AS_OF; returns the published rows."""
-    store = _store(spark, "sync")
-    return jobs.sync_online_snapshot(store, AS_OF, NOW, features=_features(spark, tables_dir)).rows
+    store = fresh_store(spark, "sync")
+    return jobs.sync_online_snapshot(store, AS_OF, NOW, features=feature_table(spark, tables_dir)).rows
 
 
 def export_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export day AS_OF to its dated CSV and return the rows read back."""
-    store = _store(spark, "export")
-    return jobs.export_offline(store, AS_OF, "exports", NOW, features=_features(spark, tables_dir)).frame
+    store = fresh_store(spark, "export")
+    return jobs.export_offline(store, AS_OF, "exports", NOW, features=feature_table(spark, tables_dir)).frame
 
 
 def export_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first three rows of day AS_OF's export, in key order."""
-    view = serving_view_frame(_features(spark, tables_dir), AS_OF)
+    view = serving_view_frame(feature_table(spark, tables_dir), AS_OF)
     return preview_rows(view, 3)
 
 
 def read_latest_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export each of EXPORT_DAYS into one folder, then read back the newest file."""
-    store = _store(spark, "exports")
-    features = _features(spark, tables_dir)
+    store = fresh_store(spark, "exports")
+    features = feature_table(spark, tables_dir)
     for day in EXPORT_DAYS:
         try:
             jobs.export_offline(store, day, "exports", NOW, features=features)
@@ -201,7 +204,7 @@ def read_latest_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_online(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the earliest online export request that finds rows, against the
     snapshot of its business day; returns the exported rows with positions."""
-    features = _features(spark, tables_dir)
+    features = feature_table(spark, tables_dir)
     reqs = read_table(spark, tables_dir, "export_requests")
     resolved = requests.resolve_export_requests(reqs, features)
     chosen = (
@@ -214,7 +217,7 @@ def export_online(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not chosen:
         raise EmptyExport("no online export request finds rows")
     req = chosen[0]
-    store = _store(spark, "export-online")
+    store = fresh_store(spark, "export-online")
     jobs.sync_online_snapshot(store, req["export_date"], NOW, features=features)
     prefix = req["export_prefix"]
     result = jobs.export_online(store, req["entity_keys"], req["export_date"], prefix, features=features)
@@ -223,12 +226,12 @@ def export_online(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_online_offline_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys where day AS_OF's bulk and keyed exports disagree."""
-    return compare.compare_online_offline(_features(spark, tables_dir), AS_OF)
+    return compare.compare_online_offline(feature_table(spark, tables_dir), AS_OF)
 
 
 def serving_view_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings added, removed or changed between the snapshots of PREVIOUS_DAY and AS_OF."""
-    return compare.serving_view_changes(_features(spark, tables_dir), PREVIOUS_DAY, AS_OF)
+    return compare.serving_view_changes(feature_table(spark, tables_dir), PREVIOUS_DAY, AS_OF)
 
 
 # ---------------------------------------------------------------- export requests
@@ -242,19 +245,19 @@ def split_export_key_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_export_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mode, file name, row count and outcome of every export request."""
     return requests.resolve_export_requests(
-        read_table(spark, tables_dir, "export_requests"), _features(spark, tables_dir)
+        read_table(spark, tables_dir, "export_requests"), feature_table(spark, tables_dir)
     )
 
 
 def batch_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot rows of every key of every online request, in request order."""
-    return requests.batch_lookup(read_table(spark, tables_dir, "export_requests"), _features(spark, tables_dir))
+    return requests.batch_lookup(read_table(spark, tables_dir, "export_requests"), feature_table(spark, tables_dir))
 
 
 def missing_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of online requests that their day's snapshot lacks."""
     return requests.missing_lookup_keys(
-        read_table(spark, tables_dir, "export_requests"), _features(spark, tables_dir)
+        read_table(spark, tables_dir, "export_requests"), feature_table(spark, tables_dir)
     )
 
 
@@ -263,7 +266,7 @@ def missing_lookup_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_feature_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed entries of every decodable stored reply; the rest are quarantined."""
-    store = _store(spark, "decode")
+    store = fresh_store(spark, "decode")
     return jobs.decode_replies_job(store, read_table(spark, tables_dir, "fetch_responses"))
 
 
@@ -275,7 +278,7 @@ def widen_lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored replies that disagree with their fetch day's snapshot."""
     widened = replies.widen_lookup_responses(read_table(spark, tables_dir, "fetch_responses"), keep=["fetched_at"])
-    return compare.stale_lookup_responses(widened, _features(spark, tables_dir))
+    return compare.stale_lookup_responses(widened, feature_table(spark, tables_dir))
 
 
 # ------------------------------------------------------------------------ profiles
@@ -283,7 +286,7 @@ def stale_lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_feature_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing-days stored more than once, exact copies told from conflicts."""
-    return profiles.repeated_rows(_features(spark, tables_dir), ["event_date", ENTITY_KEY]).select(
+    return profiles.repeated_rows(feature_table(spark, tables_dir), ["event_date", ENTITY_KEY]).select(
         "event_date", ENTITY_KEY, "rows", "distinct_rows"
     )
 
@@ -297,7 +300,7 @@ def repeated_master_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_log_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log keys with no listing in the master, per log."""
-    return profiles.unknown_log_keys(read_table(spark, tables_dir, "property_master"), _logs(spark, tables_dir))
+    return profiles.unknown_log_keys(read_table(spark, tables_dir, "property_master"), log_tables(spark, tables_dir))
 
 
 def unknown_action_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,7 +310,7 @@ def unknown_action_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and listings per UTC day of each activity log."""
-    return profiles.log_partition_counts(_logs(spark, tables_dir))
+    return profiles.log_partition_counts(log_tables(spark, tables_dir))
 
 
 def top_properties_by_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,11 +325,11 @@ def approx_distinct_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored day: rows, listings, listings served by the lookup snapshot and rejected ones."""
-    return profiles.snapshot_coverage(_features(spark, tables_dir)).select(
+    return profiles.snapshot_coverage(feature_table(spark, tables_dir)).select(
         "event_date", "rows", "listings", "served", "rejected", "served_share"
     )
 
 
 def feature_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per master listing: newest feature day up to AS_OF, its lag and whether AS_OF serves it."""
-    return profiles.feature_freshness(read_table(spark, tables_dir, "property_master"), _features(spark, tables_dir), AS_OF)
+    return profiles.feature_freshness(read_table(spark, tables_dir, "property_master"), feature_table(spark, tables_dir), AS_OF)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.plans.catalog import AS_OF, LOOKBACK_DAYS, _store, _store_with_features, read_table
+from featurekiln.plans.catalog import AS_OF, LOOKBACK_DAYS, fresh_store, read_table, seeded_store
 from featurekiln.runtime import is_directory
 from featurekiln.schemas import LOG_SCHEMAS
 from featurekiln.sources.daily import read_daily
@@ -32,14 +32,14 @@ def _streams(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def stream_ingest_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the three log streams into day folders; rows per (log, log_date) stored."""
-    store = _store(spark, "stream-ingest")
+    store = fresh_store(spark, "stream-ingest")
     jobs.ingest_logs_stream(_streams(spark, tables_dir), store, store.staging("checkpoints"))
     return jobs.stored_partition_counts(spark, store, list(LOG_SCHEMAS))
 
 
 def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing-window counts of AS_OF kept current from the log streams."""
-    store = _store(spark, "stream-counts")
+    store = fresh_store(spark, "stream-counts")
     partials = store.reports("window_counts")
     q = jobs.window_counts_stream(_streams(spark, tables_dir), partials, store.staging("checkpoint"), AS_OF, LOOKBACK_DAYS)
     q.awaitTermination()
@@ -48,7 +48,7 @@ def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day AS_OF of the feature table, maintained from the log streams."""
-    store = _store_with_features(spark, tables_dir, "stream-features")
+    store = seeded_store(spark, tables_dir, "stream-features")
     master = read_table(spark, tables_dir, "property_master")
     q = jobs.daily_features_stream(
         _streams(spark, tables_dir), master, store, store.reports("window_counts"), store.staging("checkpoint"),
@@ -60,7 +60,7 @@ def stream_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-listing activity per UTC hour, from the log streams."""
-    store = _store(spark, "stream-hourly")
+    store = fresh_store(spark, "stream-hourly")
     partials = store.reports("hourly_activity")
     q = jobs.hourly_activity_stream(_streams(spark, tables_dir), partials, store.staging("checkpoint"))
     q.awaitTermination()

@@ -21,9 +21,9 @@ def _plan(df) -> str:
 def test_feature_build_pushes_the_window_bound_and_prunes_columns(spark, data_root):
     tables = f"{data_root}/sf0.001"
     from featurekiln.operators.features import compute_daily_features
-    from featurekiln.plans.catalog import AS_OF, _activity
+    from featurekiln.plans.catalog import AS_OF, activity_tables
 
-    a = _activity(spark, tables)
+    a = activity_tables(spark, tables)
     plan = _plan(compute_daily_features(a.master, a.search, a.pv, a.fav, AS_OF))
     assert plan.count("GreaterThanOrEqual(timestamp,2025-03-17") == 3
     assert "ReadSchema: struct<property_id:string,timestamp:timestamp>" in plan
