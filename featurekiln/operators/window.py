@@ -17,7 +17,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.functions.timeutil import window_start
+from featurekiln.functions.timeutil import utc_date, window_start
 from featurekiln.schemas import ENTITY_KEY
 
 SEARCH, PAGE_VIEW, ACTION = 1, 2, 3
@@ -94,3 +94,27 @@ def window_activity_counts(
         trailing_window_filter(fav, start, until),
     )
     return count_activity(events)
+
+
+def daily_activity_counts(
+    search: DataFrame, pv: DataFrame, fav: DataFrame, start: datetime, until: datetime | None = None
+) -> DataFrame:
+    """Counts per (listing, UTC day of timestamp) for rows in [start, until)."""
+    events = union_tagged_events(
+        trailing_window_filter(search, start, until),
+        trailing_window_filter(pv, start, until),
+        trailing_window_filter(fav, start, until),
+    )
+    dated = events.withColumn("log_date", utc_date(F.col("timestamp")))
+    return count_activity(dated, [ENTITY_KEY, "log_date"])
+
+
+def window_counts_from_daily(daily: DataFrame, as_of: date, lookback_days: int = 28) -> DataFrame:
+    """Trailing-window counts summed from per-day counts.
+
+    The window starts at a UTC midnight and has no end, so it is exactly the days
+    from as_of - lookback on; sums over days keep NULL where every day is NULL.
+    """
+    start_day = window_start(as_of, lookback_days).date()
+    recent = daily.where(F.col("log_date") >= F.lit(start_day))
+    return recent.groupBy(ENTITY_KEY).agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])

@@ -92,6 +92,21 @@ def build_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.build_daily_features(store, activity_tables(spark, tables_dir), AS_OF, NOW)
 
 
+def build_daily_features_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day AS_OF built from stored per-day activity counts instead of raw-log rescans.
+
+    The logs and master are loaded into a store, the per-day counts of every
+    stored log day are refreshed, and the day is built from those counts; the
+    rows equal the raw build.
+    """
+    store = seeded_store(spark, tables_dir, "build-incremental")
+    for name, log in log_tables(spark, tables_dir).items():
+        jobs.ingest_log(store, name, log)
+    master = jobs.reload_property_master(store, read_table(spark, tables_dir, "property_master"))
+    jobs.refresh_daily_activity(store)
+    return jobs.build_daily_features_from_counts(store, master, AS_OF, NOW, LOOKBACK_DAYS)
+
+
 def load_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the rows of LOAD_SOURCE_DATE as day AS_OF, stamped with the load clock."""
     store = seeded_store(spark, tables_dir, "load")

@@ -29,10 +29,11 @@ from featurekiln.operators.features import add_rates_and_score, compute_daily_fe
 from featurekiln.operators.lookup import serving_view, snapshot_of_view
 from featurekiln.operators.positions import ordered_positions
 from featurekiln.operators.replies import decode_feature_values, quarantined_replies
-from featurekiln.operators.window import COUNT_COLUMNS, count_activity, trailing_window_filter, union_tagged_events
+from featurekiln.operators.window import COUNT_COLUMNS, daily_activity_counts, window_counts_from_daily
 from featurekiln.plans.store import FeatureStore
 from featurekiln.runtime import remove_own_dir
 from featurekiln.schemas import (
+    ACTIVITY_DAILY,
     ATTRIBUTES,
     ENTITY_KEY,
     LOG_SCHEMAS,
@@ -130,13 +131,7 @@ def backfill_rows(activity: Activity, days: list[date], lookback_days: int = 28)
     days = sorted(set(days))
     start = utc_midnight(days[0] - timedelta(days=lookback_days))
     end = utc_midnight(days[-1] + timedelta(days=1))
-    events = union_tagged_events(
-        trailing_window_filter(activity.search, start, end),
-        trailing_window_filter(activity.pv, start, end),
-        trailing_window_filter(activity.fav, start, end),
-    )
-    dated = events.withColumn("log_date", utc_date(F.col("timestamp")))
-    daily = count_activity(dated, [ENTITY_KEY, "log_date"])
+    daily = daily_activity_counts(activity.search, activity.pv, activity.fav, start, end)
     targets = F.array(*[F.lit(d) for d in days])
     covered = F.filter(
         targets,
@@ -197,6 +192,75 @@ def backfill_daily_features(
     return stored.where((F.col("event_date") >= F.lit(first)) & (F.col("event_date") <= F.lit(last)))
 
 
+def refresh_daily_activity(
+    store: FeatureStore,
+    days: list[date] | None = None,
+    activity: Activity | None = None,
+    parallel_swaps: int = 4,
+) -> DataFrame:
+    """Recompute the stored per-(listing, UTC day) activity counts of ``days``.
+
+    Only the logs' folders of those days are read (the logs are partitioned by
+    UTC day), all days are counted in one job, and each day's partition is then
+    replaced on its own, so a day that lost its rows is cleared.  ``days=None``
+    refreshes every day the stored logs hold.  Refresh the days that received
+    rows (late and future-dated ones included) before building from the counts.
+    """
+    spark = store_spark(activity.master if activity else None)
+    activity = activity or Activity.from_store(spark, store)
+    if days is None:
+        days = sorted(
+            {r[0] for name in LOG_SCHEMAS for r in store.read_log(spark, name).select("log_date").distinct().collect()}
+        )
+    days = sorted(set(days))
+    if days:
+        start, end = utc_midnight(days[0]), utc_midnight(days[-1] + timedelta(days=1))
+        counts = daily_activity_counts(activity.search, activity.pv, activity.fav, start, end)
+        wanted = counts.where(F.col("log_date").isin(*days))
+        staging = store.staging(f"activity_daily-{uuid.uuid4().hex[:12]}")
+        ordered = conform_to_schema(wanted, ACTIVITY_DAILY, "activity_daily").repartitionByRange(
+            "log_date", ENTITY_KEY
+        ).sortWithinPartitions("log_date", ENTITY_KEY)
+        try:
+            ordered.write.partitionBy("log_date").parquet(staging)
+            staged = read_daily(spark, staging, ACTIVITY_DAILY)
+
+            def swap(day: date) -> None:
+                one_day = staged.where(F.col("log_date") == F.lit(day))
+                replace_day_from_staged(one_day, store.activity_daily, day, "log_date")
+
+            with ThreadPoolExecutor(max_workers=max(1, parallel_swaps)) as pool:
+                for done in [pool.submit(swap, day) for day in days]:
+                    done.result()
+        finally:
+            remove_own_dir(spark, staging)
+    return read_daily(spark, store.activity_daily, ACTIVITY_DAILY)
+
+
+def build_daily_features_from_counts(
+    store: FeatureStore,
+    master: DataFrame | None = None,
+    as_of: date | None = None,
+    now: datetime | None = None,
+    lookback_days: int = 28,
+) -> DataFrame:
+    """Build day ``as_of`` like ``build_daily_features``, from the stored daily counts.
+
+    Reads the last lookback + 1 day partitions of small per-day counts (and any
+    later, future-dated ones) instead of rescanning the raw logs; equal to the
+    raw build once the counts are refreshed for every day holding log rows.
+    """
+    as_of = as_of or business_date(_now(now))
+    spark = store_spark(master)
+    master = master if master is not None else store.read_master(spark)
+    daily = read_daily(spark, store.activity_daily, ACTIVITY_DAILY)
+    counts = window_counts_from_daily(daily, as_of, lookback_days)
+    attributes = master.select(ENTITY_KEY, *ATTRIBUTES)
+    rows = stamp_feature_rows(add_rates_and_score(attributes.join(counts, ENTITY_KEY, "left")), as_of, utc_midnight(as_of))
+    replace_day_partition(rows, store.features, as_of)
+    return _day_rows(spark, store, as_of)
+
+
 # ---------------------------------------------------------------------- serving
 
 

@@ -25,6 +25,10 @@ class FeatureStore:
     def features(self) -> str:
         return self._at("feature_mart", "property_features_daily")
 
+    @property
+    def activity_daily(self) -> str:
+        return self._at("feature_mart", "activity_daily")
+
     @property
     def master(self) -> str:
         return self._at("raw", "property_master")

@@ -147,3 +147,16 @@ def stored_log_schema(log: str) -> T.StructType:
 def required_fields(schema: T.StructType) -> list[str]:
     """Names of the REQUIRED (non-nullable) columns of a schema."""
     return [f.name for f in schema.fields if not f.nullable]
+
+
+# Per-listing activity counts of one UTC day of the logs; NULL when the log has
+# no row for the listing that day (favorites and inquiries follow action_rows).
+ACTIVITY_DAILY = _schema(
+    ("property_id", S, False),
+    ("log_date", DT, False),
+    ("impressions", L, True),
+    ("page_views", L, True),
+    ("action_rows", L, True),
+    ("favorites", L, True),
+    ("inquiries", L, True),
+)

@@ -23,18 +23,18 @@ from featurekiln.sources.tables import conform_to_schema, write_partitioned_clus
 DAY_COL = "event_date"
 
 
-def _without_day(schema: T.StructType) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != DAY_COL])
+def _without_day(schema: T.StructType, day_col: str = DAY_COL) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != day_col])
 
 
-def day_folder(table_path: str, day: date) -> str:
-    return f"{table_path.rstrip('/')}/{DAY_COL}={day.isoformat()}"
+def day_folder(table_path: str, day: date, day_col: str = DAY_COL) -> str:
+    return f"{table_path.rstrip('/')}/{day_col}={day.isoformat()}"
 
 
 def read_daily(
     spark: SparkSession, table_path: str, schema: T.StructType = PROPERTY_FEATURES_DAILY
 ) -> DataFrame:
-    """Read the stored daily table in declared column order (empty if never written)."""
+    """Read a stored day-partitioned table in declared column order (empty if never written)."""
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
@@ -46,10 +46,10 @@ def write_daily_table(df: DataFrame, table_path: str, schema: T.StructType = PRO
     write_partitioned_clustered(conformed, table_path, DAY_COL, [ENTITY_KEY])
 
 
-def replace_day_from_staged(staged_day: DataFrame, table_path: str, day: date) -> None:
+def replace_day_from_staged(staged_day: DataFrame, table_path: str, day: date, day_col: str = DAY_COL) -> None:
     """Overwrite one day folder with rows already validated by a staging write."""
-    rows = staged_day.drop(DAY_COL) if DAY_COL in staged_day.columns else staged_day
-    rows.write.mode("overwrite").parquet(day_folder(table_path, day))
+    rows = staged_day.drop(day_col) if day_col in staged_day.columns else staged_day
+    rows.write.mode("overwrite").parquet(day_folder(table_path, day, day_col))
 
 
 def replace_day_partition(
@@ -58,28 +58,29 @@ def replace_day_partition(
     day: date,
     schema: T.StructType = PROPERTY_FEATURES_DAILY,
     table: str = "property_features_daily",
+    day_col: str = DAY_COL,
 ) -> None:
     """Replace the rows of one day and keep every other day.
 
-    ``df`` holds the day's new rows in the table's columns.  A row whose
-    ``event_date`` is NULL or differs from ``day``, or whose key is NULL, fails the
+    ``df`` holds the day's new rows in the table's columns.  A row whose day
+    (``day_col``) is NULL or differs from ``day``, or whose key is NULL, fails the
     write before the stored day is touched.
     """
     spark = df.sparkSession
     day_lit = F.lit(day)
     checked = df.withColumn(
-        DAY_COL,
-        F.when(F.col(DAY_COL) == day_lit, F.col(DAY_COL)).otherwise(
-            F.raise_error(F.lit(f"{table}: event_date is NULL or not {day.isoformat()}"))
+        day_col,
+        F.when(F.col(day_col) == day_lit, F.col(day_col)).otherwise(
+            F.raise_error(F.lit(f"{table}: {day_col} is NULL or not {day.isoformat()}"))
         ),
     )
-    conformed = conform_to_schema(checked, schema, table).drop(DAY_COL)
+    conformed = conform_to_schema(checked, schema, table).drop(day_col)
     staging = f"{table_path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     try:
         conformed.repartitionByRange(ENTITY_KEY).sortWithinPartitions(ENTITY_KEY).write.mode(
             "errorifexists"
         ).parquet(staging)
-        staged = spark.read.schema(_without_day(schema)).parquet(staging)
-        replace_day_from_staged(staged, table_path, day)
+        staged = spark.read.schema(_without_day(schema, day_col)).parquet(staging)
+        replace_day_from_staged(staged, table_path, day, day_col)
     finally:
         remove_own_dir(spark, staging)

@@ -233,3 +233,37 @@ def test_single_file_export_keeps_key_order(spark, store):
         lines = fh.read().splitlines()
     assert lines[0] == "property_id,rent,walk_min,age_years,area_m2,ctr,fav_rate,inquiry_rate"
     assert [line.split(",")[0] for line in lines[1:]] == sorted(keys)
+
+
+def test_build_from_daily_counts_equals_the_raw_build(spark, tmp_path):
+    from featurekiln.plans.store import FeatureStore
+
+    store = FeatureStore(str(tmp_path / "incremental"))
+    base = datetime(2024, 1, 20, tzinfo=UTC)
+    # Rows made up for the test: repeats, an unknown key, a stale row, a
+    # future-dated row and rows on both sides of a UTC midnight.
+    search_rows = [("s", "p001", "q", 1, base)] * 3 + [
+        ("s", "p002", "q", 1, datetime(2024, 1, 1, 23, 59, 59, 999999, tzinfo=UTC)),
+        ("s", "p002", "q", 1, datetime(2024, 1, 2, 0, 0, tzinfo=UTC)),
+        ("s", "zz", "q", 1, base),
+        ("s", "p003", "q", 1, datetime(2024, 3, 1, tzinfo=UTC)),
+    ]
+    pv_rows = [("p001", "u", base), ("p002", None, datetime(2024, 1, 2, 5, tzinfo=UTC)), ("p003", "u", base)]
+    fav_rows = [("p001", "u", "favorite", base), ("p001", "u", "Favorite", base), ("p003", "u", "share", base)]
+    activity = jobs.Activity(
+        master_df(spark),
+        spark.createDataFrame(search_rows, SEARCH_LOG),
+        spark.createDataFrame(pv_rows, PV_LOG),
+        spark.createDataFrame(fav_rows, FAVORITE_LOG),
+    )
+    for name, df in (("search_log", activity.search), ("pv_log", activity.pv), ("favorite_log", activity.fav)):
+        jobs.ingest_log(store, name, df)
+    jobs.reload_property_master(store, activity.master)
+    jobs.refresh_daily_activity(store)
+    from_counts = jobs.build_daily_features_from_counts(store, as_of=DAY, now=NOW)
+    got = sorted(tuple(r) for r in from_counts.collect())
+    raw = sorted(tuple(r) for r in jobs.build_daily_features(FeatureStore(str(tmp_path / "raw")), activity, DAY, NOW).collect())
+    assert got == raw and len(got) == 6
+    refreshed = jobs.refresh_daily_activity(store, [date(2024, 1, 2)])
+    day2 = [tuple(r) for r in refreshed.where(F.col("log_date") == F.lit(date(2024, 1, 2))).collect()]
+    assert day2 == [("p002", date(2024, 1, 2), 1, 1, None, None, None)]
