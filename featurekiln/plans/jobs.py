@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurekiln.functions.keylists import is_blank, split_key_list
@@ -125,21 +125,43 @@ def backfill_rows(activity: Activity, days: list[date], lookback_days: int = 28)
     """Feature rows of many days in one pass over the logs.
 
     Day d counts events in [00:00 UTC of d - lookback, 00:00 UTC of d + 1).  Logs
-    are first counted per (key, UTC day); each daily count then feeds the at most
-    lookback + 1 target days whose window covers it, and is summed per (key, day).
+    are first counted per (listing, UTC day).  Each active listing then gets a
+    dense grid of days from first - lookback to last; running sums along that
+    grid (one small window per listing, so a hot listing is just one more row per
+    day) give every window as run(d) - run(d - lookback - 1).  The work grows
+    with listings times days, not with listings times days times the lookback.
+    A window count stays NULL when its log has no row in the window.
     """
     days = sorted(set(days))
-    start = utc_midnight(days[0] - timedelta(days=lookback_days))
-    end = utc_midnight(days[-1] + timedelta(days=1))
+    first, last = days[0], days[-1]
+    start = utc_midnight(first - timedelta(days=lookback_days))
+    end = utc_midnight(last + timedelta(days=1))
     daily = daily_activity_counts(activity.search, activity.pv, activity.fav, start, end)
-    targets = F.array(*[F.lit(d) for d in days])
-    covered = F.filter(
-        targets,
-        lambda d: (d >= F.col("log_date")) & (d <= F.date_add(F.col("log_date"), lookback_days)),
+    grid = (
+        daily.select(ENTITY_KEY)
+        .distinct()
+        .withColumn("log_date", F.explode(F.sequence(F.lit(first - timedelta(days=lookback_days)), F.lit(last))))
+    )
+    filled = grid.join(daily, [ENTITY_KEY, "log_date"], "left")
+    along = Window.partitionBy(ENTITY_KEY).orderBy("log_date")
+    running = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {}
+    for c in COUNT_COLUMNS:
+        sums[f"_run_{c}"] = F.sum(F.coalesce(F.col(c), F.lit(0))).over(running)
+        sums[f"_seen_{c}"] = F.sum(F.when(F.col(c).isNotNull(), 1).otherwise(0)).over(running)
+    ran = filled.select(ENTITY_KEY, "log_date", *[v.alias(k) for k, v in sums.items()])
+    windowed = []
+    for c in COUNT_COLUMNS:
+        total = F.col(f"_run_{c}") - F.lag(f"_run_{c}", lookback_days + 1, 0).over(along)
+        seen = F.col(f"_seen_{c}") - F.lag(f"_seen_{c}", lookback_days + 1, 0).over(along)
+        windowed.append(F.when(seen > 0, total).cast("long").alias(c))
+    counts = (
+        ran.select(ENTITY_KEY, F.col("log_date").alias("event_date"), *windowed)
+        .where(F.col("event_date").isin(*days))
+    )
+    master_days = activity.master.select(ENTITY_KEY, *ATTRIBUTES).withColumn(
+        "event_date", F.explode(F.array(*[F.lit(d) for d in days]))
     )
-    spread = daily.withColumn("event_date", F.explode(covered))
-    counts = spread.groupBy(ENTITY_KEY, "event_date").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
-    master_days = activity.master.select(ENTITY_KEY, *ATTRIBUTES).withColumn("event_date", F.explode(targets))
     joined = master_days.join(counts, [ENTITY_KEY, "event_date"], "left")
     rated = add_rates_and_score(joined).withColumn("feature_timestamp", date_to_utc_midnight(F.col("event_date")))
     return rated.select(*PROPERTY_FEATURES_DAILY.fieldNames())
