@@ -62,10 +62,11 @@ def ingest_log_stream(
 
     Rows with NULL in a required column go to the log's quarantine instead.
     Values are stored unchanged and late rows land in their own date.  A batch's
-    rows of one day are spread by a hash of the key over as many files as its
-    size calls for (``rows_per_file``, at most ``max_files_per_day``), so a busy
-    day is written by several tasks and a small batch does not scatter one file
-    per task into every day folder.
+    rows of one day are spread by a hash of (key, timestamp) over as many files
+    as its size calls for (``rows_per_file``, at most ``max_files_per_day``), so
+    a busy day, or a hot listing within it, is written by several tasks, and a
+    small batch does not scatter one file per task into every day folder.  Each
+    file is sorted by key.
     """
     missing = _missing_required(name)
 
@@ -74,7 +75,7 @@ def ingest_log_stream(
         try:
             size = batch.count()
             buckets = max(1, min(max_files_per_day, -(-size // rows_per_file)))
-            bucket = F.pmod(F.hash(F.col(ENTITY_KEY)), F.lit(buckets))
+            bucket = F.pmod(F.hash(F.col(ENTITY_KEY), F.col("timestamp")), F.lit(buckets))
             good = (
                 batch.where(~missing)
                 .withColumn("log_date", utc_date(F.col("timestamp")))
