@@ -72,7 +72,10 @@ def export_file_name(prefix: str | None, day: date) -> str:
 
 
 def export_path(root: str, prefix: str | None, day: date) -> str:
+    """Where a day's export lives under ``root``; a prefix may not climb out of it."""
     name = export_file_name(prefix, day)
+    if any(part == ".." for part in name.split("/")):
+        raise ValueError(f"export prefix {prefix!r} leaves the export folder")
     return f"{root.rstrip('/')}/{name.lstrip('/')}"
 
 

@@ -267,3 +267,15 @@ def test_build_from_daily_counts_equals_the_raw_build(spark, tmp_path):
     refreshed = jobs.refresh_daily_activity(store, [date(2024, 1, 2)])
     day2 = [tuple(r) for r in refreshed.where(F.col("log_date") == F.lit(date(2024, 1, 2))).collect()]
     assert day2 == [("p002", date(2024, 1, 2), 1, 1, None, None, None)]
+
+
+def test_export_prefixes_are_cleaned_and_contained(store):
+    from featurekiln.sources.csvexport import export_file_name, export_path
+
+    assert export_file_name(None, DAY) == "exports/property_features_20240130.csv"
+    assert export_file_name("//a/b//", DAY) == "a/b/property_features_20240130.csv"
+    assert export_file_name("", DAY) == "/property_features_20240130.csv"
+    assert export_path("/root/x", "", DAY) == "/root/x/property_features_20240130.csv"
+    assert export_path("/root/x", "出力", DAY) == "/root/x/出力/property_features_20240130.csv"
+    with pytest.raises(ValueError):
+        export_path("/root/x", "../../etc", DAY)
