@@ -222,6 +222,8 @@ def refresh_daily_activity(
 ) -> DataFrame:
     """Recompute the stored per-(listing, UTC day) activity counts of ``days``.
 
+    The logs are the store's own unless ``activity`` gives others.
+
     Only the logs' folders of those days are read (the logs are partitioned by
     UTC day), all days are counted in one job, and each day's partition is then
     replaced on its own, so a day that lost its rows is cleared.  ``days=None``
@@ -229,7 +231,10 @@ def refresh_daily_activity(
     rows (late and future-dated ones included) before building from the counts.
     """
     spark = store_spark(activity.master if activity else None)
-    activity = activity or Activity.from_store(spark, store)
+    if activity is not None:
+        search, pv, fav = activity.search, activity.pv, activity.fav
+    else:
+        search, pv, fav = (store.read_log(spark, name) for name in ("search_log", "pv_log", "favorite_log"))
     if days is None:
         days = sorted(
             {r[0] for name in LOG_SCHEMAS for r in store.read_log(spark, name).select("log_date").distinct().collect()}
@@ -237,7 +242,7 @@ def refresh_daily_activity(
     days = sorted(set(days))
     if days:
         start, end = utc_midnight(days[0]), utc_midnight(days[-1] + timedelta(days=1))
-        counts = daily_activity_counts(activity.search, activity.pv, activity.fav, start, end)
+        counts = daily_activity_counts(search, pv, fav, start, end)
         wanted = counts.where(F.col("log_date").isin(*days))
         staging = store.staging(f"activity_daily-{uuid.uuid4().hex[:12]}")
         ordered = conform_to_schema(wanted, ACTIVITY_DAILY, "activity_daily").repartitionByRange(

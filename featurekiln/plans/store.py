@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurekiln.runtime import path_exists
 from featurekiln.schemas import PROPERTY_MASTER, stored_log_schema
 from featurekiln.sources.daily import read_daily
 from featurekiln.sources.tables import scan_table
@@ -64,5 +65,8 @@ class FeatureStore:
         return scan_table(spark, self.master, PROPERTY_MASTER)
 
     def read_log(self, spark: SparkSession, name: str) -> DataFrame:
+        """A stored log with its ``log_date`` partition; empty before its first load."""
         schema = stored_log_schema(name)
+        if not path_exists(spark, self.log(name)):
+            return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(self.log(name)).select(*schema.fieldNames())

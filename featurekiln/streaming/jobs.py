@@ -33,11 +33,6 @@ def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint:
     return df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def _run(queries: list[StreamingQuery]) -> None:
-    for q in queries:
-        q.awaitTermination()
-
-
 # -------------------------------------------------------------------- ingestion
 
 
@@ -91,10 +86,59 @@ def ingest_log_stream(
 
 
 def ingest_logs_stream(
-    streams: dict[str, DataFrame], store: FeatureStore, checkpoint_root: str, trigger: Trigger | None = None
+    streams: dict[str, DataFrame],
+    store: FeatureStore,
+    checkpoint: str,
+    trigger: Trigger | None = None,
+    on_days_written: Callable[[list[date]], None] | None = None,
+    max_files_per_day: int = 8,
+    rows_per_file: int = 4_000_000,
 ) -> None:
-    """Run ingestion of several log streams until their input is consumed."""
-    _run([ingest_log_stream(s, store, name, f"{checkpoint_root}/{name}", trigger) for name, s in streams.items()])
+    """Ingest several log streams in ONE query until their input is consumed.
+
+    The streams are tagged and unioned, so each micro-batch writes every log's
+    rows (as ``ingest_log_stream`` does for one log) and only then reports the
+    UTC days it touched, once.  A refresh hooked on ``on_days_written`` thus sees
+    all logs of those days, and refreshes never race each other.
+    """
+    columns: dict[str, T.DataType] = {}
+    for name in streams:
+        for field in LOG_SCHEMAS[name].fields:
+            columns.setdefault(field.name, field.dataType)
+    tagged = None
+    for name, stream in streams.items():
+        part = stream.select(
+            F.lit(name).alias("log"),
+            *[(F.col(c) if c in stream.columns else F.lit(None).cast(t)).alias(c) for c, t in columns.items()],
+        )
+        tagged = part if tagged is None else tagged.unionByName(part)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            size = batch.count()
+            buckets = max(1, min(max_files_per_day, -(-size // rows_per_file)))
+            bucket = F.pmod(F.hash(F.col(ENTITY_KEY), F.col("timestamp")), F.lit(buckets))
+            touched: set[date] = set()
+            for name in streams:
+                rows = batch.where(F.col("log") == F.lit(name)).select(*LOG_SCHEMAS[name].fieldNames())
+                missing = _missing_required(name)
+                good = rows.where(~missing).withColumn("log_date", utc_date(F.col("timestamp")))
+                write_batch(
+                    good.repartition(F.col("log_date"), bucket).sortWithinPartitions("log_date", ENTITY_KEY),
+                    store.log(name),
+                    batch_id,
+                    ["log_date"],
+                )
+                write_batch(rows.where(missing), store.quarantine(name), batch_id)
+                if on_days_written is not None:
+                    touched.update(r["log_date"] for r in good.select("log_date").distinct().collect())
+            if on_days_written is not None and touched:
+                on_days_written(sorted(touched))
+        finally:
+            batch.unpersist()
+
+    _start(tagged, handle, checkpoint, trigger or {"availableNow": True}).awaitTermination()
 
 
 def stored_partition_counts(spark: SparkSession, store: FeatureStore, names: list[str]) -> DataFrame:

@@ -105,3 +105,36 @@ def test_catalog_streams_tables_stored_as_folders(spark, tmp_path, data_root):
     as_folders = streaming_catalog.stream_ingest_logs(spark, str(folder))
     as_files = streaming_catalog.stream_ingest_logs(spark, f"{data_root}/sf0.001")
     assert sorted(tuple(r) for r in as_folders.collect()) == sorted(tuple(r) for r in as_files.collect())
+
+
+def test_streamed_ingest_keeps_daily_counts_current_for_the_incremental_build(spark, tmp_path):
+    from featurekiln.plans import jobs as batch_jobs
+    from tests.samples import master_df
+
+    folder = str(tmp_path / "landing")
+    store = FeatureStore(str(tmp_path / "store"))
+    first, late = _batches()
+    refreshed = []
+
+    def refresh(days):
+        refreshed.extend(days)
+        batch_jobs.refresh_daily_activity(store, days)
+
+    def ingest_all():
+        jobs.ingest_logs_stream(_streams(spark, folder), store, str(tmp_path / "ck"), on_days_written=refresh)
+
+    for n, rows in first.items():
+        _land(spark, folder, n, rows, 1)
+    ingest_all()
+    for n, rows in late.items():
+        _land(spark, folder, n, rows, 2)
+    ingest_all()
+    assert date(2023, 12, 11) in refreshed
+
+    batch_jobs.reload_property_master(store, master_df(spark, [("k0", 1, 1, 1, 1.0, "1K", "c", "w"), ("k2", 2, 2, 2, 2.0, "1K", "c", "w")]))
+    incremental = batch_jobs.build_daily_features_from_counts(store, as_of=AS_OF, now=datetime(2024, 1, 30, tzinfo=UTC))
+    everything = {n: spark.createDataFrame(first[n] + late[n], SCHEMAS[n]) for n in SCHEMAS}
+    raw_store = FeatureStore(str(tmp_path / "raw"))
+    activity = batch_jobs.Activity(store.read_master(spark), everything["search_log"], everything["pv_log"], everything["favorite_log"])
+    raw = batch_jobs.build_daily_features(raw_store, activity, AS_OF, datetime(2024, 1, 30, tzinfo=UTC))
+    assert sorted(tuple(r) for r in incremental.collect()) == sorted(tuple(r) for r in raw.collect())
