@@ -52,10 +52,16 @@ def _manifest_path(root: str) -> str:
 def publish_snapshot(
     rows: DataFrame, rejected: DataFrame, root: str, as_of: date, now: datetime | None = None
 ) -> SnapshotVersion:
-    """Write ``rows`` as a new version ordered by key, then publish it."""
+    """Write ``rows`` as a new version ordered by key, then publish it.
+
+    Versions are named by the wall-clock time of publishing, so the newest
+    publish sorts last even when jobs run with an injected business clock;
+    ``now`` is recorded only when no wall clock is wanted (tests).
+    """
     spark = rows.sparkSession
-    now = now or datetime.now(timezone.utc)
-    version = f"{now.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    published = datetime.now(timezone.utc)
+    version = f"{published:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    now = now or published
     path = f"{root.rstrip('/')}/versions/{version}"
     rejected_path = f"{root.rstrip('/')}/rejected/{version}"
 

@@ -279,3 +279,12 @@ def test_export_prefixes_are_cleaned_and_contained(store):
     assert export_path("/root/x", "出力", DAY) == "/root/x/出力/property_features_20240130.csv"
     with pytest.raises(ValueError):
         export_path("/root/x", "../../etc", DAY)
+
+
+def test_later_sync_wins_even_with_the_same_business_clock(spark, store):
+    write_daily_table(_feature_rows(spark, [_row(DAY, "a")]), store.features)
+    jobs.sync_online_snapshot(store, DAY, NOW)
+    write_daily_table(_feature_rows(spark, [_row(DAY, "a"), _row(DAY, "b")]), store.features)
+    for _ in range(3):
+        jobs.sync_online_snapshot(store, DAY, NOW)
+    assert sorted(r["property_id"] for r in read_snapshot(spark, store.snapshots, DAY).collect()) == ["a", "b"]
