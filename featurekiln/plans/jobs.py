@@ -9,6 +9,7 @@ same over stored tables, freshly landed files or test rows.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -55,6 +56,9 @@ from featurekiln.sources.snapshot import SnapshotVersion, publish_snapshot, read
 from featurekiln.sources.tables import conform_to_schema, truncate_reload
 
 
+log = logging.getLogger("featurekiln.jobs")
+
+
 def _now(now: datetime | None) -> datetime:
     return now if now is not None else datetime.now(timezone.utc)
 
@@ -210,6 +214,7 @@ def backfill_daily_features(
                     finished.result()
         finally:
             remove_own_dir(spark, staging)
+    log.info("backfill %s: %d days built, %d already finished", job, len(todo), len(done))
     stored = read_daily(spark, store.features)
     return stored.where((F.col("event_date") >= F.lit(first)) & (F.col("event_date") <= F.lit(last)))
 
@@ -316,6 +321,7 @@ def sync_online_snapshot(
     features = features if features is not None else read_daily(spark, store.features)
     snapshot, rejected = snapshot_of_view(serving_view(features, as_of))
     version = publish_snapshot(snapshot, rejected, store.snapshots, as_of, now)
+    log.info("snapshot %s of %s published: %d keys, %d repeated keys rejected", version.version, as_of, version.rows, version.rejected_keys)
     rows = read_snapshot(spark, store.snapshots, as_of)
     rejected_rows = spark.read.schema(REJECTED_KEYS).parquet(version.rejected_path)
     return SyncResult(version, rows, rejected_rows)
@@ -350,7 +356,9 @@ def export_offline(
     path = export_path(store.exports, prefix, as_of)
     written = write_dated_csv(view, path, [F.col(ENTITY_KEY)], single_file=single_file)
     back = read_back_csv(spark, path)
-    return ExportResult(path, written, back.count(), back)
+    result = ExportResult(path, written, back.count(), back)
+    log.info("export %s: %d rows written, %d rows read back", path, result.rows_written, result.rows_read)
+    return result
 
 
 @dataclass(frozen=True)
@@ -400,7 +408,12 @@ def export_online(
     written = write_dated_csv(found, path, [F.col("position")])
     back = read_back_csv(spark, path)
     result = ExportResult(path, written, back.count(), back)
-    return OnlineExport(result, found, spark.read.schema(SKIPPED_KEYS).parquet(report))
+    skipped_rows = spark.read.schema(SKIPPED_KEYS).parquet(report)
+    log.info(
+        "online export %s: %d rows written, %d read back, %d requested keys skipped (listed in %s)",
+        path, result.rows_written, result.rows_read, skipped_rows.count(), report,
+    )
+    return OnlineExport(result, found, skipped_rows)
 
 
 def daily_refresh(
