@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featurekiln.functions.responses import (
+    ENTRY,
     double_value,
     int_value,
     parse_reply,
@@ -29,21 +31,28 @@ def _parsed_ok_replies(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("_reason", undecodable_reason(F.col("body"), F.col("_reply")))
 
 
-def quarantined_replies(responses: DataFrame) -> DataFrame:
-    """(response_id, reason) of every status-200 reply that cannot be decoded."""
-    parsed = _parsed_ok_replies(responses)
-    return parsed.where(F.col("_reason").isNotNull()).select("response_id", F.col("_reason").alias("reason"))
+PARSED_REPLIES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField(ENTITY_KEY, T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("entries", T.ArrayType(ENTRY)),
+    ]
+)
 
 
-def decode_feature_values(responses: DataFrame) -> DataFrame:
-    """One typed row per entry of each decodable reply.
+def parsed_replies(responses: DataFrame) -> DataFrame:
+    """Every status-200 reply parsed once: its entries, or why it cannot be decoded."""
+    parsed = _parsed_ok_replies(responses)
+    return parsed.select(
+        "response_id", ENTITY_KEY, F.col("_reason").alias("reason"), reply_entries(F.col("_reply")).alias("entries")
+    )
 
-    Columns: response_id, entry (1-based list position), name, int_value,
-    double_value.  Unknown names are kept; an empty value gives two NULLs.
-    """
-    parsed = _parsed_ok_replies(responses).where(F.col("_reason").isNull())
-    exploded = parsed.select(
-        "response_id", F.posexplode(reply_entries(F.col("_reply"))).alias("_pos", "_entry")
+
+def entry_rows(parsed: DataFrame) -> DataFrame:
+    """One typed row per entry of the decodable parsed replies."""
+    exploded = parsed.where(F.col("reason").isNull()).select(
+        "response_id", F.posexplode(F.col("entries")).alias("_pos", "_entry")
     )
     value = F.col("_entry")["value"]
     return exploded.select(
@@ -55,6 +64,21 @@ def decode_feature_values(responses: DataFrame) -> DataFrame:
     )
 
 
+def quarantined_replies(responses: DataFrame) -> DataFrame:
+    """(response_id, reason) of every status-200 reply that cannot be decoded."""
+    parsed = _parsed_ok_replies(responses)
+    return parsed.where(F.col("_reason").isNotNull()).select("response_id", F.col("_reason").alias("reason"))
+
+
+def decode_feature_values(responses: DataFrame) -> DataFrame:
+    """One typed row per entry of each decodable reply.
+
+    Columns: response_id, entry (1-based list position), name, int_value,
+    double_value.  Unknown names are kept; an empty value gives two NULLs.
+    """
+    return entry_rows(parsed_replies(responses))
+
+
 def widen_lookup_responses(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per decodable reply with the seven registered features as columns.
 

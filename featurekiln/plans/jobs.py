@@ -29,7 +29,7 @@ from featurekiln.operators.expand import MADE_COLUMNS, MADE_EVENTS, expand_count
 from featurekiln.operators.features import add_rates_and_score, compute_daily_features, stamp_feature_rows
 from featurekiln.operators.lookup import serving_view, snapshot_of_view
 from featurekiln.operators.positions import ordered_positions
-from featurekiln.operators.replies import decode_feature_values, quarantined_replies
+from featurekiln.operators.replies import PARSED_REPLIES, entry_rows, parsed_replies
 from featurekiln.operators.window import COUNT_COLUMNS, daily_activity_counts, window_counts_from_daily
 from featurekiln.plans.store import FeatureStore
 from featurekiln.runtime import remove_own_dir
@@ -470,6 +470,15 @@ def expand_counts_job(store: FeatureStore, counts: DataFrame, now: datetime) ->
 
 
 def decode_replies_job(store: FeatureStore, responses: DataFrame) -> DataFrame:
-    """Decode stored replies into typed entries; undecodable replies go to quarantine."""
-    quarantined_replies(responses).write.mode("overwrite").parquet(store.quarantine("fetch_responses"))
-    return decode_feature_values(responses)
+    """Decode stored replies into typed entries; undecodable replies go to quarantine.
+
+    Each body is parsed once, into a staged table of entries and reasons, from
+    which both the quarantine and the returned entries are read.
+    """
+    spark = responses.sparkSession
+    staging = store.staging(f"parsed_replies-{uuid.uuid4().hex[:12]}")
+    parsed_replies(responses).write.parquet(staging)
+    staged = spark.read.schema(PARSED_REPLIES).parquet(staging)
+    quarantine = staged.where(F.col("reason").isNotNull()).select("response_id", "reason")
+    quarantine.write.mode("overwrite").parquet(store.quarantine("fetch_responses"))
+    return entry_rows(staged)

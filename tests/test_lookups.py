@@ -132,3 +132,14 @@ def test_snapshot_changes_and_export_comparison(spark):
     assert changes == [("gone", "removed"), ("moved", "changed"), ("new", "added")]
     assert [tuple(r) for r in compare_online_offline(features, d2).collect()] == [("twice", 2, 0)]
     assert serving_view_changes(features, d1, date(2025, 4, 12)).count() == 3
+
+
+def test_decode_job_quarantines_with_reasons(spark, store):
+    from featurekiln.plans.jobs import decode_replies_job
+
+    # Reply bodies made up for the test, one of them cut off mid-text.
+    responses = _responses(spark, [(200, _reply(("rent", {"int64Value": "5"}))), (200, '{"keyValues": '), (500, None)])
+    entries = decode_replies_job(store, responses)
+    assert [tuple(r) for r in entries.collect()] == [(0, 1, "rent", 5, None)]
+    quarantine = spark.read.parquet(store.quarantine("fetch_responses")).collect()
+    assert [(r["response_id"], r["reason"]) for r in quarantine] == [(1, "invalid_json")]
