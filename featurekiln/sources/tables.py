@@ -25,6 +25,18 @@ def scan_table(
     return df.select(*names)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: T.StructType) -> DataFrame:
+    """A small table of literal rows, built as one array of named structs and
+    unnested in the plan (no Python-side row conversion), typed by ``schema``."""
+    structs = [
+        F.struct(*[F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, schema.fields)])
+        for row in rows
+    ]
+    if not structs:
+        return spark.createDataFrame([], schema)
+    return spark.range(1).select(F.inline(F.array(*structs))).select(*schema.fieldNames())
+
+
 def required_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if not f.nullable]
 

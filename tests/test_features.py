@@ -160,3 +160,14 @@ def test_precomputed_scores_are_kept(spark, store):
     stored = load_feature_rows(store, rows, AS_OF, NOW).collect()
     assert sorted((r["property_id"], r["popularity_score"]) for r in stored) == [(k, s) for k, *_, s in PRECOMPUTED]
     assert {r["feature_timestamp"] for r in stored} == {datetime(2024, 1, 30, 3, 0)}
+
+
+def test_literal_rows_keep_types_and_order(spark):
+    from featurekiln.schemas import PROPERTY_MASTER
+    from featurekiln.sources.tables import literal_rows
+    from tests.samples import MASTER_ROWS
+
+    df = literal_rows(spark, MASTER_ROWS, PROPERTY_MASTER)
+    assert df.dtypes == [(f.name, f.dataType.simpleString()) for f in PROPERTY_MASTER.fields]
+    assert [tuple(r) for r in df.collect()] == MASTER_ROWS
+    assert literal_rows(spark, [], PROPERTY_MASTER).count() == 0
