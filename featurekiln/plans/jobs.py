@@ -223,15 +223,15 @@ def refresh_daily_activity(
     store: FeatureStore,
     days: list[date] | None = None,
     activity: Activity | None = None,
-    parallel_swaps: int = 4,
 ) -> DataFrame:
     """Recompute the stored per-(listing, UTC day) activity counts of ``days``.
 
     The logs are the store's own unless ``activity`` gives others.
 
     Only the logs' folders of those days are read (the logs are partitioned by
-    UTC day), all days are counted in one job, and each day's partition is then
-    replaced on its own, so a day that lost its rows is cleared.  ``days=None``
+    UTC day) and all days are counted and written in one job whose dynamic
+    partition overwrite swaps exactly those days at commit (a failed job changes
+    nothing); a requested day without rows is cleared.  ``days=None``
     refreshes every day the stored logs hold.  Refresh the days that received
     rows (late and future-dated ones included) before building from the counts.
     """
@@ -248,24 +248,21 @@ def refresh_daily_activity(
     if days:
         start, end = utc_midnight(days[0]), utc_midnight(days[-1] + timedelta(days=1))
         counts = daily_activity_counts(search, pv, fav, start, end)
-        wanted = counts.where(F.col("log_date").isin(*days))
-        staging = store.staging(f"activity_daily-{uuid.uuid4().hex[:12]}")
-        ordered = conform_to_schema(wanted, ACTIVITY_DAILY, "activity_daily").repartitionByRange(
-            "log_date", ENTITY_KEY
-        ).sortWithinPartitions("log_date", ENTITY_KEY)
-        try:
-            ordered.write.partitionBy("log_date").parquet(staging)
-            staged = read_daily(spark, staging, ACTIVITY_DAILY)
-
-            def swap(day: date) -> None:
-                one_day = staged.where(F.col("log_date") == F.lit(day))
-                replace_day_from_staged(one_day, store.activity_daily, day, "log_date")
-
-            with ThreadPoolExecutor(max_workers=max(1, parallel_swaps)) as pool:
-                for done in [pool.submit(swap, day) for day in days]:
-                    done.result()
-        finally:
-            remove_own_dir(spark, staging)
+        wanted = conform_to_schema(counts.where(F.col("log_date").isin(*days)), ACTIVITY_DAILY, "activity_daily")
+        (
+            wanted.repartitionByRange("log_date", ENTITY_KEY)
+            .sortWithinPartitions("log_date", ENTITY_KEY)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("log_date")
+            .parquet(store.activity_daily)
+        )
+        stored = read_daily(spark, store.activity_daily, ACTIVITY_DAILY).where(F.col("log_date").isin(*days))
+        present = {r["log_date"] for r in stored.select("log_date").distinct().collect()}
+        empty = spark.createDataFrame([], ACTIVITY_DAILY)
+        for day in days:
+            if day not in present:
+                replace_day_from_staged(empty, store.activity_daily, day, "log_date")
     return read_daily(spark, store.activity_daily, ACTIVITY_DAILY)
 
 

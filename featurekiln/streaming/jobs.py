@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,13 +117,21 @@ def ingest_logs_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            size = batch.count()
-            buckets = max(1, min(max_files_per_day, -(-size // rows_per_file)))
-            bucket = F.pmod(F.hash(F.col(ENTITY_KEY), F.col("timestamp")), F.lit(buckets))
-            touched: set[date] = set()
+            missing_any = None
             for name in streams:
+                cond = (F.col("log") == F.lit(name)) & _missing_required(name)
+                missing_any = cond if missing_any is None else (missing_any | cond)
+            sizes = batch.groupBy("log").agg(
+                F.count(F.lit(1)).alias("rows"), F.count_if(missing_any).alias("missing")
+            ).collect()
+            rows_of = {r["log"]: r["rows"] for r in sizes}
+            missing_of = {r["log"]: r["missing"] for r in sizes}
+
+            def write_log(name: str) -> set[date]:
                 rows = batch.where(F.col("log") == F.lit(name)).select(*LOG_SCHEMAS[name].fieldNames())
                 missing = _missing_required(name)
+                buckets = max(1, min(max_files_per_day, -(-rows_of.get(name, 0) // rows_per_file)))
+                bucket = F.pmod(F.hash(F.col(ENTITY_KEY), F.col("timestamp")), F.lit(buckets))
                 good = rows.where(~missing).withColumn("log_date", utc_date(F.col("timestamp")))
                 write_batch(
                     good.repartition(F.col("log_date"), bucket).sortWithinPartitions("log_date", ENTITY_KEY),
@@ -130,9 +139,14 @@ def ingest_logs_stream(
                     batch_id,
                     ["log_date"],
                 )
-                write_batch(rows.where(missing), store.quarantine(name), batch_id)
-                if on_days_written is not None:
-                    touched.update(r["log_date"] for r in good.select("log_date").distinct().collect())
+                if missing_of.get(name, 0):
+                    write_batch(rows.where(missing), store.quarantine(name), batch_id)
+                if on_days_written is None:
+                    return set()
+                return {r["log_date"] for r in good.select("log_date").distinct().collect()}
+
+            with ThreadPoolExecutor(max_workers=len(streams)) as pool:
+                touched = set().union(*pool.map(write_log, list(streams)))
             if on_days_written is not None and touched:
                 on_days_written(sorted(touched))
         finally:
