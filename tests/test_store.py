@@ -275,10 +275,10 @@ def test_export_prefixes_are_cleaned_and_contained(store):
     assert export_file_name(None, DAY) == "exports/property_features_20240130.csv"
     assert export_file_name("//a/b//", DAY) == "a/b/property_features_20240130.csv"
     assert export_file_name("", DAY) == "/property_features_20240130.csv"
-    assert export_path("/root/x", "", DAY) == "/root/x/property_features_20240130.csv"
-    assert export_path("/root/x", "出力", DAY) == "/root/x/出力/property_features_20240130.csv"
+    assert export_path("/warehouse/x", "", DAY) == "/warehouse/x/property_features_20240130.csv"
+    assert export_path("/warehouse/x", "出力", DAY) == "/warehouse/x/出力/property_features_20240130.csv"
     with pytest.raises(ValueError):
-        export_path("/root/x", "../../etc", DAY)
+        export_path("/warehouse/x", "../../etc", DAY)
 
 
 def test_later_sync_wins_even_with_the_same_business_clock(spark, store):
