@@ -264,6 +264,13 @@ def resolve_export_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def export_requests_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business day: export requests by outcome and the rows they export."""
+    return requests.export_requests_by_day(
+        read_table(spark, tables_dir, "export_requests"), feature_table(spark, tables_dir)
+    )
+
+
 def batch_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot rows of every key of every online request, in request order."""
     return requests.batch_lookup(read_table(spark, tables_dir, "export_requests"), feature_table(spark, tables_dir))
