@@ -13,11 +13,12 @@ over the same tables returns the same rows.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurekiln.functions.timeutil import utc_midnight
 from featurekiln.operators import compare, profiles, replies, requests
 from featurekiln.operators.features import window_rates as window_rates_frame
 from featurekiln.operators.lookup import (
@@ -134,6 +135,15 @@ def window_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rated.select(ENTITY_KEY, "ctr", "fav_rate", "inquiry_rate", "popularity_score")
 
 
+def window_rates_until(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window rates of AS_OF as they stood at the end of that UTC day: events from
+    later instants (late, future-dated or simply newer) are left out."""
+    a = activity_tables(spark, tables_dir)
+    until = utc_midnight(AS_OF + timedelta(days=1))
+    rated = window_rates_frame(a.master.select(ENTITY_KEY), a.search, a.pv, a.fav, AS_OF, LOOKBACK_DAYS, until)
+    return rated.select(ENTITY_KEY, "ctr", "fav_rate", "inquiry_rate", "popularity_score")
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, sync and export day AS_OF; returns the export read back."""
     store = seeded_store(spark, tables_dir, "refresh")
