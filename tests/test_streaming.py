@@ -138,3 +138,23 @@ def test_streamed_ingest_keeps_daily_counts_current_for_the_incremental_build(sp
     activity = batch_jobs.Activity(store.read_master(spark), everything["search_log"], everything["pv_log"], everything["favorite_log"])
     raw = batch_jobs.build_daily_features(raw_store, activity, AS_OF, datetime(2024, 1, 30, tzinfo=UTC))
     assert sorted(tuple(r) for r in incremental.collect()) == sorted(tuple(r) for r in raw.collect())
+
+
+def test_streamed_rows_missing_required_values_go_to_quarantine(spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    at = datetime(2024, 1, 10, tzinfo=UTC)
+    # A row with no listing key, made up for the test.
+    _land(spark, folder, "pv_log", [("k1", "u", at), (None, "u", at), ("k2", None, at)], 1)
+    _land(spark, folder, "search_log", [("s", "k1", "q", 1, at)], 1)
+    _land(spark, folder, "favorite_log", [("k1", "u", "favorite", at)], 1)
+
+    single = FeatureStore(str(tmp_path / "single"))
+    jobs.ingest_log_stream(_streams(spark, folder)["pv_log"], single, "pv_log", str(tmp_path / "ck1")).awaitTermination()
+    together = FeatureStore(str(tmp_path / "together"))
+    jobs.ingest_logs_stream(_streams(spark, folder), together, str(tmp_path / "ck2"))
+
+    for store in (single, together):
+        assert sorted(r["property_id"] for r in store.read_log(spark, "pv_log").collect()) == ["k1", "k2"]
+        quarantined = spark.read.parquet(store.quarantine("pv_log")).collect()
+        assert [(r["property_id"], r["user_id"]) for r in quarantined] == [(None, "u")]
+    assert not os.path.exists(together.quarantine("search_log"))
