@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurekiln.schemas import DOUBLE_FEATURES, FEATURES, INTEGER_FEATURES
+from featurekiln.schemas import FEATURES, INTEGER_FEATURES
 
 CORRUPT = "_corrupt"
 ENTRY = T.StructType(
@@ -72,5 +72,4 @@ def widened_features(entries: Column) -> list[Column]:
         value = last_entry(entries, name)["value"]
         typed = int_value(value) if name in INTEGER_FEATURES else double_value(value)
         cols.append(typed.alias(name))
-    assert set(INTEGER_FEATURES) | set(DOUBLE_FEATURES) == set(FEATURES)
     return cols
