@@ -25,7 +25,7 @@ from featurekiln.plans.store import FeatureStore
 from featurekiln.runtime import path_exists
 from featurekiln.schemas import ATTRIBUTES, ENTITY_KEY, LOG_SCHEMAS, required_fields, stored_log_schema
 from featurekiln.sources.daily import replace_day_partition
-from featurekiln.streaming.sources import write_batch
+from featurekiln.streaming.sources import compact_partials, read_partials, write_batch
 
 Trigger = dict
 
@@ -208,12 +208,15 @@ def _counts_schema() -> T.StructType:
 
 def current_window_counts(spark: SparkSession, partials: str) -> DataFrame:
     """The running counts: partial counts summed over all batches (NULL stays NULL)."""
-    if not path_exists(spark, partials):
-        return spark.createDataFrame([], _counts_schema())
-    stored = spark.read.schema(_counts_schema().add("batch_id", T.LongType())).parquet(partials)
+    stored = read_partials(spark, partials, _counts_schema())
     return stored.groupBy(ENTITY_KEY).agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
 
 
+def compact_window_counts(spark: SparkSession, partials: str) -> int | None:
+    """Fold the window-count batches so far into one compaction (see ``compact_partials``)."""
+    return compact_partials(spark, partials, _counts_schema(), [ENTITY_KEY], COUNT_COLUMNS)
+
+
 def daily_features_stream(
     streams: dict[str, DataFrame],
     master: DataFrame,
@@ -274,8 +277,22 @@ def hourly_activity_stream(
     return _start(kinds, handle, checkpoint, trigger or {"availableNow": True})
 
 
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField(ENTITY_KEY, T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("hour_start", T.TimestampType()),
+        T.StructField("events", T.LongType()),
+    ]
+)
+
+
 def current_hourly_activity(spark: SparkSession, partials: str) -> DataFrame:
-    stored = spark.read.schema(
-        "property_id string, kind string, hour_start timestamp, events bigint, batch_id bigint"
-    ).parquet(partials)
+    """Events per (listing, kind, UTC hour) summed over all batches."""
+    stored = read_partials(spark, partials, HOURLY_SCHEMA)
     return stored.groupBy(ENTITY_KEY, "kind", "hour_start").agg(F.sum("events").cast("long").alias("events"))
+
+
+def compact_hourly_activity(spark: SparkSession, partials: str) -> int | None:
+    """Fold the hourly batches so far into one compaction (see ``compact_partials``)."""
+    return compact_partials(spark, partials, HOURLY_SCHEMA, [ENTITY_KEY, "kind", "hour_start"], ["events"])

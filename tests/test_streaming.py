@@ -158,3 +158,30 @@ def test_streamed_rows_missing_required_values_go_to_quarantine(spark, tmp_path)
         quarantined = spark.read.parquet(store.quarantine("pv_log")).collect()
         assert [(r["property_id"], r["user_id"]) for r in quarantined] == [(None, "u")]
     assert not os.path.exists(together.quarantine("search_log"))
+
+
+def test_compaction_keeps_counts_exact_across_runs(spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    partials, checkpoint = str(tmp_path / "counts"), str(tmp_path / "ck")
+    hourly, hourly_ck = str(tmp_path / "hourly"), str(tmp_path / "hourly-ck")
+    first, late = _batches()
+    for n, rows in first.items():
+        _land(spark, folder, n, rows, 1)
+    jobs.window_counts_stream(_streams(spark, folder), partials, checkpoint, AS_OF).awaitTermination()
+    jobs.hourly_activity_stream(_streams(spark, folder), hourly, hourly_ck).awaitTermination()
+    folded = jobs.compact_window_counts(spark, partials)
+    assert folded is not None and jobs.compact_window_counts(spark, partials) == folded
+    jobs.compact_hourly_activity(spark, hourly)
+    for n, rows in late.items():
+        _land(spark, folder, n, rows, 2)
+    jobs.window_counts_stream(_streams(spark, folder), partials, checkpoint, AS_OF).awaitTermination()
+    jobs.hourly_activity_stream(_streams(spark, folder), hourly, hourly_ck).awaitTermination()
+
+    everything = {n: spark.createDataFrame(first[n] + late[n], SCHEMAS[n]) for n in SCHEMAS}
+    batch = window_activity_counts(everything["search_log"], everything["pv_log"], everything["favorite_log"], AS_OF)
+    expected = sorted(tuple(r) for r in batch.collect())
+    assert sorted(tuple(r) for r in jobs.current_window_counts(spark, partials).collect()) == expected
+    jobs.compact_window_counts(spark, partials)
+    assert sorted(tuple(r) for r in jobs.current_window_counts(spark, partials).collect()) == expected
+    total = jobs.current_hourly_activity(spark, hourly).agg(F.sum("events")).first()[0]
+    assert total == sum(len(first[n]) + len(late[n]) for n in SCHEMAS)
