@@ -1,4 +1,5 @@
-"""Streaming readers of activity logs landed as Parquet files."""
+"""Streaming readers of landed log files, and the per-batch partial tables the
+streams write: idempotent batch writes, reads and compactions."""
 
 from __future__ import annotations
 
