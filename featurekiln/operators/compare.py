@@ -59,13 +59,20 @@ def compare_online_offline(features: DataFrame, as_of: date) -> DataFrame:
     return per_key.where(F.col("_differs") == 1).select(ENTITY_KEY, "offline_rows", "online_rows")
 
 
-def stale_lookup_responses(replies: DataFrame, features: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+def stale_lookup_responses(
+    replies: DataFrame, features: DataFrame, tz: str = BUSINESS_TZ, fetch_times: DataFrame | None = None
+) -> DataFrame:
     """Replies that disagree with the snapshot of the business day they were fetched.
 
     ``replies`` holds response_id, property_id, fetched_at and the seven features.
+    ``fetch_times`` (a ``fetched_at`` column, e.g. of the raw stored replies) may
+    stand in for the replies when choosing which days' snapshots to build, so the
+    day list does not need the decoded bodies.
     """
     dated = replies.withColumn("event_date", local_date(F.col("fetched_at"), tz))
-    snapshots = day_snapshots(features, dated.select("event_date"))
+    times = fetch_times if fetch_times is not None else replies
+    days = times.select(local_date(F.col("fetched_at"), tz).alias("event_date"))
+    snapshots = day_snapshots(features, days)
     joined = dated.alias("r").join(
         snapshots.alias("s"),
         (F.col("r.event_date") == F.col("s.event_date")) & (F.col(f"r.{ENTITY_KEY}") == F.col(f"s.{ENTITY_KEY}")),

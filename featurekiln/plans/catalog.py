@@ -309,8 +309,9 @@ def widen_lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stale_lookup_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored replies that disagree with their fetch day's snapshot."""
-    widened = replies.widen_lookup_responses(read_table(spark, tables_dir, "fetch_responses"), keep=["fetched_at"])
-    return compare.stale_lookup_responses(widened, feature_table(spark, tables_dir))
+    responses = read_table(spark, tables_dir, "fetch_responses")
+    widened = replies.widen_lookup_responses(responses, keep=["fetched_at"])
+    return compare.stale_lookup_responses(widened, feature_table(spark, tables_dir), fetch_times=responses)
 
 
 # ------------------------------------------------------------------------ profiles
