@@ -1,0 +1,62 @@
+"""Token ids of whole texts through a cache of space-separated chunks.
+
+Byte-level BPE encodes every match of the split pattern on its own, and a single space between two
+other characters always starts a new match.  So a text is cut at such spaces, and each distinct
+chunk (`` word,``) is encoded once per worker.  Texts with other white-space runs next to a space are
+split by the pattern as a whole.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import regex
+
+#: The split pattern of the byte-level vocabularies.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: Chunks a worker remembers; the cache starts afresh beyond that.
+CACHED_CHUNKS = 400_000
+#: Longer chunks are encoded each time instead of being remembered.
+CACHED_CHARS = 48
+
+_split = regex.compile(SPLIT_PATTERN).findall
+
+
+class _Irregular(Exception):
+    """A chunk starts or ends in white space, so chunks can't be encoded one by one."""
+
+
+class _Cache(dict):
+    def __init__(self, encode_piece: Callable[[str], bytes], lead: str) -> None:
+        self.encode_piece, self.lead = encode_piece, lead
+
+    def __missing__(self, chunk: str) -> bytes:
+        if not chunk or chunk[0].isspace() or chunk[-1].isspace():
+            raise _Irregular
+        ids = b"".join(map(self.encode_piece, _split(self.lead + chunk)))
+        if len(chunk) <= CACHED_CHARS:
+            if len(self) >= CACHED_CHUNKS:
+                self.clear()
+            self[chunk] = ids
+        return ids
+
+
+class ChunkEncoder:
+    """Encodes texts by ``encode_piece``, which maps one match of the split pattern to packed ids.
+
+    Packed ids are little-endian unsigned 32-bit integers.
+    """
+
+    def __init__(self, encode_piece: Callable[[str], bytes]) -> None:
+        self._piece = encode_piece
+        self._first, self._rest = _Cache(encode_piece, ""), _Cache(encode_piece, " ")
+
+    def encode(self, text: str) -> bytes:
+        if not text:
+            return b""
+        chunks = text.split(" ")
+        try:
+            return self._first[chunks[0]] + b"".join(map(self._rest.__getitem__, chunks[1:]))
+        except _Irregular:
+            return b"".join(map(self._piece, _split(text)))
