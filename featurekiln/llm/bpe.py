@@ -9,6 +9,7 @@ for a match of n bytes grows as n log n, so one very long word or run of symbols
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -28,86 +29,76 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class RankQueue:
-    """Positions by merge rank; takes the lowest rank first and the leftmost position within it."""
-
-    def __init__(self, ranks: int) -> None:
-        self.buckets: list[list[int]] = [[] for _ in range(ranks)]
-        self.groups = [0] * (ranks // GROUP + 1)
-        self.top = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets[rank]
-        if not bucket:
-            group = rank // GROUP
-            self.groups[group] |= 1 << rank % GROUP
-            self.top |= 1 << group
-        heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int]:
-        group = (self.top & -self.top).bit_length() - 1
-        bits = self.groups[group]
-        low = bits & -bits
-        rank = group * GROUP + low.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.groups[group] = bits ^ low
-            if bits == low:
-                self.top ^= 1 << group
-        return rank, position
-
-
 class BpeCodec:
     """Encodes and decodes by a table of ranks."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
-        self.queue = RankQueue(max(ranks.values(), default=0) + 1)
         self.tokens = [b""] * (max(ranks.values(), default=0) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+        # The queue: positions by rank, which ranks of each group hold any, and which groups do.
+        self.buckets: dict[int, list[int]] = {}
+        self.groups = [0] * (len(self.tokens) // GROUP + 1)
         self.text = ChunkEncoder(lambda piece: self.encode_piece(piece.encode()))
 
     def encode_piece(self, piece: bytes) -> bytes:
         """Packed ids of one match of the split pattern."""
-        ranks = self.ranks
-        whole = ranks.get(piece)
+        rank_of, buckets, groups = self.ranks.get, self.buckets, self.groups
+        whole = rank_of(piece)
         if whole is not None:
             return whole.to_bytes(4, "little")
-        n, queue = len(piece), self.queue
-        after = list(range(1, n + 2))  # start of the symbol after the one that starts here
-        before = list(range(-1, n))
-        pair: list[int | None] = [None] * (n + 1)  # rank of this symbol with the next one
-        for i in range(n - 1):
-            rank = ranks.get(piece[i : i + 2])
-            if rank is not None:
-                pair[i] = rank
-                queue.push(rank, i)
-        while queue.top:
-            rank, at = queue.pop()
+        n, top = len(piece), 0
+        after = list(range(1, n + 2))  # where the symbol that starts here ends
+        before = list(range(-1, n))  # start of the symbol before it
+        pair = [rank_of(piece[i : i + 2]) for i in range(n - 1)]  # rank of this symbol with the next one
+        pair += [None, None]
+        waiting = list(enumerate(pair[: n - 1]))
+        while True:
+            for at, rank in waiting:
+                if rank is None:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], at)
+                else:
+                    buckets[rank] = [at]
+                    group = rank // GROUP
+                    groups[group] |= 1 << rank % GROUP
+                    top |= 1 << group
+            if not top:
+                break
+            group = (top & -top).bit_length() - 1
+            ranks = groups[group]
+            lowest = ranks & -ranks
+            rank = group * GROUP + lowest.bit_length() - 1
+            at = heappop(buckets[rank])
+            if not buckets[rank]:
+                del buckets[rank]
+                groups[group] = ranks ^ lowest
+                if ranks == lowest:
+                    top ^= 1 << group
             if pair[at] != rank:
+                waiting = ()
                 continue
             gone = after[at]
             end = after[at] = after[gone]
             pair[gone] = None
             if end < n:
                 before[end] = at
-                pair[at] = rank = ranks.get(piece[at : after[end]])
-                if rank is not None:
-                    queue.push(rank, at)
+                pair[at] = rank_of(piece[at : after[end]])
             else:
                 pair[at] = None
             left = before[at]
             if left >= 0:
-                pair[left] = rank = ranks.get(piece[left:end])
-                if rank is not None:
-                    queue.push(rank, left)
-        out, at = [], 0
+                pair[left] = rank_of(piece[left:end])
+                waiting = ((at, pair[at]), (left, pair[left]))
+            else:
+                waiting = ((at, pair[at]),)
+        ids, at = [], 0
         while at < n:
-            out.append(ranks[piece[at : after[at]]].to_bytes(4, "little"))
+            ids.append(self.ranks[piece[at : after[at]]])
             at = after[at]
-        return b"".join(out)
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Packed ids of a whole text."""

@@ -9,6 +9,7 @@ split by the pattern as a whole.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 import regex
 
@@ -16,7 +17,9 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Chunks a worker remembers; the cache starts afresh beyond that.
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 500_000
+#: Matches of the split pattern that a worker remembers, for chunks that differ in punctuation only.
+CACHED_PIECES = 500_000
 #: Longer chunks are encoded each time instead of being remembered.
 CACHED_CHARS = 48
 
@@ -49,8 +52,8 @@ class ChunkEncoder:
     """
 
     def __init__(self, encode_piece: Callable[[str], bytes]) -> None:
-        self._piece = encode_piece
-        self._first, self._rest = _Cache(encode_piece, ""), _Cache(encode_piece, " ")
+        self._piece = lru_cache(maxsize=CACHED_PIECES)(encode_piece)
+        self._first, self._rest = _Cache(self._piece, ""), _Cache(self._piece, " ")
 
     def encode(self, text: str) -> bytes:
         if not text:

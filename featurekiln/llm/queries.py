@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.llm import bpe, copies, packing, pii
+from featurekiln.llm import bpe, copies, html, language, packing, pii, quality
 
 
 def tokenizer_file(name: str) -> str:
@@ -24,7 +24,7 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document placed into training sequences of 1024 tokens."""
-    return packing.pack_documents(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +52,20 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the equal text that stays."""
     return copies.find_copies(read_documents(spark, tables_dir))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    pages = html.extract_main_text(spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality.judge_quality(read_documents(spark, tables_dir))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, how probable it is, and whether the document is kept."""
+    found = language.identify_language(read_documents(spark, tables_dir))
+    return found.select("doc_id", "language", "language_probability", F.col("language_kept").alias("kept"))
