@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.llm import bpe, copies, html, language, packing, pii, quality
+from featurekiln.llm import bpe, copies, html, language, ngrams, packing, passages, pii, quality
 
 
 def tokenizer_file(name: str) -> str:
@@ -69,3 +69,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, how probable it is, and whether the document is kept."""
     found = language.identify_language(read_documents(spark, tables_dir))
     return found.select("doc_id", "language", "language_probability", F.col("language_kept").alias("kept"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under a language model learnt from six sevenths of them."""
+    documents = read_documents(spark, tables_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    documents = documents.select("doc_id", "text", held_out.alias("held_out"))
+    model = ngrams.train(documents.where("not held_out"))
+    return ngrams.score(documents, model).drop("text")
+
+
+def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    left = passages.remove_repeated_passages(read_documents(spark, tables_dir))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
