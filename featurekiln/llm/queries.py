@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.llm import bpe, copies, html, language, ngrams, packing, passages, pii, quality
+from featurekiln.llm import bpe, copies, html, language, near, ngrams, packing, passages, pii, quality
 
 
 def tokenizer_file(name: str) -> str:
@@ -71,6 +71,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "language", "language_probability", F.col("language_kept").alias("kept"))
 
 
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near.near_copies(read_documents(spark, tables_dir))
+
+
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """log10 probability of every document under a language model learnt from six sevenths of them."""
     documents = read_documents(spark, tables_dir)
