@@ -6,7 +6,7 @@ is the same in both; each part is sketched by the XOR of its hashes, and equal s
 Documents under one sketch are paired along a random order and with its first one, not all with all.
 A parity bit per hash slot gives longer sketches: two of them differ in no more bits than their sets
 differ in shingles, which rules out most false pairs.  The rest are verified on the full sets, one pair
-for each document at a time, and pairs that other links have joined meanwhile are skipped.
+for each document first, then more, and pairs that other links have joined meanwhile are skipped.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ PORTION_WORDS = 1_000_000
 #: Parts sketched for each document and band.  A part is equal in a linked pair with a chance of at least
 #: 0.35, so all of them miss a pair with a chance below 1 in 10^9; small sets are dealt out several times.
 SKETCHES = 48
+#: Likeliest pairs of each document that are verified in the first rounds; the last round takes all others.
+TRIED = (1, 4)
 #: Bits of the filter that picks the documents to verify; it only saves work, whatever its size.
 FILTER_BITS = 1 << 26
 
@@ -207,18 +209,20 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
 
     groups = spark.createDataFrame([], "node long, root long")
     # A pair is tried for its larger or its smaller node, at random, so no node has to wait for all its pairs.
-    pairs = pairs.withColumn("turn", F.when(F.xxhash64("a", "b") % 2 == 0, F.col("a")).otherwise(F.col("b")))
-    while not pairs.isEmpty():
-        place = F.row_number().over(Window.partitionBy("turn").orderBy(F.desc("shared"), "a", "b"))
-        pairs = pairs.withColumn("place", place).checkpoint()
-        tried = pairs.where("place = 1").select("a", "b")
-        tried = tried.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("of_a")), "a")
-        tried = tried.join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("of_b")), "b")
-        links = tried.where(_linked("of_a", "of_b")).select(F.col("a").alias("node"), F.col("b").alias("root"))
-        groups = connected_components(groups.unionByName(links))
+    turn = F.when(F.xxhash64("a", "b") % 2 == 0, F.col("a")).otherwise(F.col("b"))
+    place = F.row_number().over(Window.partitionBy("turn").orderBy(F.desc("shared"), "a", "b"))
+    pairs = pairs.withColumn("turn", turn).withColumn("place", place).checkpoint()
+    for tried, next_tried in zip((0, *TRIED), (*TRIED, None)):
+        now = F.col("place") > tried
+        if next_tried:
+            now = now & (F.col("place") <= next_tried)
         root = lambda c: groups.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
-        left = pairs.where("place > 1").drop("place").join(root("a"), "a", "left").join(root("b"), "b", "left")
-        pairs = left.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).drop("root_a", "root_b").checkpoint()
+        now = pairs.where(now).join(root("a"), "a", "left").join(root("b"), "b", "left")
+        now = now.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+        now = now.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("of_a")), "a")
+        now = now.join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("of_b")), "b")
+        links = now.where(_linked("of_a", "of_b")).select(F.col("a").alias("node"), F.col("b").alias("root"))
+        groups = connected_components(groups.unionByName(links))
 
     grouped = rows.select("id", "n", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
