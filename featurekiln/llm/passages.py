@@ -24,7 +24,9 @@ from featurekiln.runtime import shuffle_partitions
 WINDOW = 13
 RUN = 5
 #: Words of documents that one task handles at a time.
-PORTION_WORDS = 1_000_000
+PORTION_WORDS = 500_000
+#: Buckets for each shuffle partition of the session, so that sorting one takes little memory.
+FINER = 4
 #: Bytes sent of each window's hash; 16 bits of its minimiser add to them.
 HASH_BYTES = 6
 
@@ -166,7 +168,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     spark = documents.sparkSession
     text = F.col(text_column).cast("binary")
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.hash(text).alias("mark"), text.alias("text"))
-    buckets = shuffle_partitions(spark)
+    buckets = FINER * shuffle_partitions(spark)
     entries = rows.where("id is not null").mapInArrow(_entries(buckets), ENTRIES)
     found = entries.repartition(buckets, "bucket").mapInArrow(_repeats, SPANS)
     spans = found.groupBy("id", "mark").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("lengths"))
