@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featurekiln.plans import catalog
 from featurekiln.streaming import catalog as streaming_catalog
 
-_HELPERS = {"read_table", "log_tables", "activity_tables", "feature_table", "fresh_store", "seeded_store"}
+_HELPERS = {"read_table", "log_tables", "activity_tables", "feature_table", "fresh_store"}
 
 
 def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

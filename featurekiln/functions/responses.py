@@ -21,17 +21,22 @@ ENTRY = T.StructType(
         T.StructField("value", T.MapType(T.StringType(), T.StringType())),
     ]
 )
-REPLY = T.StructType(
-    [
-        T.StructField("keyValues", T.StructType([T.StructField("features", T.ArrayType(ENTRY))])),
-        T.StructField(CORRUPT, T.StringType()),
-    ]
+REPLY = T.StructType([T.StructField("keyValues", T.StructType([T.StructField("features", T.ArrayType(ENTRY))]))])
+WRAPPED = T.StructType(
+    [T.StructField("reply", REPLY), T.StructField("end", T.IntegerType()), T.StructField(CORRUPT, T.StringType())]
 )
 
 
 def parse_reply(body: Column) -> Column:
-    """Parse a reply body; malformed or non-object JSON sets the ``_corrupt`` field."""
-    return F.from_json(body, REPLY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    """Parse a reply body; anything but one JSON object sets the ``_corrupt`` field.
+
+    The parser stops after the first value it reads, so the body is parsed inside an object
+    whose last field must still be found behind it.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+    whole = F.from_json(F.concat(F.lit('{"reply":'), body, F.lit(',"end":1}')), WRAPPED, options)
+    sound = whole[CORRUPT].isNull() & whole["end"].eqNullSafe(F.lit(1)) & whole["reply"].isNotNull()
+    return F.struct(whole["reply"]["keyValues"].alias("keyValues"), F.when(~sound, body).alias(CORRUPT))
 
 
 def reply_entries(parsed: Column) -> Column:
@@ -45,7 +50,7 @@ def undecodable_reason(body: Column, parsed: Column) -> Column:
     two_tags = F.exists(entries, lambda e: F.coalesce(F.size(e["value"]), F.lit(0)) > 1)
     return (
         F.when(body.isNull(), F.lit("null_body"))
-        .when(parsed.isNull() | parsed[CORRUPT].isNotNull(), F.lit("invalid_json"))
+        .when(parsed[CORRUPT].isNotNull(), F.lit("invalid_json"))
         .when(two_tags, F.lit("multiple_value_tags"))
     )
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from featurekiln.functions.keylists import is_blank, split_key_list
 from featurekiln.functions.timeutil import BUSINESS_TZ, local_date
 from featurekiln.operators.positions import ordered_positions
-from featurekiln.runtime import join_bounded
 from featurekiln.schemas import ENTITY_KEY, FEATURE_DESCRIPTIONS, FEATURES, SERVING_COLUMNS
 
 ONLINE, OFFLINE = "online", "bq"
@@ -85,7 +84,7 @@ def day_snapshots(features: DataFrame, days: DataFrame | None = None) -> DataFra
     ``days`` (one column ``event_date``) restricts the days built.
     """
     if days is not None:
-        features = join_bounded(features, days.distinct(), "event_date", "left_semi")
+        features = features.join(days.distinct(), "event_date", "left_semi")
     grouped = _one_row_per_key(features, ["event_date", ENTITY_KEY])
     return grouped.where(F.col("rows") == 1).select("event_date", ENTITY_KEY, *FEATURES)
 
@@ -118,7 +117,7 @@ def split_export_key_lists(requests: DataFrame) -> DataFrame:
 
 def day_key_positions(features: DataFrame, days: DataFrame) -> DataFrame:
     """Each listed day's distinct keys numbered from 1 in ascending key order."""
-    wanted = join_bounded(features, days.select(F.col("day").alias("event_date")).distinct(), "event_date", "left_semi")
+    wanted = features.join(days.select(F.col("day").alias("event_date")).distinct(), "event_date", "left_semi")
     keys = wanted.select(F.col("event_date").alias("day"), ENTITY_KEY).distinct()
     return ordered_positions(keys, ["day"], [ENTITY_KEY])
 
@@ -131,7 +130,7 @@ def requested_keys(requests: DataFrame, features: DataFrame) -> DataFrame:
     """
     listed = explode_key_list(requests.where(~is_blank(F.col("entity_keys"))), ["request_id", "day"])
     unlisted = requests.where(is_blank(F.col("entity_keys"))).select("request_id", "day")
-    defaults = join_bounded(day_key_positions(features, unlisted), unlisted, "day", "inner")
+    defaults = day_key_positions(features, unlisted).join(unlisted, "day", "inner")
     cols = ["request_id", "day", "position", ENTITY_KEY]
     return listed.select(*cols).unionByName(defaults.select(*cols))
 

@@ -4,8 +4,8 @@ Each function here takes ``(spark, tables_dir)``: ``tables_dir`` holds one
 ``<table>.parquet`` per table (the listing master, the three activity logs, the
 daily feature table, activity counts, export requests and stored lookup
 replies).  Tables are read with their declared schemas.  Jobs that write get a
-fresh feature store under the session's checkpoint folder, seeded from the
-folder's tables, and return what they stored, read back.
+fresh feature store under the session's checkpoint folder and return what they
+stored, read back.
 
 The run parameters below fix the business date and clock, so that every run
 over the same tables returns the same rows.
@@ -33,7 +33,6 @@ from featurekiln.plans.store import FeatureStore
 from featurekiln.runtime import new_work_dir
 from featurekiln.schemas import ENTITY_KEY, LOG_SCHEMAS, TABLE_SCHEMAS
 from featurekiln.sources.csvexport import EmptyExport, latest_export_path, read_back_csv
-from featurekiln.sources.daily import write_daily_table
 from featurekiln.sources.tables import scan_table
 
 # Run parameters: the business date of a run, its trailing window, the clock of
@@ -72,13 +71,6 @@ def fresh_store(spark: SparkSession, purpose: str) -> FeatureStore:
     return FeatureStore(new_work_dir(spark, purpose))
 
 
-def seeded_store(spark: SparkSession, tables_dir: str, purpose: str) -> FeatureStore:
-    """A fresh store whose daily feature table holds the folder's feature rows."""
-    store = fresh_store(spark, purpose)
-    write_daily_table(read_table(spark, tables_dir, "property_features_daily"), store.features)
-    return store
-
-
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily feature table of the folder."""
     return read_table(spark, tables_dir, "property_features_daily")
@@ -89,7 +81,7 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build day AS_OF from the master and logs and replace it in the feature table."""
-    store = seeded_store(spark, tables_dir, "build")
+    store = fresh_store(spark, "build")
     return jobs.build_daily_features(store, activity_tables(spark, tables_dir), AS_OF, NOW)
 
 
@@ -100,7 +92,7 @@ def build_daily_features_incremental(spark: SparkSession, tables_dir: str) -> Da
     stored log day are refreshed, and the day is built from those counts; the
     rows equal the raw build.
     """
-    store = seeded_store(spark, tables_dir, "build-incremental")
+    store = fresh_store(spark, "build-incremental")
     for name, log in log_tables(spark, tables_dir).items():
         jobs.ingest_log(store, name, log)
     master = jobs.reload_property_master(store, read_table(spark, tables_dir, "property_master"))
@@ -110,14 +102,14 @@ def build_daily_features_incremental(spark: SparkSession, tables_dir: str) -> Da
 
 def load_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the rows of LOAD_SOURCE_DATE as day AS_OF, stamped with the load clock."""
-    store = seeded_store(spark, tables_dir, "load")
+    store = fresh_store(spark, "load")
     source = feature_table(spark, tables_dir).where(F.col("event_date") == F.lit(LOAD_SOURCE_DATE))
     return jobs.load_feature_rows(store, source, AS_OF, NOW)
 
 
 def backfill_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build every day from BACKFILL_FIRST to BACKFILL_LAST, each bounded at its day's end."""
-    store = seeded_store(spark, tables_dir, "backfill")
+    store = fresh_store(spark, "backfill")
     return jobs.backfill_daily_features(store, activity_tables(spark, tables_dir), BACKFILL_FIRST, BACKFILL_LAST)
 
 
@@ -146,7 +138,7 @@ def window_rates_until(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build, sync and export day AS_OF; returns the export read back."""
-    store = seeded_store(spark, tables_dir, "refresh")
+    store = fresh_store(spark, "refresh")
     return jobs.daily_refresh(store, activity_tables(spark, tables_dir), AS_OF, NOW).frame
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -50,10 +49,10 @@ from featurekiln.sources.csvexport import (
     require_non_empty,
     write_dated_csv,
 )
-from featurekiln.sources.daily import read_daily, replace_day_from_staged, replace_day_partition
-from featurekiln.sources.progress import finished_days, mark_finished
+from featurekiln.sources.daily import day_folder, read_daily, replace_day_partition, swap_day
+from featurekiln.sources.progress import finished_days, mark_finished, open_run
 from featurekiln.sources.snapshot import SnapshotVersion, publish_snapshot, read_snapshot
-from featurekiln.sources.tables import conform_to_schema, truncate_reload
+from featurekiln.sources.tables import conform_to_schema, truncate_reload, write_partitioned_clustered
 
 
 log = logging.getLogger("featurekiln.jobs")
@@ -128,46 +127,25 @@ def load_feature_rows(
 def backfill_rows(activity: Activity, days: list[date], lookback_days: int = 28) -> DataFrame:
     """Feature rows of many days in one pass over the logs.
 
-    Day d counts events in [00:00 UTC of d - lookback, 00:00 UTC of d + 1).  Logs
-    are first counted per (listing, UTC day).  Each active listing then gets a
-    dense grid of days from first - lookback to last; running sums along that
-    grid (one small window per listing, so a hot listing is just one more row per
-    day) give every window as run(d) - run(d - lookback - 1).  The work grows
-    with listings times days, not with listings times days times the lookback.
-    A window count stays NULL when its log has no row in the window.
+    Day d counts events in [00:00 UTC of d - lookback, 00:00 UTC of d + 1).  Logs are first counted per
+    (listing, UTC day).  Every master row adds one row without counts for each wanted day, and sums over
+    the days before it give that day's window, so the work grows with listings times days, not
+    times the lookback.  A window count stays NULL when its log has no row in the window.
     """
     days = sorted(set(days))
-    first, last = days[0], days[-1]
-    start = utc_midnight(first - timedelta(days=lookback_days))
-    end = utc_midnight(last + timedelta(days=1))
+    start = utc_midnight(days[0] - timedelta(days=lookback_days))
+    end = utc_midnight(days[-1] + timedelta(days=1))
     daily = daily_activity_counts(activity.search, activity.pv, activity.fav, start, end)
-    grid = (
-        daily.select(ENTITY_KEY)
-        .distinct()
-        .withColumn("log_date", F.explode(F.sequence(F.lit(first - timedelta(days=lookback_days)), F.lit(last))))
+    wanted = activity.master.select(
+        ENTITY_KEY, *ATTRIBUTES, F.explode(F.array(*[F.lit(d) for d in days])).alias("log_date"), F.lit(True).alias("_wanted")
     )
-    filled = grid.join(daily, [ENTITY_KEY, "log_date"], "left")
-    along = Window.partitionBy(ENTITY_KEY).orderBy("log_date")
-    running = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {}
-    for c in COUNT_COLUMNS:
-        sums[f"_run_{c}"] = F.sum(F.coalesce(F.col(c), F.lit(0))).over(running)
-        sums[f"_seen_{c}"] = F.sum(F.when(F.col(c).isNotNull(), 1).otherwise(0)).over(running)
-    ran = filled.select(ENTITY_KEY, "log_date", *[v.alias(k) for k, v in sums.items()])
-    windowed = []
-    for c in COUNT_COLUMNS:
-        total = F.col(f"_run_{c}") - F.lag(f"_run_{c}", lookback_days + 1, 0).over(along)
-        seen = F.col(f"_seen_{c}") - F.lag(f"_seen_{c}", lookback_days + 1, 0).over(along)
-        windowed.append(F.when(seen > 0, total).cast("long").alias(c))
-    counts = (
-        ran.select(ENTITY_KEY, F.col("log_date").alias("event_date"), *windowed)
-        .where(F.col("event_date").isin(*days))
+    number = F.datediff(F.col("log_date"), F.lit(days[0]))
+    window = Window.partitionBy(ENTITY_KEY).orderBy(number).rangeBetween(-lookback_days, 0)
+    summed = wanted.unionByName(daily, allowMissingColumns=True).withColumns(
+        {c: F.sum(c).over(window).cast("long") for c in COUNT_COLUMNS}
     )
-    master_days = activity.master.select(ENTITY_KEY, *ATTRIBUTES).withColumn(
-        "event_date", F.explode(F.array(*[F.lit(d) for d in days]))
-    )
-    joined = master_days.join(counts, [ENTITY_KEY, "event_date"], "left")
-    rated = add_rates_and_score(joined).withColumn("feature_timestamp", date_to_utc_midnight(F.col("event_date")))
+    rated = add_rates_and_score(summed.where("_wanted").withColumnRenamed("log_date", "event_date"))
+    rated = rated.withColumn("feature_timestamp", date_to_utc_midnight(F.col("event_date")))
     return rated.select(*PROPERTY_FEATURES_DAILY.fieldNames())
 
 
@@ -178,43 +156,30 @@ def backfill_daily_features(
     last: date,
     lookback_days: int = 28,
     job: str = "backfill_daily_features",
-    max_days: int | None = None,
-    parallel_swaps: int = 4,
 ) -> DataFrame:
     """Build and store every day from ``first`` to ``last``, resumably.
 
-    Each finished day is marked in the store's progress log, and a rerun builds
-    only the unmarked days, so a stopped run resumes at its first unfinished day
-    and ends equal to an uninterrupted one.  ``max_days`` bounds one run.  The
-    unfinished days are computed together in one pass over the logs and staged
-    once; the day swaps are independent single-day jobs, run ``parallel_swaps``
-    at a time, and each day is marked only after its own swap has committed.
-    Returns the stored rows of the range.
+    Each day is marked once it is in place.  A run that stopped is resumed by the next one with the same
+    range and lookback, which builds only the unmarked days; once the range is complete, the next
+    run builds all of it afresh.  The days are computed together in one pass over the logs and written
+    once; each is then renamed into place.  Returns the stored rows of the range.
     """
     spark = activity.master.sparkSession
     all_days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
-    done = finished_days(spark, store.progress, job)
+    run = open_run(spark, store.progress, f"{job}-{first:%Y%m%d}-{last:%Y%m%d}-{lookback_days}", all_days)
+    done = finished_days(spark, store.progress, run)
     todo = [d for d in all_days if d not in done]
-    if max_days is not None:
-        todo = todo[:max_days]
+    staging = f"{store.features.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     if todo:
-        staging = store.staging(f"{job}-{uuid.uuid4().hex[:12]}")
         rows = conform_to_schema(backfill_rows(activity, todo, lookback_days), PROPERTY_FEATURES_DAILY, job)
-        ordered = rows.repartitionByRange("event_date", ENTITY_KEY).sortWithinPartitions("event_date", ENTITY_KEY)
         try:
-            ordered.write.partitionBy("event_date").parquet(staging)
-            staged = read_daily(spark, staging)
-
-            def swap(day: date) -> None:
-                replace_day_from_staged(staged.where(F.col("event_date") == F.lit(day)), store.features, day)
-                mark_finished(spark, store.progress, job, day)
-
-            with ThreadPoolExecutor(max_workers=max(1, parallel_swaps)) as pool:
-                for finished in [pool.submit(swap, day) for day in todo]:
-                    finished.result()
+            write_partitioned_clustered(rows, staging, "event_date", [ENTITY_KEY])
+            for day in todo:
+                swap_day(spark, day_folder(staging, day), store.features, day)
+                mark_finished(spark, store.progress, run, day)
         finally:
             remove_own_dir(spark, staging)
-    log.info("backfill %s: %d days built, %d already finished", job, len(todo), len(done))
+    log.info("backfill %s: %d days built, %d already finished", run, len(todo), len(done))
     stored = read_daily(spark, store.features)
     return stored.where((F.col("event_date") >= F.lit(first)) & (F.col("event_date") <= F.lit(last)))
 
@@ -247,8 +212,9 @@ def refresh_daily_activity(
     days = sorted(set(days))
     if days:
         start, end = utc_midnight(days[0]), utc_midnight(days[-1] + timedelta(days=1))
-        counts = daily_activity_counts(search, pv, fav, start, end)
-        wanted = conform_to_schema(counts.where(F.col("log_date").isin(*days)), ACTIVITY_DAILY, "activity_daily")
+        day_of = lambda log: F.col("log_date") if "log_date" in log.columns else utc_date(F.col("timestamp"))
+        search, pv, fav = (log.where(day_of(log).isin(*days)) for log in (search, pv, fav))
+        wanted = conform_to_schema(daily_activity_counts(search, pv, fav, start, end), ACTIVITY_DAILY, "activity_daily")
         (
             wanted.repartitionByRange("log_date", ENTITY_KEY)
             .sortWithinPartitions("log_date", ENTITY_KEY)
@@ -259,10 +225,9 @@ def refresh_daily_activity(
         )
         stored = read_daily(spark, store.activity_daily, ACTIVITY_DAILY).where(F.col("log_date").isin(*days))
         present = {r["log_date"] for r in stored.select("log_date").distinct().collect()}
-        empty = spark.createDataFrame([], ACTIVITY_DAILY)
         for day in days:
             if day not in present:
-                replace_day_from_staged(empty, store.activity_daily, day, "log_date")
+                swap_day(spark, None, store.activity_daily, day, "log_date")
     return read_daily(spark, store.activity_daily, ACTIVITY_DAILY)
 
 

@@ -1,5 +1,4 @@
-"""Session-level helpers: where jobs may write scratch data, file-system calls,
-and a size-checked broadcast join.
+"""Session-level helpers: where jobs may write scratch data, and file-system calls.
 
 Scratch data (staging tables, checkpoints) goes under the shared folder the
 cluster names in ``spark.checkpoint.dir``.  Only a local session without that
@@ -11,8 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -66,19 +64,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def join_bounded(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str] | Column,
-    how: str = "inner",
-    max_rows: int = 2_000_000,
-) -> DataFrame:
-    """Join, broadcasting ``small`` only after counting it below ``max_rows``.
-
-    Above the bound the join is left to the planner (sort-merge with adaptive skew
-    splitting), so a side that grows with the data is never shipped whole to every
-    executor by assumption.
-    """
-    if how in ("inner", "left", "left_outer", "left_semi", "left_anti") and small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+def move_dir(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, making the target's parents; fails if the target exists or the rename does."""
+    fs, jsource = _fs_path(spark, source)
+    _, jtarget = _fs_path(spark, target)
+    fs.mkdirs(jtarget.getParent())
+    if fs.exists(jtarget) or not fs.rename(jsource, jtarget):
+        raise OSError(f"cannot move {source} to {target}")

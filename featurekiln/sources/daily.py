@@ -2,9 +2,9 @@
 
 Layout: ``<table>/event_date=YYYY-MM-DD/part-*.parquet``, files sorted by key.
 A day is replaced by first writing the new rows to a staging folder beside the
-table (which validates every REQUIRED column), then overwriting exactly that one
-day folder from the staged rows.  A failed build therefore leaves the old day in
-place, a rerun never duplicates rows, and an empty build still clears its day.
+table (which validates every REQUIRED column), then renaming that folder into the
+day's place.  A failed build or swap therefore leaves the old day in place, a rerun
+never duplicates rows, and an empty build still clears its day.
 """
 
 from __future__ import annotations
@@ -16,17 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurekiln.runtime import path_exists, remove_own_dir
+from featurekiln.runtime import move_dir, path_exists, remove_own_dir
 from featurekiln.schemas import ENTITY_KEY, PROPERTY_FEATURES_DAILY
 from featurekiln.sources.tables import conform_to_schema, write_partitioned_clustered
 
 DAY_COL = "event_date"
 
 
-def _without_day(schema: T.StructType, day_col: str = DAY_COL) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != day_col])
-
-
 def day_folder(table_path: str, day: date, day_col: str = DAY_COL) -> str:
     return f"{table_path.rstrip('/')}/{day_col}={day.isoformat()}"
 
@@ -46,10 +42,24 @@ def write_daily_table(df: DataFrame, table_path: str, schema: T.StructType = PRO
     write_partitioned_clustered(conformed, table_path, DAY_COL, [ENTITY_KEY])
 
 
-def replace_day_from_staged(staged_day: DataFrame, table_path: str, day: date, day_col: str = DAY_COL) -> None:
-    """Overwrite one day folder with rows already validated by a staging write."""
-    rows = staged_day.drop(day_col) if day_col in staged_day.columns else staged_day
-    rows.write.mode("overwrite").parquet(day_folder(table_path, day, day_col))
+def swap_day(spark: SparkSession, staged: str | None, table_path: str, day: date, day_col: str = DAY_COL) -> None:
+    """Put a staged folder in the place of one day's; without one the day is cleared.
+
+    The old day is moved aside first and moved back if the new one can't take its place.  It then
+    stays under ``_replaced``, which readers skip, until the table's owner removes it.
+    """
+    target = day_folder(table_path, day, day_col)
+    aside = day_folder(f"{table_path.rstrip('/')}/_replaced/{uuid.uuid4().hex[:12]}", day, day_col)
+    had_rows = path_exists(spark, target)
+    if had_rows:
+        move_dir(spark, target, aside)
+    try:
+        if staged is not None and path_exists(spark, staged):
+            move_dir(spark, staged, target)
+    except Exception:
+        if had_rows:
+            move_dir(spark, aside, target)
+        raise
 
 
 def replace_day_partition(
@@ -80,7 +90,6 @@ def replace_day_partition(
         conformed.repartitionByRange(ENTITY_KEY).sortWithinPartitions(ENTITY_KEY).write.mode(
             "errorifexists"
         ).parquet(staging)
-        staged = spark.read.schema(_without_day(schema, day_col)).parquet(staging)
-        replace_day_from_staged(staged, table_path, day, day_col)
+        swap_day(spark, staging, table_path, day, day_col)
     finally:
         remove_own_dir(spark, staging)

@@ -28,6 +28,14 @@ def finished_days(spark: SparkSession, path: str, job: str) -> set[date]:
     return {date.fromisoformat(s.getPath().getName()[: -len(SUFFIX)]) for s in statuses}
 
 
+def open_run(spark: SparkSession, path: str, job: str, days: list[date]) -> str:
+    """The job's run to go on with: its newest one, or a new one if that has finished all ``days``."""
+    number = 1
+    while set(days) <= finished_days(spark, path, f"{job}/run-{number}"):
+        number += 1
+    return f"{job}/run-{number}"
+
+
 def mark_finished(spark: SparkSession, path: str, job: str, day: date) -> None:
     fs, jvm = _fs(spark, path)
     marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{job}/{day.isoformat()}{SUFFIX}")

@@ -24,6 +24,7 @@ MANIFEST = T.StructType(
         T.StructField("version", T.StringType(), False),
         T.StructField("as_of", T.DateType(), False),
         T.StructField("path", T.StringType(), False),
+        T.StructField("rejected_path", T.StringType(), False),
         T.StructField("published_at", T.TimestampType(), False),
         T.StructField("rows", T.LongType(), False),
         T.StructField("rejected_keys", T.LongType(), False),
@@ -66,17 +67,16 @@ def publish_snapshot(
     rejected_path = f"{root.rstrip('/')}/rejected/{version}"
 
     counted = Observation("snapshot_rows")
-    written = rows.select(*SERVING.fieldNames()).observe(counted, F.count(F.lit(1)).alias("n"))
-    written.repartitionByRange(ENTITY_KEY).sortWithinPartitions(ENTITY_KEY).write.mode("errorifexists").parquet(
-        path
-    )
+    ordered = rows.select(*SERVING.fieldNames()).repartitionByRange(ENTITY_KEY).sortWithinPartitions(ENTITY_KEY)
+    # Counted after the range partitioning, whose sampling pass would count every row again.
+    ordered.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
     n_rows = int(counted.get["n"])
     counted_rejected = Observation("rejected_keys")
     reported = rejected.observe(counted_rejected, F.count(F.lit(1)).alias("n"))
     reported.write.mode("errorifexists").parquet(rejected_path)
     n_rejected = int(counted_rejected.get["n"])
 
-    entry = spark.createDataFrame([(version, as_of, path, now, n_rows, n_rejected)], MANIFEST)
+    entry = spark.createDataFrame([(version, as_of, path, rejected_path, now, n_rows, n_rejected)], MANIFEST)
     entry.coalesce(1).write.mode("append").parquet(_manifest_path(root))
     return SnapshotVersion(version, as_of, path, rejected_path, n_rows, n_rejected)
 
@@ -93,8 +93,7 @@ def latest_version(spark: SparkSession, root: str, as_of: date | None = None) ->
     if not newest:
         raise NoSnapshotPublished(f"{root} for {as_of}")
     r = newest[0]
-    rejected_path = r["path"].replace("/versions/", "/rejected/")
-    return SnapshotVersion(r["version"], r["as_of"], r["path"], rejected_path, r["rows"], r["rejected_keys"])
+    return SnapshotVersion(r["version"], r["as_of"], r["path"], r["rejected_path"], r["rows"], r["rejected_keys"])
 
 
 def read_snapshot(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:

@@ -96,6 +96,7 @@ def write_partitioned_clustered(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .partitionBy(day_col)
         .parquet(path)
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.plans.catalog import AS_OF, LOOKBACK_DAYS, fresh_store, read_table, seeded_store
+from featurekiln.plans.catalog import AS_OF, LOOKBACK_DAYS, fresh_store, read_table
 from featurekiln.runtime import is_directory
 from featurekiln.schemas import LOG_SCHEMAS
 from featurekiln.sources.daily import read_daily
@@ -48,7 +48,7 @@ def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day AS_OF of the feature table, maintained from the log streams."""
-    store = seeded_store(spark, tables_dir, "stream-features")
+    store = fresh_store(spark, "stream-features")
     master = read_table(spark, tables_dir, "property_master")
     q = jobs.daily_features_stream(
         _streams(spark, tables_dir), master, store, store.reports("window_counts"), store.staging("checkpoint"),

@@ -45,40 +45,39 @@ def _missing_required(name: str):
     return cond
 
 
+#: Rows that one task of a streamed ingest writes.
+ROWS_PER_WRITER = 4_000_000
+
+
+def _dealt(rows: DataFrame, size: int) -> DataFrame:
+    """Spread rows evenly over as many tasks as ``size`` calls for, in order of day and key."""
+    order = ["log_date", ENTITY_KEY, "timestamp"]
+    return rows.repartitionByRange(max(1, -(-size // ROWS_PER_WRITER)), *order).sortWithinPartitions(*order)
+
+
 def ingest_log_stream(
     stream: DataFrame,
     store: FeatureStore,
     name: str,
     checkpoint: str,
     trigger: Trigger | None = None,
-    max_files_per_day: int = 8,
-    rows_per_file: int = 4_000_000,
 ) -> StreamingQuery:
     """Append a log stream to the stored table, one folder per UTC ``log_date``.
 
     Rows with NULL in a required column go to the log's quarantine instead.
-    Values are stored unchanged and late rows land in their own date.  A batch's
-    rows of one day are spread by a hash of (key, timestamp) over as many files
-    as its size calls for (``rows_per_file``, at most ``max_files_per_day``), so
-    a busy day, or a hot listing within it, is written by several tasks, and a
-    small batch does not scatter one file per task into every day folder.  Each
-    file is sorted by key.
+    Values are stored unchanged and late rows land in their own date.  A batch is
+    dealt by ranges of (day, key, timestamp) to as many tasks as its rows call for, so a
+    busy day, or a hot listing within it, is written by several tasks, and a small
+    batch does not scatter one file per task into every day folder.  Each file is
+    sorted by key.
     """
     missing = _missing_required(name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            size = batch.count()
-            buckets = max(1, min(max_files_per_day, -(-size // rows_per_file)))
-            bucket = F.pmod(F.hash(F.col(ENTITY_KEY), F.col("timestamp")), F.lit(buckets))
-            good = (
-                batch.where(~missing)
-                .withColumn("log_date", utc_date(F.col("timestamp")))
-                .repartition(F.col("log_date"), bucket)
-                .sortWithinPartitions("log_date", ENTITY_KEY)
-            )
-            write_batch(good, store.log(name), batch_id, ["log_date"])
+            good = batch.where(~missing).withColumn("log_date", utc_date(F.col("timestamp")))
+            write_batch(_dealt(good, batch.count()), store.log(name), batch_id, ["log_date"])
             write_batch(batch.where(missing), store.quarantine(name), batch_id)
         finally:
             batch.unpersist()
@@ -92,8 +91,6 @@ def ingest_logs_stream(
     checkpoint: str,
     trigger: Trigger | None = None,
     on_days_written: Callable[[list[date]], None] | None = None,
-    max_files_per_day: int = 8,
-    rows_per_file: int = 4_000_000,
 ) -> None:
     """Ingest several log streams in ONE query until their input is consumed.
 
@@ -130,11 +127,9 @@ def ingest_logs_stream(
             def write_log(name: str) -> set[date]:
                 rows = batch.where(F.col("log") == F.lit(name)).select(*LOG_SCHEMAS[name].fieldNames())
                 missing = _missing_required(name)
-                buckets = max(1, min(max_files_per_day, -(-rows_of.get(name, 0) // rows_per_file)))
-                bucket = F.pmod(F.hash(F.col(ENTITY_KEY), F.col("timestamp")), F.lit(buckets))
                 good = rows.where(~missing).withColumn("log_date", utc_date(F.col("timestamp")))
                 write_batch(
-                    good.repartition(F.col("log_date"), bucket).sortWithinPartitions("log_date", ENTITY_KEY),
+                    _dealt(good, rows_of.get(name, 0)),
                     store.log(name),
                     batch_id,
                     ["log_date"],
@@ -229,8 +224,9 @@ def daily_features_stream(
 ) -> StreamingQuery:
     """Keep day ``as_of`` of the feature table current as log rows stream in.
 
-    After each micro-batch's partial counts are stored, the day is rebuilt from
-    the static master and the running counts and swapped in; other days stay.
+    The day is built once at the start, so that it is right even if no log file ever comes.  After
+    each micro-batch's partial counts are stored, it is rebuilt from the static master
+    and the running counts and swapped in; other days stay.
     """
     spark = master.sparkSession
     attributes = master.select(ENTITY_KEY, *ATTRIBUTES)
@@ -240,6 +236,7 @@ def daily_features_stream(
         rows = stamp_feature_rows(add_rates_and_score(left_join_counts(attributes, counts)), as_of, utc_midnight(as_of))
         replace_day_partition(rows, store.features, as_of)
 
+    rebuild(-1)
     return window_counts_stream(streams, partials, checkpoint, as_of, lookback_days, trigger, rebuild)
 
 

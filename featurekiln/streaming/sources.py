@@ -16,18 +16,17 @@ def log_stream(
     folder: str,
     name: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Stream the Parquet files of one log in arrival order, with its declared schema.
 
     ``file_glob`` picks the log's files inside a folder shared with other tables.
+    ``max_files_per_trigger`` bounds a micro-batch, so a first run over a long log takes several.
     """
     reader = spark.readStream.schema(LOG_SCHEMAS[name])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(folder)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:

@@ -41,9 +41,9 @@ def _ts(*args):
 def test_sample_counts_expand_to_log_rows(spark):
     made = expand_counts_to_events(counts_df(spark), NOW)
     per_log = {r["log"]: r["count"] for r in made.groupBy("log").count().collect()}
-    assert per_log == {"search_log": 450, "pv_log": 44, "favorite_log": 43}
+    assert per_log == {"search_log": 395, "pv_log": 92, "favorite_log": 75}
     actions = {r["action"]: r["count"] for r in made.where(F.col("log") == "favorite_log").groupBy("action").count().collect()}
-    assert actions == {"favorite": 34, "inquiry": 9}
+    assert actions == {"favorite": 53, "inquiry": 22}
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/New_York"])

@@ -27,14 +27,14 @@ def _requests(spark, rows):
 def test_key_lists_strip_every_kind_of_space(spark):
     at = datetime(2025, 4, 14, 1, tzinfo=UTC)
     reqs = _requests(spark, [
-        (1, at, "online", " p003, ,p001,p003", None),
+        (1, at, "online", " fir, ,ash,fir", None),
         (2, at, "online", "　a　b　,\tc\n,,", None),
         (3, at, "online", ",", None),
         (4, at, "online", None, None),
         (5, at, "online", " \t　", None),
     ])
     got = sorted(tuple(r) for r in split_export_key_lists(reqs).collect())
-    assert got == [(1, 1, "p003"), (1, 2, "p001"), (1, 3, "p003"), (2, 1, "a　b"), (2, 2, "c")]
+    assert got == [(1, 1, "fir"), (1, 2, "ash"), (1, 3, "fir"), (2, 1, "a　b"), (2, 2, "c")]
 
 
 def _reply(*entries):

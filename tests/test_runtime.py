@@ -1,35 +1,11 @@
-"""Session helpers: scratch folders and the size-checked broadcast join."""
+"""Session helpers: scratch folders."""
 
 from __future__ import annotations
 
-import contextlib
-import io
-
-from featurekiln.runtime import checkpoint_root, join_bounded, new_work_dir
-
-
-def _plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    return out.getvalue()
+from featurekiln.runtime import checkpoint_root, new_work_dir
 
 
 def test_work_dirs_live_under_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     first, second = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert first.startswith(root.rstrip("/") + "/featurekiln/job-") and first != second
-
-
-def test_broadcast_only_below_the_row_bound(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in _plan(join_bounded(big, small, ["k"], max_rows=100))
-        assert "BroadcastHashJoin" not in _plan(join_bounded(big, small, ["k"], max_rows=5))
-        assert join_bounded(big, small, ["k"], max_rows=5).count() == 10
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.set("spark.sql.adaptive.enabled", "true")

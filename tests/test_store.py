@@ -33,15 +33,15 @@ def _row(day, key, rent=1, ctr=0.1):
 
 def _activity(spark, master_rows=None):
     ts = datetime(2024, 1, 20, tzinfo=UTC)
-    search = spark.createDataFrame([("s", "p001", "q", 1, ts)] * 4, SEARCH_LOG)
-    pv = spark.createDataFrame([("p001", "u", ts)], PV_LOG)
-    fav = spark.createDataFrame([("p001", "u", "favorite", ts)], FAVORITE_LOG)
+    search = spark.createDataFrame([("s", "ash", "q", 1, ts)] * 4, SEARCH_LOG)
+    pv = spark.createDataFrame([("ash", "u", ts)], PV_LOG)
+    fav = spark.createDataFrame([("ash", "u", "favorite", ts)], FAVORITE_LOG)
     master = master_df(spark) if master_rows is None else master_df(spark, master_rows)
     return jobs.Activity(master, search, pv, fav)
 
 
 def _seed(spark, store):
-    write_daily_table(_feature_rows(spark, [_row(OTHER, "p001"), _row(DAY, "old")]), store.features)
+    write_daily_table(_feature_rows(spark, [_row(OTHER, "ash"), _row(DAY, "old")]), store.features)
 
 
 def test_build_replaces_only_its_day_and_reruns_cleanly(spark, store):
@@ -113,16 +113,16 @@ def test_export_of_an_empty_day_fails_before_writing(spark, store):
 
 
 def test_online_export_keeps_request_order_and_repeats(spark, store):
-    write_daily_table(_feature_rows(spark, [_row(DAY, "p001"), _row(DAY, "p003")]), store.features)
+    write_daily_table(_feature_rows(spark, [_row(DAY, "ash"), _row(DAY, "fir")]), store.features)
     jobs.sync_online_snapshot(store, DAY, NOW)
-    out = jobs.export_online(store, " p003, ,p001,p999,p003", DAY)
+    out = jobs.export_online(store, " fir, ,ash,p999,fir", DAY)
     assert [(r["position"], r["property_id"]) for r in out.rows.orderBy("position").collect()] == [
-        (1, "p003"), (2, "p001"), (4, "p003")
+        (1, "fir"), (2, "ash"), (4, "fir")
     ]
     assert [(r["position"], r["property_id"]) for r in out.skipped.collect()] == [(3, "p999")]
     assert out.export.rows_written == out.export.rows_read == 3
     default = jobs.export_online(store, " \t", DAY)
-    assert [r["property_id"] for r in default.rows.orderBy("position").collect()] == ["p001", "p003"]
+    assert [r["property_id"] for r in default.rows.orderBy("position").collect()] == ["ash", "fir"]
     with pytest.raises(EmptyExport):
         jobs.export_online(store, ",", DAY)
 
@@ -137,7 +137,7 @@ def test_daily_refresh_chains_build_sync_export(spark, store):
     assert read_daily(spark, store.features).where(F.col("event_date") == F.lit(DAY)).count() == 0
 
 
-def test_backfill_resumes_and_equals_an_uninterrupted_run(spark, tmp_path):
+def test_backfill_resumes_and_equals_an_uninterrupted_run(spark, tmp_path, monkeypatch):
     from featurekiln.plans.store import FeatureStore
 
     first, last = date(2024, 1, 20), date(2024, 1, 25)
@@ -146,13 +146,25 @@ def test_backfill_resumes_and_equals_an_uninterrupted_run(spark, tmp_path):
     for s in (whole, resumed):
         write_daily_table(_feature_rows(spark, [_row(date(2024, 1, 1), "kept")]), s.features)
     expected = sorted(tuple(r) for r in jobs.backfill_daily_features(whole, _activity(spark), first, last).collect())
-    jobs.backfill_daily_features(resumed, _activity(spark), first, last, max_days=2)
+    swap, swapped = jobs.swap_day, []
+
+    def stops_at_the_third_day(spark, staged, table, day, *more):
+        if len(swapped) == 2:
+            raise OSError("stopped for the test")
+        swapped.append(day)
+        swap(spark, staged, table, day, *more)
+
+    monkeypatch.setattr(jobs, "swap_day", stops_at_the_third_day)
+    with pytest.raises(OSError):
+        jobs.backfill_daily_features(resumed, _activity(spark), first, last)
+    monkeypatch.setattr(jobs, "swap_day", lambda spark, staged, table, day, *more: (swapped.append(day), swap(spark, staged, table, day, *more)))
     got = sorted(tuple(r) for r in jobs.backfill_daily_features(resumed, _activity(spark), first, last).collect())
+    assert swapped == [date(2024, 1, d) for d in range(20, 26)]
     assert got == expected and len(got) == 6 * 6
     assert read_daily(spark, resumed.features).where(F.col("property_id") == "kept").count() == 1
     early = [r for r in got if r[0] < date(2024, 1, 20)]
     assert early == []
-    day20 = [r for r in got if r[0] == date(2024, 1, 20) and r[2] == "p001"][0]
+    day20 = [r for r in got if r[0] == date(2024, 1, 20) and r[2] == "ash"][0]
     assert day20[7] == 0.25
 
 
@@ -191,7 +203,7 @@ def test_serving_view_is_today_only(spark, store):
 
 
 def test_export_file_is_named_by_the_business_date(spark, store):
-    write_daily_table(_feature_rows(spark, [_row(DAY, "p001")]), store.features)
+    write_daily_table(_feature_rows(spark, [_row(DAY, "ash")]), store.features)
     late_evening_utc = datetime(2024, 1, 29, 16, 0, tzinfo=UTC)
     result = jobs.export_offline(store, now=late_evening_utc)
     assert result.path.endswith("exports/property_features_20240130.csv")
@@ -242,14 +254,14 @@ def test_build_from_daily_counts_equals_the_raw_build(spark, tmp_path):
     base = datetime(2024, 1, 20, tzinfo=UTC)
     # Rows made up for the test: repeats, an unknown key, a stale row, a
     # future-dated row and rows on both sides of a UTC midnight.
-    search_rows = [("s", "p001", "q", 1, base)] * 3 + [
-        ("s", "p002", "q", 1, datetime(2024, 1, 1, 23, 59, 59, 999999, tzinfo=UTC)),
-        ("s", "p002", "q", 1, datetime(2024, 1, 2, 0, 0, tzinfo=UTC)),
+    search_rows = [("s", "ash", "q", 1, base)] * 3 + [
+        ("s", "elm", "q", 1, datetime(2024, 1, 1, 23, 59, 59, 999999, tzinfo=UTC)),
+        ("s", "elm", "q", 1, datetime(2024, 1, 2, 0, 0, tzinfo=UTC)),
         ("s", "zz", "q", 1, base),
-        ("s", "p003", "q", 1, datetime(2024, 3, 1, tzinfo=UTC)),
+        ("s", "fir", "q", 1, datetime(2024, 3, 1, tzinfo=UTC)),
     ]
-    pv_rows = [("p001", "u", base), ("p002", None, datetime(2024, 1, 2, 5, tzinfo=UTC)), ("p003", "u", base)]
-    fav_rows = [("p001", "u", "favorite", base), ("p001", "u", "Favorite", base), ("p003", "u", "share", base)]
+    pv_rows = [("ash", "u", base), ("elm", None, datetime(2024, 1, 2, 5, tzinfo=UTC)), ("fir", "u", base)]
+    fav_rows = [("ash", "u", "favorite", base), ("ash", "u", "Favorite", base), ("fir", "u", "share", base)]
     activity = jobs.Activity(
         master_df(spark),
         spark.createDataFrame(search_rows, SEARCH_LOG),
@@ -266,7 +278,7 @@ def test_build_from_daily_counts_equals_the_raw_build(spark, tmp_path):
     assert got == raw and len(got) == 6
     refreshed = jobs.refresh_daily_activity(store, [date(2024, 1, 2)])
     day2 = [tuple(r) for r in refreshed.where(F.col("log_date") == F.lit(date(2024, 1, 2))).collect()]
-    assert day2 == [("p002", date(2024, 1, 2), 1, 1, None, None, None)]
+    assert day2 == [("elm", date(2024, 1, 2), 1, 1, None, None, None)]
 
 
 def test_export_prefixes_are_cleaned_and_contained(store):
@@ -288,3 +300,53 @@ def test_later_sync_wins_even_with_the_same_business_clock(spark, store):
     for _ in range(3):
         jobs.sync_online_snapshot(store, DAY, NOW)
     assert sorted(r["property_id"] for r in read_snapshot(spark, store.snapshots, DAY).collect()) == ["a", "b"]
+
+
+def test_a_finished_backfill_is_built_afresh(spark, store):
+    day = date(2024, 1, 20)
+    before = {r["property_id"]: r["ctr"] for r in jobs.backfill_daily_features(store, _activity(spark), day, day).collect()}
+    changed = _activity(spark)
+    changed = jobs.Activity(changed.master, changed.search.union(changed.search), changed.pv, changed.fav)
+    after = {r["property_id"]: r["ctr"] for r in jobs.backfill_daily_features(store, changed, day, day).collect()}
+    assert before["ash"] == 2 * after["ash"] == 0.25
+
+
+def test_a_failed_swap_keeps_the_old_day(spark, store, monkeypatch):
+    from featurekiln.sources import daily
+
+    write_daily_table(_feature_rows(spark, [_row(DAY, "old")]), store.features)
+    move = daily.move_dir
+
+    def fails_for_new_rows(spark, source, target):
+        if "_staging" in source:
+            raise OSError("stopped for the test")
+        move(spark, source, target)
+
+    monkeypatch.setattr(daily, "move_dir", fails_for_new_rows)
+    with pytest.raises(OSError):
+        daily.replace_day_partition(_feature_rows(spark, [_row(DAY, "new")]), store.features, DAY)
+    assert [r["property_id"] for r in read_daily(spark, store.features).collect()] == ["old"]
+
+
+def test_reload_drops_old_days_whatever_the_session_sets(spark, store):
+    at = lambda d: datetime(2024, 1, d, 5, tzinfo=UTC)
+    jobs.ingest_log(store, "pv_log", spark.createDataFrame([("ash", "u", at(1)), ("ash", "u", at(2))], PV_LOG))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        assert jobs.ingest_log(store, "pv_log", spark.createDataFrame([("ash", "u", at(2))], PV_LOG)).count() == 1
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_snapshot_records_how_many_rows_it_has(spark, store):
+    write_daily_table(_feature_rows(spark, [_row(DAY, f"k{i:03}") for i in range(40)]), store.features)
+    synced = jobs.sync_online_snapshot(store, DAY, NOW)
+    assert synced.version.rows == synced.rows.count() == 40
+
+
+@pytest.mark.parametrize("body", ['{"keyValues":{}} more', '{"keyValues":{}}}', "{'keyValues':{}}", "[1]", "null", "", '{"keyValues":{"fea'])
+def test_replies_that_are_not_one_json_object_are_quarantined(spark, body):
+    from featurekiln.operators.replies import quarantined_replies
+
+    rows = spark.createDataFrame([(1, "ash", 200, body), (2, "ash", 200, "{}")], "response_id long, property_id string, status int, body string")
+    assert [tuple(r) for r in quarantined_replies(rows).collect()] == [(1, "invalid_json")]
