@@ -14,11 +14,13 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.llm.chunks import ChunkEncoder
+from featurekiln.llm.bpe import read_ranks
+from featurekiln.llm.chunks import SPLIT_PATTERN
 from featurekiln.runtime import new_work_dir
 
 #: A sequence with at most this share of its room left is final.
@@ -31,20 +33,16 @@ PLACED = f"{PIECES}, sequence_id long, offset long, fill long"
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> ChunkEncoder:
-    from tokenizers import Tokenizer
+def _encoding(ranks_path: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens={})
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return ChunkEncoder(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes())
 
-
-def cut_pieces(ids: bytes, capacity: int) -> list[tuple[int, int, int, int]]:
-    """(piece, start, length, crc32) of packed ids: full pieces, after a shorter first one if need be."""
-    n = len(ids) // 4
+def cut_pieces(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]:
+    """(piece, start, length, crc32) of token ids: full pieces, after a shorter first one if need be."""
+    n = len(ids)
     ends = list(range((n - 1) % capacity + 1, n + 1, capacity))
     starts = [0, *ends[:-1]]
-    return [(k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(starts, ends))]
+    return [(k, a, b - a, zlib.crc32(ids[a:b].astype("<u4"))) for k, (a, b) in enumerate(zip(starts, ends))]
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,13 +73,13 @@ def _own_ids(round_: int, bins: np.ndarray) -> np.ndarray:
     return (round_ << 56) | (TaskContext.get().partitionId() << 34) | bins
 
 
-def _first_round(path: str, end_id: int, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    end = end_id.to_bytes(4, "little")
+def _first_round(ranks_path: str, end_id: int, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    end = np.array([end_id], np.uint32)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, parts = _encoder(path), []
+        encoding, parts = _encoding(ranks_path), []
         for batch in batches:
-            pieces = [cut_pieces(encoder.encode(text or "") + end, capacity) for text in batch.column(1).to_pylist()]
+            pieces = [cut_pieces(np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end), capacity) for text in batch.column(1).to_pylist()]
             cut = np.array([p for of_doc in pieces for p in of_doc], np.int64).reshape(-1, 4)
             doc = pa.array(np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]))
             parts.append((batch.column(0).take(doc), cut))
@@ -112,7 +110,7 @@ def _next_round(round_: int, capacity: int) -> Callable[[Iterator[pd.DataFrame]]
 
 def pack_documents(
     documents: DataFrame,
-    tokenizer_path: str,
+    ranks_path: str,
     capacity: int = 1024,
     end_id: int = 2,
     id_column: str = "doc_id",
@@ -124,12 +122,13 @@ def pack_documents(
     sequence_id, offset (its place there, gapless from 0) and fill (tokens in that sequence).  Only
     documents longer than a sequence are cut.  NULL text is empty and takes one token.  Repeated rows
     are packed as often as they occur; a NULL id stays NULL.  Other columns are ignored.
+    ``ranks_path`` names the rank file of a byte-level vocabulary that every worker can read.
     """
     spark = documents.sparkSession
     folder = new_work_dir(spark, "packing")
     nearly_full = capacity - int(capacity * NEARLY_FULL)
     rows = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
-    rows.mapInArrow(_first_round(tokenizer_path, end_id, capacity), PLACED).write.parquet(f"{folder}/0")
+    rows.mapInArrow(_first_round(ranks_path, end_id, capacity), PLACED).write.parquet(f"{folder}/0")
     placed = spark.read.schema(PLACED).parquet(f"{folder}/0")
     final, round_, left = [], 0, None
     while True:

@@ -13,14 +13,16 @@ from tokenizers import Tokenizer
 from featurekiln.llm import packing
 from tests.llm.texts import SCHEMA, odd_rows, random_text
 
-PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+#: The same vocabulary for another library, which the ids are compared with.
+SAME = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def test_pieces_rebuild_every_document(spark):
     rng = random.Random(2)
     rows = odd_rows() + [(100 + i, random_text(rng, rng.choice([5, 40, 90, 400])), "en", "a", 1) for i in range(300)]
     got = packing.pack_documents(spark.createDataFrame(rows, SCHEMA).repartition(6), PATH, capacity=256).collect()
-    tokenizer = Tokenizer.from_file(PATH)
+    tokenizer = Tokenizer.from_file(SAME)
     wanted = []
     for doc_id, text, *_ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
