@@ -17,9 +17,9 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Chunks a worker remembers; the cache starts afresh beyond that.
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 300_000
 #: Matches of the split pattern that a worker remembers, for chunks that differ in punctuation only.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 #: Longer chunks are encoded each time instead of being remembered.
 CACHED_CHARS = 48
 

@@ -23,13 +23,15 @@ from featurekiln.runtime import checkpoint_root
 
 #: Leading bytes of a text that the range splitters see, so that samples stay small for any text.
 HEAD_BYTES = 48
+#: Texts that are normalised at a time, so that a worker holds few copies of a batch.
+SLICE_ROWS = 1000
 
 NORMALISED = "id long, body binary, head binary, mark long"
 SORTED = "id long, keep_id long, rows long, first boolean, edge boolean, digest binary"
 
 
 def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
         bodies = [(text or b"").lower() for text in batch.column(1).to_pylist()]
         marks = np.array([xxhash.xxh3_64_intdigest(b) for b in bodies], np.uint64).view(np.int64)
         yield pa.record_batch(

@@ -82,9 +82,9 @@ def _text_evidence(text: Column, table: np.ndarray) -> Column:
     @F.arrow_udf("array<double>")
     def score(texts: pa.Array) -> pa.Array:
         rows = []
-        for body in texts.to_pylist():
+        for body in texts:  # one at a time: a list would copy the whole batch
             total, n = np.zeros(table.shape[1]), 0
-            for codes in _trigrams(body or b""):
+            for codes in _trigrams(body.as_py() or b""):
                 total += table[codes].sum(0, dtype=np.float64)
                 n += len(codes)
             total = total / max(1, n) * min(n, FULL_EVIDENCE)

@@ -25,7 +25,7 @@ from featurekiln.llm.words import mixed, portions, window_hashes
 from featurekiln.runtime import new_work_dir, shuffle_partitions
 
 SHINGLE = 5
-PORTION_WORDS = 1_000_000
+PORTION_WORDS = 250_000
 #: Parts sketched for each document and band.  A part is equal in a linked pair with a chance of at least
 #: 0.35, so all of them miss a pair with a chance below 1 in 10^9; small sets are dealt out several times.
 SKETCHES = 48

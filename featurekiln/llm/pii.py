@@ -106,13 +106,13 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
 def _spans(texts: pa.Array) -> pa.Array:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
     names = ("kind", "start", "end", "score")
-    return pa.array([[dict(zip(names, span)) for span in find_spans(text)] if text else [] for text in texts.to_pylist()], kind)
+    return pa.array([[dict(zip(names, span)) for span in find_spans(text)] if text else [] for text in map(pa.StringScalar.as_py, texts)], kind)
 
 
 @F.arrow_udf(T.StringType())
 def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
+    for text, found in zip(map(pa.StringScalar.as_py, texts), spans.to_pylist()):
         if found:
             parts, at = [], 0
             for span in sorted(found, key=lambda s: (s["start"], -s["end"])):

@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 
 #: Words a worker remembers the hash of; the memory starts afresh beyond that.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
