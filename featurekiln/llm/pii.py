@@ -138,10 +138,15 @@ def mask_personal_data(documents: DataFrame, text_column: str = "text") -> DataF
     return documents.withColumn(text_column, _masked(text, _spans(text)))
 
 
+def spans_of(spans: Column, kind: str) -> Column:
+    """The spans of one kind."""
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
 def joined_spans(spans: Column, kinds: list[str]) -> Column:
     """``kind:start:end`` of the given kinds, by kind as listed, then start, joined by commas."""
     of_kind = [
-        F.array_sort(F.transform(F.filter(spans, lambda s, kind=kind: s["kind"] == kind), lambda s: F.struct(s["start"], s["end"], s["kind"])))
+        F.array_sort(F.transform(spans_of(spans, kind), lambda s: F.struct(s["start"], s["end"], s["kind"])))
         for kind in kinds
     ]
     return F.array_join(F.transform(F.concat(*of_kind), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

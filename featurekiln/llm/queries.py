@@ -43,7 +43,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts per kind and the place of each span."""
     found = pii.find_personal_data(read_documents(spark, tables_dir).select("doc_id", "text")).drop("text")
     spans = F.col("pii_spans")
-    counts = [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS]
+    counts = [F.size(pii.spans_of(spans, kind)).cast("long").alias(f"n_{kind}") for kind in pii.BASE_KINDS]
     base = pii.joined_spans(spans, pii.BASE_KINDS)
     every = pii.joined_spans(spans, pii.BASE_KINDS + pii.EXTRA_KINDS)
     return found.select("doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"), every.alias("spans"))
