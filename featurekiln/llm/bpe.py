@@ -3,24 +3,36 @@
 Merges are taken in rank order from a queue with one bucket per merge rank.  A two-level bitmap
 marks the buckets that hold something, so the next rank is found by find-first-set; buckets hold
 positions in a linked list of symbols, and entries made stale by later merges are skipped.  The work
-for a match of n bytes grows as n log n, so one very long word or run of symbols is no trouble.
+for n bytes grows as n log n, so one very long word or run of symbols is no trouble, and many short
+matches of the split pattern share one queue: their symbols never merge with each other's.
 """
 
 from __future__ import annotations
 
 import base64
-from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.llm.chunks import ChunkEncoder
-
+#: The split pattern of the byte-level vocabularies; every match is encoded on its own.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters of texts that are encoded together; only one longer text goes beyond.
+PORTION_CHARS = 1_000_000
+#: Characters of matches that a worker remembers; the memory starts afresh beyond that.
+REMEMBERED_CHARS = 5_000_000
 #: Ranks per word of the lower bitmap.
 GROUP = 256
+#: Bytes of new matches whose merges share a queue; only one longer match goes beyond.
+GROUP_BYTES = 60_000
+#: In place of a rank: no such token, and a symbol that was merged into the one before it.
+NO_TOKEN, MERGED = -1, -2
+
+_split = regex.compile(SPLIT_PATTERN).findall
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,74 +47,122 @@ class BpeCodec:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values(), default=0) + 1)
+        # Ranks of single bytes and of pairs of bytes.
+        self.single, self.double = np.full(1 << 8, NO_TOKEN), np.full(1 << 16, NO_TOKEN)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        # The queue: positions by rank, which ranks of each group hold any, and which groups do.
-        self.buckets: dict[int, list[int]] = {}
-        self.groups = [0] * (len(self.tokens) // GROUP + 1)
-        self.text = ChunkEncoder(lambda piece: self.encode_piece(piece.encode()))
-
-    def encode_piece(self, piece: bytes) -> bytes:
-        """Packed ids of one match of the split pattern."""
-        rank_of, buckets, groups = self.ranks.get, self.buckets, self.groups
-        whole = rank_of(piece)
-        if whole is not None:
-            return whole.to_bytes(4, "little")
-        n, top = len(piece), 0
-        after = list(range(1, n + 2))  # where the symbol that starts here ends
-        before = list(range(-1, n))  # start of the symbol before it
-        pair = [rank_of(piece[i : i + 2]) for i in range(n - 1)]  # rank of this symbol with the next one
-        pair += [None, None]
-        waiting = list(enumerate(pair[: n - 1]))
-        while True:
-            for at, rank in waiting:
-                if rank is None:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], at)
-                else:
-                    buckets[rank] = [at]
-                    group = rank // GROUP
-                    groups[group] |= 1 << rank % GROUP
-                    top |= 1 << group
-            if not top:
-                break
-            group = (top & -top).bit_length() - 1
-            ranks = groups[group]
-            lowest = ranks & -ranks
-            rank = group * GROUP + lowest.bit_length() - 1
-            at = heappop(buckets[rank])
-            if not buckets[rank]:
-                del buckets[rank]
-                groups[group] = ranks ^ lowest
-                if ranks == lowest:
-                    top ^= 1 << group
-            if pair[at] != rank:
-                waiting = ()
-                continue
-            gone = after[at]
-            end = after[at] = after[gone]
-            pair[gone] = None
-            if end < n:
+            if len(token) <= 2:
+                (self.single if len(token) == 1 else self.double)[int.from_bytes(token)] = rank
+        self.known: dict[str, bytes] = {}
+        self.known_chars = 0
+
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of matches of the split pattern."""
+        ids = [None if (rank := self.ranks.get(piece)) is None else rank.to_bytes(4, "little") for piece in pieces]
+        group, size = [], 0
+        for i in [i for i, known in enumerate(ids) if known is None]:
+            group.append(i)
+            size += len(pieces[i])
+            if size >= GROUP_BYTES:
+                self._merge_group(pieces, group, ids)
+                group, size = [], 0
+        if group:
+            self._merge_group(pieces, group, ids)
+        return ids
+
+    def _merge_group(self, pieces: list[bytes], group: list[int], ids: list[bytes | None]) -> None:
+        """Fill in the ids of some pieces, whose merges share one queue."""
+        data = b"".join(pieces[i] + b"\0" for i in group)
+        n = len(data)
+        codes = np.frombuffer(data, np.uint8).astype(np.int64)
+        stops = np.cumsum([len(pieces[i]) + 1 for i in group]) - 1  # the zero byte after each piece
+        starts = np.append(0, stops[:-1] + 1)
+        # Symbols are named by where they start.  Slices that would leave a piece come out empty, which is no token.
+        after, before = np.arange(1, n + 1), np.arange(-1, n)
+        after[stops], before[starts] = 0, n
+        pair = np.append(self.double[codes[:-1] * 256 + codes[1:]], [NO_TOKEN, NO_TOKEN])  # rank of a symbol with the next
+        pair[stops] = pair[stops - 1] = NO_TOKEN
+        token = self.single[codes]
+        token[stops] = MERGED
+
+        buckets, groups, top = {}, [0] * (len(self.tokens) // GROUP + 1), 0
+        found = np.flatnonzero(pair >= 0)
+        found = found[np.argsort(pair[found], kind="stable")]
+        ranks, first = np.unique(pair[found], return_index=True)
+        for rank, positions in zip(ranks.tolist(), np.split(found, first[1:])):
+            buckets[rank] = positions.tolist()
+            groups[rank // GROUP] |= 1 << rank % GROUP
+            top |= 1 << rank // GROUP
+        after, before, pair, token = after.tolist(), before.tolist(), pair.tolist(), token.tolist()
+        rank_of = self.ranks.get
+        while top:
+            group_number = (top & -top).bit_length() - 1
+            held = groups[group_number]
+            lowest = held & -held
+            groups[group_number] = held ^ lowest
+            if held == lowest:
+                top &= top - 1
+            rank = group_number * GROUP + lowest.bit_length() - 1
+            waiting = buckets.pop(rank)
+            waiting.sort()
+            for place, at in enumerate(waiting, 1):
+                if pair[at] != rank:
+                    continue  # stale
+                gone = after[at]
+                end = after[at] = after[gone]
                 before[end] = at
-                pair[at] = rank_of(piece[at : after[end]])
-            else:
-                pair[at] = None
-            left = before[at]
-            if left >= 0:
-                pair[left] = rank_of(piece[left:end])
-                waiting = ((at, pair[at]), (left, pair[left]))
-            else:
-                waiting = ((at, pair[at]),)
-        ids, at = [], 0
-        while at < n:
-            ids.append(self.ranks[piece[at : after[at]]])
-            at = after[at]
-        return array("I", ids).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Packed ids of a whole text."""
-        return self.text.encode(text)
+                token[at], token[gone], pair[gone] = rank, MERGED, NO_TOKEN
+                left, lowered = before[at], False
+                new = pair[at] = rank_of(data[at : after[end]], NO_TOKEN)
+                if new >= 0:
+                    if new in buckets:
+                        buckets[new].append(at)
+                    else:
+                        buckets[new] = [at]
+                        groups[new // GROUP] |= 1 << new % GROUP
+                        top |= 1 << new // GROUP
+                    lowered = new < rank
+                new = pair[left] = rank_of(data[left:end], NO_TOKEN)
+                if new >= 0:
+                    if new in buckets:
+                        buckets[new].append(left)
+                    else:
+                        buckets[new] = [left]
+                        groups[new // GROUP] |= 1 << new % GROUP
+                        top |= 1 << new // GROUP
+                    lowered = lowered or new < rank
+                if lowered and place < len(waiting):  # a lower rank comes first; the others wait in the queue
+                    buckets[rank] = waiting[place:]
+                    groups[group_number] |= lowest
+                    top |= 1 << group_number
+                    break
+        token = np.array(token)
+        if (token == NO_TOKEN).any():
+            raise ValueError("the ranks lack a byte of the text")
+        left_over = np.append(0, np.cumsum(token >= 0))
+        packed = token[token >= 0].astype("<u4").tobytes()
+        for i, a, b in zip(group, (4 * left_over[starts]).tolist(), (4 * left_over[stops]).tolist()):
+            ids[i] = packed[a:b]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Packed ids of whole texts; each distinct match of a portion of texts is encoded once."""
+        portion, n = [], 0
+        for text in texts:
+            portion.append(_split(text))
+            n += len(text)
+            if n >= PORTION_CHARS:
+                yield from self._encode_portion(portion)
+                portion, n = [], 0
+        yield from self._encode_portion(portion)
+
+    def _encode_portion(self, portion: list[list[str]]) -> Iterator[bytes]:
+        if self.known_chars > REMEMBERED_CHARS:
+            self.known, self.known_chars = {}, 0
+        new = list(set().union(*portion) - self.known.keys())
+        self.known.update(zip(new, self.encode_pieces([piece.encode() for piece in new])))
+        self.known_chars += sum(map(len, new))
+        for pieces in portion:
+            yield b"".join(map(self.known.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
@@ -123,7 +183,7 @@ def encode_texts(documents: DataFrame, ranks_path: str, text_column: str = "text
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(ranks_path)
-        return pa.array([codec.encode(text or "") for text in texts.to_pylist()], pa.binary())
+        return pa.array(list(codec.encode(text.as_py() or "" for text in texts)), pa.binary())
 
     return documents.withColumn(ids_column, encode(F.col(text_column)))
 

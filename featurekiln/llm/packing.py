@@ -19,8 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.llm.bpe import read_ranks
-from featurekiln.llm.chunks import SPLIT_PATTERN
+from featurekiln.llm.bpe import SPLIT_PATTERN, read_ranks
 from featurekiln.runtime import new_work_dir
 
 #: A sequence with at most this share of its room left is final.

@@ -7,8 +7,7 @@ import random
 
 import tiktoken
 
-from featurekiln.llm.bpe import BpeCodec, decode_texts, encode_texts, read_ranks
-from featurekiln.llm.chunks import SPLIT_PATTERN
+from featurekiln.llm.bpe import SPLIT_PATTERN, BpeCodec, decode_texts, encode_texts, read_ranks
 from tests.llm.texts import SCHEMA, odd_rows, random_text
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -42,7 +41,7 @@ def test_lowest_rank_merges_first_even_when_a_merge_makes_a_lower_one():
         return packed(ranks[p] for p in parts)
 
     rng = random.Random(1)
-    for _ in range(500):
-        piece = bytes(rng.choice(b"abcde") for _ in range(rng.randint(2, 12)))
-        if piece not in ranks:
-            assert codec.encode_piece(piece) == plain(piece), piece
+    pieces = [bytes(rng.choice(b"abcde") for _ in range(rng.randint(1, 12))) for _ in range(2000)]
+    pieces = [piece for piece in pieces if piece not in ranks]
+    for piece, ids in zip(pieces, codec.encode_pieces(pieces), strict=True):
+        assert ids == plain(piece), piece
