@@ -158,7 +158,7 @@ class BpeCodec:
     def _encode_portion(self, portion: list[list[str]]) -> Iterator[bytes]:
         if self.known_chars > REMEMBERED_CHARS:
             self.known, self.known_chars = {}, 0
-        new = list(set().union(*portion) - self.known.keys())
+        new = [piece for piece in set().union(*portion) if piece not in self.known]  # a set difference would walk through all known
         self.known.update(zip(new, self.encode_pieces([piece.encode() for piece in new])))
         self.known_chars += sum(map(len, new))
         for pieces in portion:
