@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurekiln.functions.keylists import is_blank, split_key_list
+from featurekiln.functions.keylists import split_key_list
 from featurekiln.functions.timeutil import BUSINESS_TZ, local_date
 from featurekiln.operators.positions import ordered_positions
 from featurekiln.schemas import ENTITY_KEY, FEATURE_DESCRIPTIONS, FEATURES, SERVING_COLUMNS
@@ -122,19 +122,6 @@ def day_key_positions(features: DataFrame, days: DataFrame) -> DataFrame:
     return ordered_positions(keys, ["day"], [ENTITY_KEY])
 
 
-def requested_keys(requests: DataFrame, features: DataFrame) -> DataFrame:
-    """(request_id, day, position, property_id) for requests with a business ``day``.
-
-    A listed request asks for its list; a NULL or blank list asks for every key of
-    its day, in ascending order.
-    """
-    listed = explode_key_list(requests.where(~is_blank(F.col("entity_keys"))), ["request_id", "day"])
-    unlisted = requests.where(is_blank(F.col("entity_keys"))).select("request_id", "day")
-    defaults = day_key_positions(features, unlisted).join(unlisted, "day", "inner")
-    cols = ["request_id", "day", "position", ENTITY_KEY]
-    return listed.select(*cols).unionByName(defaults.select(*cols))
-
-
 def lookup_features(keys: DataFrame, snapshot: DataFrame, on: list[str]) -> DataFrame:
     """Snapshot values of every requested key found; misses are skipped."""
     return keys.join(snapshot, on, "inner")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.functions.timeutil import utc_midnight
-from featurekiln.operators import compare, profiles, replies, requests
+from featurekiln.operators import compare, listings, profiles, replies, requests
 from featurekiln.operators.features import window_rates as window_rates_frame
 from featurekiln.operators.lookup import (
     feature_group_history as history_frame,
@@ -358,3 +358,24 @@ def snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per master listing: newest feature day up to AS_OF, its lag and whether AS_OF serves it."""
     return profiles.feature_freshness(read_table(spark, tables_dir, "property_master"), feature_table(spark, tables_dir), AS_OF)
+
+
+# ------------------------------------------------------------------------ listings
+
+
+def listing_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per span of days over which a listing's rent, walk, age and area stay the same."""
+    return listings.attribute_history(feature_table(spark, tables_dir)).select(
+        ENTITY_KEY, "valid_from", "valid_to", "days", *listings.ATTRIBUTES
+    )
+
+
+def relative_rent_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rent per square metre of every listing against the exact median of its ward."""
+    return listings.relative_rents(read_table(spark, tables_dir, "property_master"))
+
+
+def ctr_by_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Impressions, credited page views and their ratio for each position of the search results."""
+    logs = log_tables(spark, tables_dir)
+    return listings.clicks_by_rank(logs["search_log"], logs["pv_log"], AS_OF, LOOKBACK_DAYS)
