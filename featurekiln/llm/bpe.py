@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters of texts that are encoded together; only one longer text goes beyond.
 PORTION_CHARS = 1_000_000
 #: Characters of matches that a worker remembers; the memory starts afresh beyond that.
-REMEMBERED_CHARS = 5_000_000
+REMEMBERED_CHARS = 12_000_000
 #: Ranks per word of the lower bitmap.
 GROUP = 256
 #: Bytes of new matches whose merges share a queue; only one longer match goes beyond.
