@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_tag = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+|[^>]*+)>|[!?/][^>]*+>)""", re.S
-)
+#: Attributes of a tag.  Only a quote right after ``=`` opens a value that may hold ``>``; others are ordinary characters.
+_attributes = r"""(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)?+)*+"""
+_tag = re.compile(rf"<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][a-zA-Z0-9:-]*+)({_attributes}|[^>]*+)>|[!?/][^>]*+>)", re.S)
 _unfinished_tag = re.compile(r"<[a-zA-Z/!?][^<]*\Z")
 #: Elements whose content is not text of the page.
 SKIPPED = frozenset("script style noscript template textarea title svg math iframe object select option button canvas video audio".split())

@@ -26,6 +26,12 @@ def test_article_is_told_from_everything_else():
     )
 
 
+def test_stray_quotes_end_with_their_tag():
+    said = "It is a fine day to walk along the river and look at stones. Don't go home before it's dark."
+    for tag in ("<img alt='Bob's house'>", "<img alt=\"the 5\" pipe\">", "<img alt=Bob's>", "<img ' src=a>", "<img src = 'a>b' title=\"c>d\">", "<img alt=>"):
+        assert main_text(f"<article><p>{tag}{said}</p><p>{said}</p></article>") == f"{said}\n{said}", tag
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(200):
