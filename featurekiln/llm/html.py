@@ -35,7 +35,7 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset fig
 
 #: What an element around a block adds to the score for content.
 ELEMENT_SCORES = {
-    "article": 2.0, "main": 1.5, "nav": -6.0, "footer": -5.0, "aside": -6.0, "form": -6.0, "header": -2.5, "menu": -5.0, "dialog": -6.0, "fieldset": -4.0,
+    "article": 2.0, "main": 1.5, "nav": -6.0, "footer": -5.0, "aside": -6.0, "header": -2.5, "menu": -5.0, "dialog": -6.0, "fieldset": -4.0,
 }
 _names = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _word = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,6 +48,10 @@ BOILERPLATE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article content entry story post body text main".split())
 #: Strength of the edge between two blocks with the same parent; it falls with their distance in the tree.
 SMOOTHNESS = 1.5
+#: What a form, or an element with a boilerplate name, adds to the score of the blocks in it unless it wraps the page's main part.
+DOUBT = -6.0
+#: An element with most of the page's text is no wrapper if content outside of it has this share of its size.
+CONTENT_ELSEWHERE = 0.25
 
 
 @dataclass
@@ -59,30 +63,33 @@ class Block:
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     heading: bool = False
+    #: Number and (negative) score of each element around it that is doubted for its name or as a form.
+    doubts: tuple[tuple[int, float], ...] = ()
 
 
-def _element_score(name: str, attributes: str) -> float:
-    score = ELEMENT_SCORES.get(name, 0.0)
+def _element_scores(name: str, attributes: str) -> tuple[float, float]:
+    """What an element adds to the score, and what the doubts about it do."""
+    score, doubt = ELEMENT_SCORES.get(name, 0.0), DOUBT * (name == "form")
     if attributes:
         words = {w.lower() for found in _names.findall(attributes) for w in _word.findall(" ".join(found))}
         if words & BOILERPLATE_NAMES:
-            score -= 6.0
+            doubt += DOUBT
         elif words & CONTENT_NAMES:
             score += 1.0
-    return score
+    return score, 0.0 if name in ("html", "body") else doubt
 
 
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order; unclosed and misnested tags are tolerated."""
     blocks: list[Block] = []
-    stack = [("", 0, 0.0)]  # name, number, score with all elements around
+    stack = [("", 0, 0.0, ())]  # name, number, score and doubts with all elements around
     number = links = 0
     current: Block | None = None
     at, size = 0, len(html)
 
     def close(index: int) -> None:
         nonlocal links
-        links -= sum(name == "a" for name, _, _ in stack[index:])
+        links -= sum(name == "a" for name, *_ in stack[index:])
         del stack[index:]
 
     while at < size:
@@ -91,7 +98,7 @@ def text_blocks(html: str) -> list[Block]:
         if text and (current is not None or not text.isspace()):
             if current is None:
                 holders = [s for s in stack if s[0] not in INLINE]
-                current = Block(tuple(s[1] for s in holders), stack[-1][2], heading=holders[-1][0] in ("h1", "h2", "h3", "h4", "h5", "h6"))
+                current = Block(tuple(s[1] for s in holders), stack[-1][2], heading=holders[-1][0] in ("h1", "h2", "h3", "h4", "h5", "h6"), doubts=stack[-1][3])
                 blocks.append(current)
             current.parts.append(text)
             current.link_chars += len(text) * (links > 0)
@@ -129,17 +136,42 @@ def text_blocks(html: str) -> list[Block]:
                 break
         number += 1
         links += name == "a"
-        stack.append((name, number, stack[-1][2] + _element_score(name, attributes)))
+        score, doubt = _element_scores(name, attributes)
+        _, _, score_around, doubts = stack[-1]
+        stack.append((name, number, score_around + score, (*doubts, (number, doubt)) if doubt else doubts))
     return blocks
 
 
 def content_score(block: Block, text: str) -> float:
-    """Above 0 if the block alone looks like content."""
+    """Above 0 if the block alone looks like content, whatever the doubts about elements around it."""
     words = text.count(" ") + 1
     linked = block.link_chars / max(1, sum(map(len, block.parts)))
     return block.score + min(words, 40) / 20 - 0.5 - 3 * linked + 0.5 * block.heading
 
 
+def block_scores(blocks: list[Block], texts: list[str]) -> list[float]:
+    """The score of each block with the doubts about elements around it.
+
+    A name such as ``with-sidebar`` or a form may also wrap the page's main part.  An element that holds
+    most of the text is not doubted, unless there is enough content outside of it, as with long comments.
+    """
+    alone = [content_score(block, text) for block, text in zip(blocks, texts)]
+    sizes = list(map(len, texts))
+    held: dict[int, int] = {}
+    for block, size in zip(blocks, sizes):
+        for number, _ in block.doubts:
+            held[number] = held.get(number, 0) + size
+    wrappers: set[int] = set()
+    doubted = lambda i: alone[i] + sum(doubt for number, doubt in blocks[i].doubts if number not in wrappers)
+    # Elements with most of the text lie within each other, the outer ones with the smaller numbers.
+    for element in sorted(number for number, size in held.items() if 2 * size > sum(sizes)):
+        outside = (i for i, block in enumerate(blocks) if all(number != element for number, _ in block.doubts))
+        if sum(sizes[i] for i in outside if doubted(i) > 0) >= CONTENT_ELSEWHERE * held[element]:
+            break
+        wrappers.add(element)
+    return [doubted(i) for i in range(len(blocks))]
+
+
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Whether each node is on the content side of the minimum cut.
 
@@ -223,7 +255,7 @@ def main_text(html: str) -> str:
             texts.append(text)
     if not blocks:
         return ""
-    kept = minimum_cut([content_score(b, t) for b, t in zip(blocks, texts)], smoothness_edges(blocks))
+    kept = minimum_cut(block_scores(blocks, texts), smoothness_edges(blocks))
     return "\n".join(text for text, keep in zip(texts, kept) if keep)
 
 

@@ -32,6 +32,21 @@ def test_stray_quotes_end_with_their_tag():
         assert main_text(f"<article><p>{tag}{said}</p><p>{said}</p></article>") == f"{said}\n{said}", tag
 
 
+def test_names_of_wrappers_do_not_hide_the_article():
+    said = "The river carries every stone a little further each spring, until none of them has an edge left to show."
+    article = f"<article><p>{said}</p><p>{said}</p><p>{said}</p></article>"
+    menu, footer = '<nav><a href="/">Home</a></nav>', "<footer>All rights reserved by the makers of this page.</footer>"
+    comments = f'<section id="comments">{"<p>Reader: what a fine text, I have never read a better one about stones.</p>" * 9}</section>'
+    for page in (
+        f'<html class="no-overlay"><body class="right-sidebar">{menu}{article}{footer}</body></html>',
+        f'<body><form id="aspnetForm">{menu}{article}{footer}</form></body>',
+        f'<body>{menu}<div class="with-sidebar"><div class="banner-top">{article}</div></div>{footer}</body>',
+        f"<body>{menu}{article}{comments}{footer}</body>",
+        f'<body class="has-comments"><div id="page-with-sidebar">{menu}{article}{comments}{footer}</div></body>',
+    ):
+        assert main_text(page) == "\n".join([said] * 3), page
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(200):
