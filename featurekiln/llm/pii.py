@@ -37,9 +37,23 @@ _domain = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+").match
 _ip = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}").finditer
 _card = re.compile(r"[0-9](?:[ -]?[0-9])+").finditer
 _phone = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
-_iban = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b").finditer
+_iban_start = re.compile(r"\b[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9]{4})").search
 _secret = re.compile(r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,255})(?![A-Za-z0-9])").finditer
 
+#: Characters of a bank account number, without spaces, by its country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+_iban_of_length = {n: re.compile(rf"[A-Z0-9]{{4}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + rf"(?: ?[A-Z0-9]{{{n % 4}}})" * (n % 4 > 0) + r"\b").match for n in {*IBAN_LENGTHS.values()}}
+_iban_of_any_length = re.compile(r"[A-Z0-9]{4}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b").match
+
 #: Words before a span that make it likelier to be what it looks like.
 CONTEXT_WORDS = {
     "iban": re.compile(r"iban|account|konto|cuenta|compte|bank", re.I),
@@ -74,6 +88,20 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _ibans(text: str) -> list[tuple[int, int]]:
+    """Bank account numbers as long as their country's are, so words after one are no part of it."""
+    found, at = [], 0
+    while start := _iban_start(text, at):
+        length = IBAN_LENGTHS.get(start.group()[:2])
+        m = (_iban_of_length[length] if length else _iban_of_any_length)(text, start.start())
+        if m and mod97_valid(m.group().replace(" ", "")):
+            found.append(m.span())
+            at = m.end()
+        else:
+            at = start.end()
+    return found
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of every span in a text; offsets count code points."""
     spans = [("email", start, end, 1.0) for start, end in _emails(text)] if "@" in text else []
@@ -92,7 +120,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         spans += [("ip", m.start(), m.end(), 1.0) for m in _ip(text) if all(len(p) <= 3 and int(p) <= 255 for p in parts(m))]
         if "+" in text:
             spans += [("phone", m.start(), m.end(), 1.0) for m in _phone(text) if 8 <= sum(map(str.isdigit, m.group())) <= 15]
-        proposed += [("iban", m.start(), m.end()) for m in _iban(text) if mod97_valid(m.group().replace(" ", ""))]
+        proposed += [("iban", start, end) for start, end in _ibans(text)]
         proposed += [("secret", m.start(), m.end()) for m in _secret(text)]
     for kind, start, end in proposed:
         alone, telling = SCORES[kind]

@@ -49,6 +49,18 @@ def test_checksums_and_context():
     assert [s[0] for s in find_spans("IBAN GB82 WEST 1234 5698 7654 32 please") if s[0] == "iban"] == ["iban"]
 
 
+def test_account_numbers_end_where_their_country_says():
+    spanish, belgian, british = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32"
+    found = lambda text: [text[start:end] for kind, start, end, _ in find_spans(text) if kind == "iban"]
+    for number in (spanish, belgian, british):
+        for after in ("", " BIC CAIXESBB", " 2024", " SWIFTCODE", ", BIC", " A"):
+            assert found(f"IBAN {number}{after}") == [number]
+            assert found(f"IBAN {number.replace(' ', '')}{after}") == [number.replace(" ", "")]
+    assert found(f"{spanish} {belgian} {british}") == [spanish, belgian, british]
+    assert found(f"REF AB12 3456 7890 {spanish}") == [spanish]
+    assert found(spanish + "7") == []
+
+
 def test_long_runs_of_digits_take_linear_time():
     assert find_spans("1" * 300_000 + "." * 1000) == []
 
