@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.llm import copies, language, near, packing, pii
-from featurekiln.llm.queries import read_documents, tokenizer_file
+from featurekiln.llm import copies, language, near, pii, queries
+from featurekiln.llm.queries import read_documents
 from featurekiln.runtime import new_work_dir
 
 
@@ -47,7 +47,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document's tokens placed into training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return queries.pack_sequences(docs)
 
 
 STAGES = [

@@ -10,6 +10,7 @@ matches of the split pattern share one queue: their symbols never merge with eac
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -41,6 +42,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_added_tokens(path: str) -> dict[str, int]:
+    """Text to id of the tokens that a tokenizer's JSON file adds to its vocabulary, such as an end of text."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class BpeCodec:
     """Encodes and decodes by a table of ranks."""
 

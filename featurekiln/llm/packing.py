@@ -32,8 +32,8 @@ PLACED = f"{PIECES}, sequence_id long, offset long, fill long"
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks_path: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens={})
+def _encoding(ranks_path: str, added_tokens: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens=dict(added_tokens))
 
 
 def cut_pieces(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]:
@@ -72,13 +72,15 @@ def _own_ids(round_: int, bins: np.ndarray) -> np.ndarray:
     return (round_ << 56) | (TaskContext.get().partitionId() << 34) | bins
 
 
-def _first_round(ranks_path: str, end_id: int, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _first_round(
+    ranks_path: str, added_tokens: tuple[tuple[str, int], ...], end_id: int, capacity: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end = np.array([end_id], np.uint32)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, parts = _encoding(ranks_path), []
+        encoding, parts = _encoding(ranks_path, added_tokens), []
         for batch in batches:
-            pieces = [cut_pieces(np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), end), capacity) for text in batch.column(1).to_pylist()]
+            pieces = [cut_pieces(np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end), capacity) for text in batch.column(1).to_pylist()]
             cut = np.array([p for of_doc in pieces for p in of_doc], np.int64).reshape(-1, 4)
             doc = pa.array(np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]))
             parts.append((batch.column(0).take(doc), cut))
@@ -114,6 +116,7 @@ def pack_documents(
     end_id: int = 2,
     id_column: str = "doc_id",
     text_column: str = "text",
+    added_tokens: dict[str, int] | None = None,
 ) -> DataFrame:
     """Place every document, closed by ``end_id``, into as few sequences of ``capacity`` tokens as best fit can.
 
@@ -121,13 +124,14 @@ def pack_documents(
     sequence_id, offset (its place there, gapless from 0) and fill (tokens in that sequence).  Only
     documents longer than a sequence are cut.  NULL text is empty and takes one token.  Repeated rows
     are packed as often as they occur; a NULL id stays NULL.  Other columns are ignored.
-    ``ranks_path`` names the rank file of a byte-level vocabulary that every worker can read.
+    ``ranks_path`` names the rank file of a byte-level vocabulary that every worker can read;
+    ``added_tokens`` are texts outside of it that become one token with the given id wherever they occur.
     """
     spark = documents.sparkSession
     folder = new_work_dir(spark, "packing")
     nearly_full = capacity - int(capacity * NEARLY_FULL)
     rows = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
-    rows.mapInArrow(_first_round(ranks_path, end_id, capacity), PLACED).write.parquet(f"{folder}/0")
+    rows.mapInArrow(_first_round(ranks_path, tuple((added_tokens or {}).items()), end_id, capacity), PLACED).write.parquet(f"{folder}/0")
     placed = spark.read.schema(PLACED).parquet(f"{folder}/0")
     final, round_, left = [], 0, None
     while True:

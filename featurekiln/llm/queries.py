@@ -22,9 +22,15 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def pack_sequences(documents: DataFrame) -> DataFrame:
+    """Documents placed into training sequences, with the vocabulary's added tokens recognised in texts."""
+    added = bpe.read_added_tokens(tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(documents, tokenizer_file("byte_bpe_50k.tiktoken"), added_tokens=added)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document placed into training sequences of 1024 tokens."""
-    return packing.pack_documents(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pack_sequences(read_documents(spark, tables_dir))
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

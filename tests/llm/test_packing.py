@@ -11,6 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from featurekiln.llm import packing
+from featurekiln.llm.bpe import read_added_tokens
 from tests.llm.texts import SCHEMA, odd_rows, random_text
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -21,7 +22,9 @@ SAME = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 def test_pieces_rebuild_every_document(spark):
     rng = random.Random(2)
     rows = odd_rows() + [(100 + i, random_text(rng, rng.choice([5, 40, 90, 400])), "en", "a", 1) for i in range(300)]
-    got = packing.pack_documents(spark.createDataFrame(rows, SCHEMA).repartition(6), PATH, capacity=256).collect()
+    rows += [(500, "one<|endoftext|>two <|endoftext|>\n<|endoftext|", "en", "a", 1), (501, "<|endoftext|>" * 300, "en", "a", 1)]
+    documents = spark.createDataFrame(rows, SCHEMA).repartition(6)
+    got = packing.pack_documents(documents, PATH, capacity=256, added_tokens=read_added_tokens(SAME)).collect()
     tokenizer = Tokenizer.from_file(SAME)
     wanted = []
     for doc_id, text, *_ in rows:
