@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.llm import bpe, copies, html, language, near, ngrams, packing, passages, pii, quality
+from featurekiln.llm import bpe, chat, copies, divergence, html, language, near, ngrams, packing, passages, pii, quality, runs
 
 
 def tokenizer_file(name: str) -> str:
@@ -95,3 +95,45 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     left = passages.remove_repeated_passages(read_documents(spark, tables_dir))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the most repetitive one and digests.
+
+    ``runs_sha256`` covers all runs in order, ``collapsed_sha256`` the text without the repeats.
+    """
+    found = runs.collapse_runs(documents)
+    # More periods win, compared as exact fractions; of equals the first in order stays.
+    more = lambda best, run: F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+    nothing = F.lit(None).cast(found.schema["runs"].dataType.elementType)
+    found = found.withColumn("best", F.reduce("runs", nothing, more))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed_text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language and source, its distance to every other source and the terms that it favours."""
+    return divergence.audit_sources(read_documents(spark, tables_dir))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Conversations in the training format, read back: their turns, and the texts under the loss mask."""
+    made = chat.format_turns(chat.canonical_turns(chat.records_of_rows(turns)))
+    read = made.select("conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"), chat.learned_text(F.col("formatted"), F.col("loss_spans")).alias("learned"))
+    said = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, "").cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
