@@ -21,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurekiln.runtime import new_work_dir, shuffle_partitions
+from featurekiln.runtime import new_work_dir
 
 #: Shares are in parts per billion, with this much added to every count.
 SCALE, ADDED = 1_000_000_000, 5
 #: Distinct (language, source, term) counts that a task holds before it passes them on.
 HELD_TERMS = 300_000
+#: Counts of terms by source that are compared at a time, on average.
+PORTION_COUNTS = 200_000
 
 # A-Z in lower case, a-z and bytes of non-ASCII characters as they are, all else to spaces.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -117,11 +119,8 @@ def _skybands(k: int):
 def top_terms(kept: DataFrame, groups: DataFrame, k: int) -> DataFrame:
     """Per source the k terms whose share is most above that in the whole language."""
     order = ["lang", "source", "term"]
-    rows = kept.select(*order, "in_source", "in_lang")
-    for merged in (rows, None):
-        if merged is None:
-            rows = rows.repartition("lang", "source")
-        rows = rows.sortWithinPartitions(*order).mapInPandas(_skybands(k), rows.schema)
+    band = lambda rows: rows.sortWithinPartitions(*order).mapInPandas(_skybands(k), rows.schema)
+    rows = band(band(kept.select(*order, "in_source", "in_lang")).repartition("lang", "source"))
     above = share("in_source", "source_total", "terms") - share("in_lang", "lang_total", "terms")
     return rows.join(groups, ["lang", "source"]).select("lang", "source", F.col("term").alias("item"), above.alias("value")).where("value > 0")
 
@@ -145,7 +144,7 @@ def source_distances(kept: DataFrame, groups: DataFrame) -> DataFrame:
 
     The terms of a language are dealt into portions, each of which meets the list of the language's sources.
     """
-    portions = shuffle_partitions(kept.sparkSession)
+    portions = 1 + kept.count() // PORTION_COUNTS
     present = share("in_source", "source_total", "terms").alias("share")
     portion = F.pmod(F.xxhash64("term"), F.lit(portions)).cast("long").alias("portion")
     shares = kept.join(groups, ["lang", "source"]).select("lang", "source", "term", present, portion)

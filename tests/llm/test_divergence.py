@@ -41,6 +41,7 @@ def plain(rows, min_documents, k):
 @pytest.mark.parametrize("min_documents, k, held", [(3, 4, 300_000), (1, 50, 10), (10_000, 5, 300_000)])
 def test_matches_plain_counting(spark, monkeypatch, min_documents, k, held):
     monkeypatch.setattr(divergence, "HELD_TERMS", held)
+    monkeypatch.setattr(divergence, "PORTION_COUNTS", held)
     rng = random.Random(min_documents)
     rows = odd_rows() + [(5000, "alone", "xx", "only", 1)]
     for i in range(250):
