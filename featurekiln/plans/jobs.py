@@ -31,7 +31,6 @@ from featurekiln.operators.positions import ordered_positions
 from featurekiln.operators.replies import PARSED_REPLIES, entry_rows, parsed_replies
 from featurekiln.operators.window import COUNT_COLUMNS, daily_activity_counts, window_counts_from_daily
 from featurekiln.plans.store import FeatureStore
-from featurekiln.runtime import remove_own_dir
 from featurekiln.schemas import (
     ACTIVITY_DAILY,
     ATTRIBUTES,
@@ -49,10 +48,18 @@ from featurekiln.sources.csvexport import (
     require_non_empty,
     write_dated_csv,
 )
-from featurekiln.sources.daily import day_folder, read_daily, replace_day_partition, swap_day
+from featurekiln.sources.daily import (
+    publish_day,
+    published_days,
+    read_daily,
+    replace_day_partition,
+    replace_days,
+    write_daily_table,
+    write_version,
+)
 from featurekiln.sources.progress import finished_days, mark_finished, open_run
 from featurekiln.sources.snapshot import SnapshotVersion, publish_snapshot, read_snapshot
-from featurekiln.sources.tables import conform_to_schema, truncate_reload, write_partitioned_clustered
+from featurekiln.sources.tables import truncate_reload
 
 
 log = logging.getLogger("featurekiln.jobs")
@@ -162,23 +169,18 @@ def backfill_daily_features(
     Each day is marked once it is in place.  A run that stopped is resumed by the next one with the same
     range and lookback, which builds only the unmarked days; once the range is complete, the next
     run builds all of it afresh.  The days are computed together in one pass over the logs and written
-    once; each is then renamed into place.  Returns the stored rows of the range.
+    once; each is then published.  Returns the stored rows of the range.
     """
     spark = activity.master.sparkSession
     all_days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
     run = open_run(spark, store.progress, f"{job}-{first:%Y%m%d}-{last:%Y%m%d}-{lookback_days}", all_days)
     done = finished_days(spark, store.progress, run)
     todo = [d for d in all_days if d not in done]
-    staging = f"{store.features.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     if todo:
-        rows = conform_to_schema(backfill_rows(activity, todo, lookback_days), PROPERTY_FEATURES_DAILY, job)
-        try:
-            write_partitioned_clustered(rows, staging, "event_date", [ENTITY_KEY])
-            for day in todo:
-                swap_day(spark, day_folder(staging, day), store.features, day)
-                mark_finished(spark, store.progress, run, day)
-        finally:
-            remove_own_dir(spark, staging)
+        version = write_version(backfill_rows(activity, todo, lookback_days), store.features)
+        for day in todo:
+            publish_day(spark, store.features, version, day)
+            mark_finished(spark, store.progress, run, day)
     log.info("backfill %s: %d days built, %d already finished", run, len(todo), len(done))
     stored = read_daily(spark, store.features)
     return stored.where((F.col("event_date") >= F.lit(first)) & (F.col("event_date") <= F.lit(last)))
@@ -193,11 +195,9 @@ def refresh_daily_activity(
 
     The logs are the store's own unless ``activity`` gives others.
 
-    Only the logs' folders of those days are read (the logs are partitioned by
-    UTC day) and all days are counted and written in one job whose dynamic
-    partition overwrite swaps exactly those days at commit (a failed job changes
-    nothing); a requested day without rows is cleared.  ``days=None``
-    refreshes every day the stored logs hold.  Refresh the days that received
+    Only the logs' folders of those days are read (the logs are partitioned by UTC day).  All days are counted
+    and written in one job and then published, so a failed job changes nothing; a requested day without rows is
+    cleared.  ``days=None`` refreshes every day the stored logs hold.  Refresh the days that received
     rows (late and future-dated ones included) before building from the counts.
     """
     spark = store_spark(activity.master if activity else None)
@@ -214,20 +214,8 @@ def refresh_daily_activity(
         start, end = utc_midnight(days[0]), utc_midnight(days[-1] + timedelta(days=1))
         day_of = lambda log: F.col("log_date") if "log_date" in log.columns else utc_date(F.col("timestamp"))
         search, pv, fav = (log.where(day_of(log).isin(*days)) for log in (search, pv, fav))
-        wanted = conform_to_schema(daily_activity_counts(search, pv, fav, start, end), ACTIVITY_DAILY, "activity_daily")
-        (
-            wanted.repartitionByRange("log_date", ENTITY_KEY)
-            .sortWithinPartitions("log_date", ENTITY_KEY)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("log_date")
-            .parquet(store.activity_daily)
-        )
-        stored = read_daily(spark, store.activity_daily, ACTIVITY_DAILY).where(F.col("log_date").isin(*days))
-        present = {r["log_date"] for r in stored.select("log_date").distinct().collect()}
-        for day in days:
-            if day not in present:
-                swap_day(spark, None, store.activity_daily, day, "log_date")
+        counts = daily_activity_counts(search, pv, fav, start, end)
+        replace_days(counts, store.activity_daily, days, ACTIVITY_DAILY, "activity_daily", "log_date")
     return read_daily(spark, store.activity_daily, ACTIVITY_DAILY)
 
 

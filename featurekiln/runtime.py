@@ -64,10 +64,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def move_dir(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder, making the target's parents; fails if the target exists or the rename does."""
-    fs, jsource = _fs_path(spark, source)
-    _, jtarget = _fs_path(spark, target)
-    fs.mkdirs(jtarget.getParent())
-    if fs.exists(jtarget) or not fs.rename(jsource, jtarget):
-        raise OSError(f"cannot move {source} to {target}")
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders whose path matches a glob pattern, in order."""
+    fs, jpattern = _fs_path(spark, pattern)
+    return sorted(str(status.getPath().toString()) for status in fs.globStatus(jpattern) or [])
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
+    fs, jpath = _fs_path(spark, path)
+    fs.create(jpath, False).close()

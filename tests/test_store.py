@@ -146,20 +146,20 @@ def test_backfill_resumes_and_equals_an_uninterrupted_run(spark, tmp_path, monke
     for s in (whole, resumed):
         write_daily_table(_feature_rows(spark, [_row(date(2024, 1, 1), "kept")]), s.features)
     expected = sorted(tuple(r) for r in jobs.backfill_daily_features(whole, _activity(spark), first, last).collect())
-    swap, swapped = jobs.swap_day, []
+    publish, published = jobs.publish_day, []
 
-    def stops_at_the_third_day(spark, staged, table, day, *more):
-        if len(swapped) == 2:
+    def stops_at_the_third_day(spark, table, version, day):
+        if len(published) == 2:
             raise OSError("stopped for the test")
-        swapped.append(day)
-        swap(spark, staged, table, day, *more)
+        published.append(day)
+        publish(spark, table, version, day)
 
-    monkeypatch.setattr(jobs, "swap_day", stops_at_the_third_day)
+    monkeypatch.setattr(jobs, "publish_day", stops_at_the_third_day)
     with pytest.raises(OSError):
         jobs.backfill_daily_features(resumed, _activity(spark), first, last)
-    monkeypatch.setattr(jobs, "swap_day", lambda spark, staged, table, day, *more: (swapped.append(day), swap(spark, staged, table, day, *more)))
+    monkeypatch.setattr(jobs, "publish_day", lambda spark, table, version, day: (published.append(day), publish(spark, table, version, day)))
     got = sorted(tuple(r) for r in jobs.backfill_daily_features(resumed, _activity(spark), first, last).collect())
-    assert swapped == [date(2024, 1, d) for d in range(20, 26)]
+    assert published == [date(2024, 1, d) for d in range(20, 26)]
     assert got == expected and len(got) == 6 * 6
     assert read_daily(spark, resumed.features).where(F.col("property_id") == "kept").count() == 1
     early = [r for r in got if r[0] < date(2024, 1, 20)]
@@ -311,21 +311,27 @@ def test_a_finished_backfill_is_built_afresh(spark, store):
     assert before["ash"] == 2 * after["ash"] == 0.25
 
 
-def test_a_failed_swap_keeps_the_old_day(spark, store, monkeypatch):
+def test_a_day_stays_readable_while_it_is_replaced(spark, store, monkeypatch):
+    """A replacement stopped between its write and its publishing leaves the old day; readers that
+    started before a finished one still read the rows they saw."""
     from featurekiln.sources import daily
 
-    write_daily_table(_feature_rows(spark, [_row(DAY, "old")]), store.features)
-    move = daily.move_dir
-
-    def fails_for_new_rows(spark, source, target):
-        if "_staging" in source:
-            raise OSError("stopped for the test")
-        move(spark, source, target)
-
-    monkeypatch.setattr(daily, "move_dir", fails_for_new_rows)
-    with pytest.raises(OSError):
-        daily.replace_day_partition(_feature_rows(spark, [_row(DAY, "new")]), store.features, DAY)
-    assert [r["property_id"] for r in read_daily(spark, store.features).collect()] == ["old"]
+    keys = lambda rows: [r["property_id"] for r in rows.collect()]
+    write_daily_table(_feature_rows(spark, [_row(DAY, "old"), _row(OTHER, "other")]), store.features)
+    new = _feature_rows(spark, [_row(DAY, "new")])
+    with monkeypatch.context() as patched:
+        patched.setattr(daily, "create_marker", lambda *_: (_ for _ in ()).throw(OSError("stopped for the test")))
+        with pytest.raises(OSError):
+            daily.replace_day_partition(new, store.features, DAY)
+    before = read_daily(spark, store.features).where(F.col("event_date") == F.lit(DAY))
+    assert keys(before) == ["old"] and len(daily.superseded_folders(spark, store.features)) == 1
+    daily.replace_day_partition(new, store.features, DAY)
+    assert keys(before) == ["old"]
+    assert sorted(keys(read_daily(spark, store.features))) == ["new", "other"]
+    assert len(daily.superseded_folders(spark, store.features)) == 2
+    daily.replace_day_partition(new.where("false"), store.features, DAY)
+    assert keys(read_daily(spark, store.features)) == ["other"]
+    assert daily.published_days(spark, store.features) == [OTHER]
 
 
 def test_reload_drops_old_days_whatever_the_session_sets(spark, store):
