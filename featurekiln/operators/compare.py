@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.functions.timeutil import BUSINESS_TZ, local_date
-from featurekiln.operators.lookup import day_snapshots, serving_view, snapshot_of_view
+from featurekiln.operators.lookup import day_snapshots, serving_view, snapshot_of_view, unrepeated_rows
 from featurekiln.schemas import ENTITY_KEY, FEATURES
 
+COMPARED = [*FEATURES, "popularity_score"]
+
 
 def values_differ(left: str, right: str, columns: list[str] = FEATURES) -> Column:
     """True when any of ``columns`` differs between two aliased sides."""
@@ -25,6 +27,37 @@ def values_differ(left: str, right: str, columns: list[str] = FEATURES) -> Colum
     return cond
 
 
+def agreement_by_column(stored: DataFrame, rebuilt: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """How far two versions of feature rows agree, per day and column.
+
+    Compared are the listing-days that both sides have exactly once.  Every day of ``stored`` has a row for each column,
+    even if nothing could be compared.  Values are the same if both are NULL, they are identical or they are at
+    most ``tolerance`` apart.
+    """
+    pair = ["event_date", ENTITY_KEY]
+    side = lambda rows, name: unrepeated_rows(rows, pair, COMPARED).select(*pair, F.struct(*COMPARED).alias(name))
+    both = side(stored, "stored").join(side(rebuilt, "rebuilt"), pair)
+    # Days without any compared key still get their rows.
+    both = both.unionByName(stored.select("event_date").distinct(), allowMissingColumns=True)
+    met = F.col(ENTITY_KEY).isNotNull()
+
+    def counts(name: str) -> Column:
+        old, new = F.col(f"stored.{name}"), F.col(f"rebuilt.{name}")
+        same = old.eqNullSafe(new) | F.coalesce(F.abs(old - new) <= tolerance, F.lit(False))
+        filled = old.isNotNull() & new.isNotNull()
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(met).alias("compared"),
+            F.count_if(met & same).alias("same"),
+            F.count_if(met & filled & ~same).alias("different"),
+            F.count_if(met & old.isNotNull() & new.isNull()).alias("only_stored"),
+            F.count_if(met & old.isNull() & new.isNotNull()).alias("only_rebuilt"),
+        )
+
+    counted = both.groupBy("event_date").agg(F.array(*[counts(name) for name in COMPARED]).alias("columns"))
+    return counted.select("event_date", F.inline("columns"))
+
+
 def serving_view_changes(features: DataFrame, d1: date, d2: date) -> DataFrame:
     """Keys added, removed or changed between the snapshots of ``d1`` and ``d2``."""
     old, _ = snapshot_of_view(serving_view(features, d1))

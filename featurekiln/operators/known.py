@@ -11,26 +11,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurekiln.operators.lookup import day_snapshots
 from featurekiln.schemas import ENTITY_KEY, FEATURES
 
 
-def single_day_rows(features: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows of listing-days stored exactly once; the others contradict each other and count for nothing."""
-    days = features.groupBy(ENTITY_KEY, "event_date").agg(F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(c) for c in columns])
-    return days.where(F.col("_rows") == 1).drop("_rows")
-
-
 def known_values(features: DataFrame, as_of: date, after: date | None = None) -> DataFrame:
     """What the feature days up to ``as_of`` (and later than ``after``) tell of each listing.
 
-    Returns the key, ``last_date`` and per feature a struct of day and value, NULL without any value.
+    Returns the key, ``last_date`` and per feature a struct of day and value, NULL without any value.  Listing-days
+    stored more than once contradict themselves and count for nothing.
     """
     day = F.col("event_date")
     wanted = features.where(day <= F.lit(as_of))
     if after is not None:
         wanted = wanted.where(day > F.lit(after))
     dated = lambda name: F.when(F.col(name).isNotNull(), F.struct(day.alias("day"), F.col(name).alias("value")))
-    return single_day_rows(wanted, FEATURES).groupBy(ENTITY_KEY).agg(
+    return day_snapshots(wanted).groupBy(ENTITY_KEY).agg(
         F.max(day).alias("last_date"), *[F.max(dated(name)).alias(name) for name in FEATURES]
     )
 

@@ -7,13 +7,13 @@ join of a (request, position, key) table to the snapshot.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekiln.functions.keylists import split_key_list
-from featurekiln.functions.timeutil import BUSINESS_TZ, local_date
+from featurekiln.functions.timeutil import BUSINESS_TZ, business_date, local_date
 from featurekiln.operators.positions import ordered_positions
 from featurekiln.schemas import ENTITY_KEY, FEATURE_DESCRIPTIONS, FEATURES, SERVING_COLUMNS
 
@@ -25,11 +25,13 @@ def day_slice(features: DataFrame, day: date) -> DataFrame:
     return features.where(F.col("event_date") == F.lit(day))
 
 
-def serving_view(features: DataFrame, day: date) -> DataFrame:
+def serving_view(features: DataFrame, day: date | None = None) -> DataFrame:
     """A day's rows reduced to the key and the seven registered features.
 
-    'Latest' means this day only: there is no fallback to a key's older rows.
+    Without a day it is today's view, by the date in Asia/Tokyo.  'Latest' means this day only: there is no
+    fallback to a key's older rows.
     """
+    day = day or business_date(datetime.now(timezone.utc))
     return day_slice(features, day).select(*SERVING_COLUMNS)
 
 
@@ -58,14 +60,19 @@ def distinct_entity_keys(view: DataFrame) -> DataFrame:
     return view.select(ENTITY_KEY).distinct()
 
 
-def _one_row_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _one_row_per_key(rows: DataFrame, keys: list[str], columns: list[str] = FEATURES) -> DataFrame:
     """Row count per key with the values of one of its rows (the only one when
     the count is 1).  The values are fixed-width, so this stays a hash aggregate."""
     return rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), *[F.first(c).alias(c) for c in FEATURES]
+        F.count(F.lit(1)).alias("rows"), *[F.first(c).alias(c) for c in columns]
     )
 
 
+def unrepeated_rows(rows: DataFrame, keys: list[str], columns: list[str] = FEATURES) -> DataFrame:
+    """Keys with exactly one row, and its values; of repeated ones no row can be said to be right."""
+    return _one_row_per_key(rows, keys, columns).where(F.col("rows") == 1).select(*keys, *columns)
+
+
 def snapshot_of_view(view: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a day's serving view into (snapshot rows, rejected repeated keys).
 
@@ -85,8 +92,7 @@ def day_snapshots(features: DataFrame, days: DataFrame | None = None) -> DataFra
     """
     if days is not None:
         features = features.join(days.distinct(), "event_date", "left_semi")
-    grouped = _one_row_per_key(features, ["event_date", ENTITY_KEY])
-    return grouped.where(F.col("rows") == 1).select("event_date", ENTITY_KEY, *FEATURES)
+    return unrepeated_rows(features, ["event_date", ENTITY_KEY])
 
 
 def request_mode(fetch_source) -> F.Column:

@@ -12,6 +12,7 @@ log has rows but none qualify (favorites and inquiries over action rows).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -47,14 +48,19 @@ def trailing_window_filter(
     return df.where(cond)
 
 
-def union_tagged_events(search: DataFrame, pv: DataFrame, fav: DataFrame) -> DataFrame:
-    """All three logs as (property_id, timestamp, source, action); duplicates kept."""
+def union_tagged_events(
+    search: DataFrame | None, pv: DataFrame, fav: DataFrame, keys: Sequence[str] = (ENTITY_KEY,)
+) -> DataFrame:
+    """The logs as (keys, timestamp, source, action); duplicates kept.
+
+    Counts by a key that impressions lack, such as the user, leave the search log out.
+    """
     no_action = F.lit(None).cast("string")
-    return (
-        search.select(ENTITY_KEY, "timestamp", F.lit(SEARCH).alias("source"), no_action.alias("action"))
-        .unionByName(pv.select(ENTITY_KEY, "timestamp", F.lit(PAGE_VIEW).alias("source"), no_action.alias("action")))
-        .unionByName(fav.select(ENTITY_KEY, "timestamp", F.lit(ACTION).alias("source"), F.col("action")))
-    )
+    actions = fav.select(*keys, "timestamp", F.lit(ACTION).alias("source"), F.col("action"))
+    events = pv.select(*keys, "timestamp", F.lit(PAGE_VIEW).alias("source"), no_action.alias("action")).unionByName(actions)
+    if search is None:
+        return events
+    return search.select(*keys, "timestamp", F.lit(SEARCH).alias("source"), no_action.alias("action")).unionByName(events)
 
 
 def _rows_of(source: int) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.functions.timeutil import utc_midnight
-from featurekiln.operators import compare, listings, profiles, replies, requests
+from featurekiln.operators import compare, listings, profiles, replies, requests, viewing
 from featurekiln.operators.features import window_rates as window_rates_frame
 from featurekiln.operators.lookup import (
     feature_group_history as history_frame,
@@ -33,6 +33,7 @@ from featurekiln.plans.store import FeatureStore
 from featurekiln.runtime import new_work_dir
 from featurekiln.schemas import ENTITY_KEY, LOG_SCHEMAS, TABLE_SCHEMAS
 from featurekiln.sources.csvexport import EmptyExport, latest_export_path, read_back_csv
+from featurekiln.sources.daily import write_daily_table
 from featurekiln.sources.tables import scan_table
 
 # Run parameters: the business date of a run, its trailing window, the clock of
@@ -148,6 +149,28 @@ def expand_counts_to_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.expand_counts_job(store, read_table(spark, tables_dir, "activity_counts"), EXPAND_NOW)
 
 
+def build_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day AS_OF of features per signed-in user: activity, and what the viewed listings are like."""
+    return jobs.build_user_features(fresh_store(spark, "users"), activity_tables(spark, tables_dir), AS_OF, NOW)
+
+
+def verify_stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored day and column, how far the stored values agree with a rebuild from the logs."""
+    return jobs.verify_stored_features(activity_tables(spark, tables_dir), feature_table(spark, tables_dir))
+
+
+def repair_feature_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table with repeated listing-days settled, and unsettled ones in quarantine."""
+    store = fresh_store(spark, "repair")
+    write_daily_table(feature_table(spark, tables_dir), store.features)
+    return jobs.repair_feature_days(store)
+
+
+def latest_known_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing's last known value of each registered feature as of AS_OF, whatever day it is from."""
+    return jobs.refresh_known_features(fresh_store(spark, "known"), AS_OF, features=feature_table(spark, tables_dir))
+
+
 # -------------------------------------------------------------- raw-table loads
 
 
@@ -375,6 +398,17 @@ def relative_rent_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.relative_rents(read_table(spark, tables_dir, "property_master"))
 
 
+def co_viewed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per listing the ten listings that most users viewed within 30 minutes of it."""
+    return viewing.co_viewed_listings(read_table(spark, tables_dir, "pv_log"), AS_OF, LOOKBACK_DAYS)
+
+
+def recommend_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per signed-in user the ten unseen listings most often viewed together with those the user has seen."""
+    pv, master = (read_table(spark, tables_dir, name) for name in ("pv_log", "property_master"))
+    return viewing.recommend_listings(pv, master, AS_OF, LOOKBACK_DAYS)
+
+
 def ctr_by_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impressions, credited page views and their ratio for each position of the search results."""
     logs = log_tables(spark, tables_dir)

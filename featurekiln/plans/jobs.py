@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,21 +24,28 @@ from featurekiln.functions.timeutil import (
     utc_date,
     utc_midnight,
 )
+from featurekiln.operators.compare import agreement_by_column
 from featurekiln.operators.expand import MADE_COLUMNS, MADE_EVENTS, expand_counts_to_events
 from featurekiln.operators.features import add_rates_and_score, compute_daily_features, stamp_feature_rows
-from featurekiln.operators.lookup import serving_view, snapshot_of_view
+from featurekiln.operators.known import known_values, latest_values, merge_known
+from featurekiln.operators.lookup import serving_view, snapshot_of_view, unrepeated_rows
 from featurekiln.operators.positions import ordered_positions
+from featurekiln.operators.repair import repeated_pairs, settle_repeats
 from featurekiln.operators.replies import PARSED_REPLIES, entry_rows, parsed_replies
+from featurekiln.operators.users import compute_user_features
 from featurekiln.operators.window import COUNT_COLUMNS, daily_activity_counts, window_counts_from_daily
 from featurekiln.plans.store import FeatureStore
 from featurekiln.schemas import (
     ACTIVITY_DAILY,
     ATTRIBUTES,
     ENTITY_KEY,
+    KNOWN_FEATURES_DAILY,
     LOG_SCHEMAS,
     PROPERTY_FEATURES_DAILY,
     PROPERTY_MASTER,
     SERVING_COLUMNS,
+    USER_FEATURES_DAILY,
+    USER_KEY,
     stored_log_schema,
 )
 from featurekiln.sources.csvexport import (
@@ -54,7 +61,6 @@ from featurekiln.sources.daily import (
     read_daily,
     replace_day_partition,
     replace_days,
-    write_daily_table,
     write_version,
 )
 from featurekiln.sources.progress import finished_days, mark_finished, open_run
@@ -243,6 +249,79 @@ def build_daily_features_from_counts(
     return _day_rows(spark, store, as_of)
 
 
+def build_user_features(
+    store: FeatureStore,
+    activity: Activity,
+    as_of: date | None = None,
+    now: datetime | None = None,
+    lookback_days: int = 28,
+) -> DataFrame:
+    """Build one day of features per signed-in user and replace that day of the user feature table."""
+    as_of = as_of or business_date(_now(now))
+    rows = compute_user_features(activity.master, activity.pv, activity.fav, as_of, lookback_days)
+    table = (USER_FEATURES_DAILY, "user_features_daily", "event_date", [USER_KEY])
+    replace_day_partition(rows, store.user_features, as_of, *table)
+    return read_daily(rows.sparkSession, store.user_features, USER_FEATURES_DAILY).where(F.col("event_date") == F.lit(as_of))
+
+
+# --------------------------------------------------------------- care of stored days
+
+
+def repair_feature_days(store: FeatureStore) -> DataFrame:
+    """Leave at most one row per listing and day in the stored feature table; returns the whole table.
+
+    Only days with repeated listings are rewritten.  Rows of listing-days that cannot be settled (see
+    ``settle_repeats``) go to the table's quarantine, which holds those of a day's newest repair.  They are there before the
+    day is replaced, so a repair that stops halfway loses nothing and can be run again.
+    """
+    spark = store_spark(None)
+    features = read_daily(spark, store.features)
+    days = [r[0] for r in repeated_pairs(features).select("event_date").distinct().collect()]
+    if days:
+        settled, unsettled = settle_repeats(features.where(F.col("event_date").isin(*days)))
+        replace_days(unsettled, store.quarantine("property_features_daily"), days)
+        replace_days(settled, store.features, days)
+    log.info("repaired %d days with repeated listings", len(days))
+    return read_daily(spark, store.features)
+
+
+def verify_stored_features(activity: Activity, features: DataFrame, lookback_days: int = 28) -> DataFrame:
+    """Rebuild every stored day from the master and logs, and count per day and column how far the values agree.
+
+    Listings with several master rows are left out, since their rebuilt rows would contradict each other.
+    """
+    days = [r[0] for r in features.select("event_date").distinct().collect()]
+    if not days:
+        return agreement_by_column(features, features)
+    master = unrepeated_rows(activity.master, [ENTITY_KEY], ATTRIBUTES)
+    return agreement_by_column(features, backfill_rows(replace(activity, master=master), days, lookback_days))
+
+
+def refresh_known_features(
+    store: FeatureStore,
+    as_of: date | None = None,
+    now: datetime | None = None,
+    features: DataFrame | None = None,
+    rebuild: bool = False,
+) -> DataFrame:
+    """Store what is known of every listing as of a day, and return the last known value of each feature.
+
+    The newest earlier state is brought forward by the days since, so a daily run reads one day of features.  After
+    older days were repaired or built again, ``rebuild`` reads them all.
+    """
+    as_of = as_of or business_date(_now(now))
+    spark = store_spark(features)
+    features = features if features is not None else read_daily(spark, store.features)
+    earlier = [] if rebuild else [d for d in published_days(spark, store.known_features) if d < as_of]
+    known = known_values(features, as_of, after=earlier[-1] if earlier else None)
+    read_known = lambda day: read_daily(spark, store.known_features, KNOWN_FEATURES_DAILY).where(F.col("event_date") == F.lit(day))
+    if earlier:
+        known = merge_known(read_known(earlier[-1]), known)
+    rows = known.withColumn("event_date", F.lit(as_of))
+    replace_day_partition(rows, store.known_features, as_of, KNOWN_FEATURES_DAILY, "known_features_daily")
+    return latest_values(read_known(as_of))
+
+
 # ---------------------------------------------------------------------- serving
 
 

@@ -30,6 +30,14 @@ class FeatureStore:
     def activity_daily(self) -> str:
         return self._at("feature_mart", "activity_daily")
 
+    @property
+    def known_features(self) -> str:
+        return self._at("feature_mart", "known_features_daily")
+
+    @property
+    def user_features(self) -> str:
+        return self._at("feature_mart", "user_features_daily")
+
     @property
     def master(self) -> str:
         return self._at("raw", "property_master")

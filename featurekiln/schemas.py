@@ -66,6 +66,18 @@ PROPERTY_FEATURES_DAILY = _schema(
     ("popularity_score", D, True),
 )
 
+USER_FEATURES_DAILY = _schema(
+    ("event_date", DT, False),
+    ("user_id", S, False),
+    ("page_views", L, False),
+    ("viewed_listings", L, False),
+    ("favorites", L, False),
+    ("inquiries", L, False),
+    ("mean_rent", D, True),
+    ("mean_walk_min", D, True),
+    ("mean_area_m2", D, True),
+)
+
 ACTIVITY_COUNTS = _schema(
     ("property_id", S, False),
     ("kind", S, False),
@@ -106,6 +118,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 ENTITY_KEY = "property_id"
+USER_KEY = "user_id"
 ATTRIBUTES = ["rent", "walk_min", "age_years", "area_m2"]
 RATES = ["ctr", "fav_rate", "inquiry_rate"]
 
@@ -124,6 +137,15 @@ FEATURES = list(FEATURE_DESCRIPTIONS)
 INTEGER_FEATURES = ["rent", "walk_min", "age_years"]
 DOUBLE_FEATURES = ["area_m2", "ctr", "fav_rate", "inquiry_rate"]
 
+# What is known of each listing as of a day: per feature the newest day with a value, and that value.
+KNOWN_FEATURES_DAILY = T.StructType(
+    [T.StructField("event_date", DT, False), T.StructField(ENTITY_KEY, S, False), T.StructField("last_date", DT, False)]
+    + [
+        T.StructField(name, _schema(("day", DT, True), ("value", L if name in INTEGER_FEATURES else D, True)))
+        for name in FEATURES
+    ]
+)
+
 # Serving view, lookup snapshot and CSV export share these eight columns.
 SERVING_COLUMNS = [ENTITY_KEY, *FEATURES]
 SERVING = T.StructType(
