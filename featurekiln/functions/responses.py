@@ -27,14 +27,23 @@ WRAPPED = T.StructType(
 )
 
 
-def parse_reply(body: Column) -> Column:
-    """Parse a reply body; anything but one JSON object sets the ``_corrupt`` field.
+def wrapped_reply(body: Column) -> Column:
+    """Parse a reply body as a field of an object that is sound only if the body is one JSON value.
 
-    The parser stops after the first value it reads, so the body is parsed inside an object
-    whose last field must still be found behind it.
+    The parser stops after the first value it reads, so a last field must still be found behind the body.  The
+    body also stands in a list, where it could not go on with a field of its own.
     """
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
-    whole = F.from_json(F.concat(F.lit('{"reply":'), body, F.lit(',"end":1}')), WRAPPED, options)
+    options = {
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT,
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+    }
+    return F.from_json(F.concat(F.lit('{"reply":'), body, F.lit(',"alone":['), body, F.lit('],"end":1}')), WRAPPED, options)
+
+
+def checked_reply(whole: Column, body: Column) -> Column:
+    """The reply in a parsed ``wrapped_reply``; anything but one JSON object sets the ``_corrupt`` field."""
     sound = whole[CORRUPT].isNull() & whole["end"].eqNullSafe(F.lit(1)) & whole["reply"].isNotNull()
     return F.struct(whole["reply"]["keyValues"].alias("keyValues"), F.when(~sound, body).alias(CORRUPT))
 

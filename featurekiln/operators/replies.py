@@ -13,12 +13,13 @@ from pyspark.sql import types as T
 
 from featurekiln.functions.responses import (
     ENTRY,
+    checked_reply,
     double_value,
     int_value,
-    parse_reply,
     reply_entries,
     undecodable_reason,
     widened_features,
+    wrapped_reply,
 )
 from featurekiln.schemas import ENTITY_KEY
 
@@ -27,7 +28,9 @@ OK_STATUS = 200
 
 def _parsed_ok_replies(responses: DataFrame) -> DataFrame:
     ok = responses.where(F.col("status") == F.lit(OK_STATUS))
-    parsed = ok.withColumn("_reply", parse_reply(F.col("body")))
+    # As a generated column, the parsed body is not computed again wherever it is used.
+    whole = ok.select("*", F.explode(F.array(wrapped_reply(F.col("body")))).alias("_whole"))
+    parsed = whole.withColumn("_reply", checked_reply(F.col("_whole"), F.col("body")))
     return parsed.withColumn("_reason", undecodable_reason(F.col("body"), F.col("_reply")))
 
 

@@ -23,6 +23,7 @@ from featurekiln.operators import compare, listings, profiles, replies, requests
 from featurekiln.operators.features import window_rates as window_rates_frame
 from featurekiln.operators.lookup import (
     feature_group_history as history_frame,
+    online_requests,
     preview_rows,
     serving_view as serving_view_frame,
     split_export_key_lists as split_keys_frame,
@@ -246,22 +247,13 @@ def export_online(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot of its business day; returns the exported rows with positions."""
     features = feature_table(spark, tables_dir)
     reqs = read_table(spark, tables_dir, "export_requests")
-    resolved = requests.resolve_export_requests(reqs, features)
-    chosen = (
-        resolved.where((F.col("mode") == "online") & (F.col("outcome") == "ok"))
-        .join(reqs.select("request_id", "requested_at", "entity_keys", "export_prefix"), "request_id")
-        .orderBy("requested_at", "request_id")
-        .limit(1)
-        .collect()
-    )
-    if not chosen:
-        raise EmptyExport("no online export request finds rows")
-    req = chosen[0]
     store = fresh_store(spark, "export-online")
-    jobs.sync_online_snapshot(store, req["export_date"], NOW, features=features)
-    prefix = req["export_prefix"]
-    result = jobs.export_online(store, req["entity_keys"], req["export_date"], prefix, features=features)
-    return result.rows
+    for request in online_requests(reqs).join(reqs.select("request_id", "requested_at"), "request_id").orderBy("requested_at", "request_id").toLocalIterator():
+        try:
+            return jobs.export_request(store, reqs, request["request_id"], now=NOW, features=features).rows
+        except EmptyExport:
+            continue
+    raise EmptyExport("no online export request finds rows")
 
 
 def compare_online_offline_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from featurekiln.functions.keylists import is_blank, split_key_list
 from featurekiln.functions.timeutil import (
     business_date,
     date_to_utc_midnight,
+    local_date,
     utc_date,
     utc_midnight,
 )
@@ -64,7 +65,13 @@ from featurekiln.sources.daily import (
     write_version,
 )
 from featurekiln.sources.progress import finished_days, mark_finished, open_run
-from featurekiln.sources.snapshot import SnapshotVersion, publish_snapshot, read_snapshot
+from featurekiln.sources.snapshot import (
+    NoSnapshotPublished,
+    SnapshotVersion,
+    latest_version,
+    publish_snapshot,
+    read_snapshot,
+)
 from featurekiln.sources.tables import truncate_reload
 
 
@@ -426,8 +433,8 @@ def export_online(
     """
     spark = store_spark(features)
     features = features if features is not None else read_daily(spark, store.features)
-    snapshot = read_snapshot(spark, store.snapshots, as_of)
     keys = request_key_table(spark, entity_keys, serving_view(features, as_of))
+    snapshot = read_snapshot(spark, store.snapshots, as_of, keys)
     found = keys.join(snapshot, ENTITY_KEY, "inner").select("position", *SERVING_COLUMNS)
     skipped = keys.join(snapshot.select(ENTITY_KEY), ENTITY_KEY, "left_anti").select("position", ENTITY_KEY)
     require_non_empty(found, f"online export of {as_of}")
@@ -445,6 +452,31 @@ def export_online(
     return OnlineExport(result, found, skipped_rows)
 
 
+def export_request(
+    store: FeatureStore,
+    requests: DataFrame,
+    request_id: int,
+    as_of: date | None = None,
+    now: datetime | None = None,
+    features: DataFrame | None = None,
+) -> OnlineExport:
+    """Run one stored export request against the snapshot of a day, by default its business day.
+
+    Only that request is read.  A snapshot not published yet is published first.
+    """
+    request = requests.where(F.col("request_id") == F.lit(request_id)).select(
+        local_date(F.col("requested_at")).alias("day"), "entity_keys", "export_prefix"
+    ).first()
+    if request is None:
+        raise LookupError(f"no export request {request_id}")
+    as_of = as_of or request["day"]
+    try:
+        latest_version(requests.sparkSession, store.snapshots, as_of)
+    except NoSnapshotPublished:
+        sync_online_snapshot(store, as_of, now, features)
+    return export_online(store, request["entity_keys"], as_of, request["export_prefix"], features)
+
+
 def daily_refresh(
     store: FeatureStore, activity: Activity, as_of: date | None = None, now: datetime | None = None
 ) -> ExportResult:

@@ -1,9 +1,10 @@
 """Versioned lookup snapshots.
 
-Each sync writes a complete new version folder, sorted by key, and only then
-publishes it by appending one row to the snapshot's manifest table.  Readers take
-the newest published version, so a sync that fails halfway is never visible and
-the previous snapshot stays readable.
+Each sync writes a complete new version folder and only then publishes it by appending one row to
+the snapshot's manifest table.  Readers take the newest published version, so a sync that fails halfway is
+never visible and the previous snapshot stays readable.
+
+A version has one folder per bucket of keys, sorted by key.  Looking up a few keys reads only their buckets.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurekiln.runtime import path_exists
 from featurekiln.schemas import ENTITY_KEY, SERVING
+from featurekiln.sources.tables import literal_rows
 
 MANIFEST = T.StructType(
     [
@@ -28,10 +30,20 @@ MANIFEST = T.StructType(
         T.StructField("published_at", T.TimestampType(), False),
         T.StructField("rows", T.LongType(), False),
         T.StructField("rejected_keys", T.LongType(), False),
+        T.StructField("buckets", T.IntegerType(), False),
     ]
 )
 
 
+STORED = T.StructType([*SERVING.fields, T.StructField("bucket", T.IntegerType(), False)])
+#: Folders that the keys of a new version are dealt to.
+BUCKETS = 64
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 class NoSnapshotPublished(LookupError):
     """No snapshot version (for the requested day) has been published yet."""
 
@@ -44,6 +56,7 @@ class SnapshotVersion:
     rejected_path: str
     rows: int
     rejected_keys: int
+    buckets: int
 
 
 def _manifest_path(root: str) -> str:
@@ -53,7 +66,7 @@ def _manifest_path(root: str) -> str:
 def publish_snapshot(
     rows: DataFrame, rejected: DataFrame, root: str, as_of: date, now: datetime | None = None
 ) -> SnapshotVersion:
-    """Write ``rows`` as a new version ordered by key, then publish it.
+    """Write ``rows`` as a new version, dealt to buckets and ordered by key, then publish it.
 
     Versions are named by the wall-clock time of publishing, so the newest
     publish sorts last even when jobs run with an injected business clock;
@@ -67,18 +80,20 @@ def publish_snapshot(
     rejected_path = f"{root.rstrip('/')}/rejected/{version}"
 
     counted = Observation("snapshot_rows")
-    ordered = rows.select(*SERVING.fieldNames()).repartitionByRange(ENTITY_KEY).sortWithinPartitions(ENTITY_KEY)
+    order = ["bucket", ENTITY_KEY]
+    dealt = rows.select(*SERVING.fieldNames(), bucket_of(F.col(ENTITY_KEY), BUCKETS).alias("bucket"))
+    ordered = dealt.repartitionByRange(*order).sortWithinPartitions(*order)
     # Counted after the range partitioning, whose sampling pass would count every row again.
-    ordered.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+    ordered.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").partitionBy("bucket").parquet(path)
     n_rows = int(counted.get["n"])
     counted_rejected = Observation("rejected_keys")
     reported = rejected.observe(counted_rejected, F.count(F.lit(1)).alias("n"))
     reported.write.mode("errorifexists").parquet(rejected_path)
     n_rejected = int(counted_rejected.get["n"])
 
-    entry = spark.createDataFrame([(version, as_of, path, rejected_path, now, n_rows, n_rejected)], MANIFEST)
+    entry = literal_rows(spark, [(version, as_of, path, rejected_path, now, n_rows, n_rejected, BUCKETS)], MANIFEST)
     entry.coalesce(1).write.mode("append").parquet(_manifest_path(root))
-    return SnapshotVersion(version, as_of, path, rejected_path, n_rows, n_rejected)
+    return SnapshotVersion(version, as_of, path, rejected_path, n_rows, n_rejected, BUCKETS)
 
 
 def latest_version(spark: SparkSession, root: str, as_of: date | None = None) -> SnapshotVersion:
@@ -93,10 +108,21 @@ def latest_version(spark: SparkSession, root: str, as_of: date | None = None) ->
     if not newest:
         raise NoSnapshotPublished(f"{root} for {as_of}")
     r = newest[0]
-    return SnapshotVersion(r["version"], r["as_of"], r["path"], r["rejected_path"], r["rows"], r["rejected_keys"])
+    return SnapshotVersion(r["version"], r["as_of"], r["path"], r["rejected_path"], r["rows"], r["rejected_keys"], r["buckets"])
+
 
+def read_snapshot(
+    spark: SparkSession, root: str, as_of: date | None = None, keys: DataFrame | None = None
+) -> DataFrame:
+    """The rows of the newest published snapshot.
 
-def read_snapshot(spark: SparkSession, root: str, as_of: date | None = None) -> DataFrame:
-    """The rows of the newest published snapshot."""
+    With ``keys``, only the buckets that these keys belong to are read; they may hold other keys too.
+    """
     v = latest_version(spark, root, as_of)
-    return spark.read.schema(SERVING).parquet(v.path).select(*SERVING.fieldNames())
+    if not v.rows:
+        return spark.createDataFrame([], SERVING)
+    stored = spark.read.schema(STORED).parquet(v.path)
+    if keys is not None:
+        wanted = keys.select(bucket_of(F.col(ENTITY_KEY), v.buckets)).distinct().collect()
+        stored = stored.where(F.col("bucket").isin(*[r[0] for r in wanted]))
+    return stored.select(*SERVING.fieldNames())

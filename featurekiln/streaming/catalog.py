@@ -41,9 +41,8 @@ def stream_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing-window counts of AS_OF kept current from the log streams."""
     store = fresh_store(spark, "stream-counts")
     partials = store.reports("window_counts")
-    q = jobs.window_counts_stream(_streams(spark, tables_dir), partials, store.staging("checkpoint"), AS_OF, LOOKBACK_DAYS)
-    q.awaitTermination()
-    return jobs.current_window_counts(spark, partials)
+    jobs.activity_counts_stream(_streams(spark, tables_dir), partials, store.staging("checkpoint")).awaitTermination()
+    return jobs.current_window_counts(spark, partials, AS_OF, LOOKBACK_DAYS)
 
 
 def stream_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from featurekiln.functions.timeutil import utc_date, utc_hour_start, utc_midnight, window_start
+from featurekiln.functions.timeutil import utc_date, utc_hour_start, utc_midnight
 from featurekiln.operators.features import add_rates_and_score, left_join_counts, stamp_feature_rows
 from featurekiln.operators.window import (
     COUNT_COLUMNS,
     FAVORITE_ACTION,
     INQUIRY_ACTION,
     count_activity,
-    trailing_window_filter,
     union_tagged_events,
+    window_counts_from_daily,
 )
 from featurekiln.plans.store import FeatureStore
 from featurekiln.runtime import path_exists
-from featurekiln.schemas import ATTRIBUTES, ENTITY_KEY, LOG_SCHEMAS, required_fields, stored_log_schema
+from featurekiln.schemas import ACTIVITY_DAILY, ATTRIBUTES, ENTITY_KEY, LOG_SCHEMAS, required_fields, stored_log_schema
 from featurekiln.sources.daily import replace_day_partition
 from featurekiln.streaming.sources import compact_partials, read_partials, write_batch
 
@@ -173,43 +173,42 @@ def _tagged(streams: dict[str, DataFrame]) -> DataFrame:
     return union_tagged_events(streams["search_log"], streams["pv_log"], streams["favorite_log"])
 
 
-def window_counts_stream(
+#: Micro-batches of partial counts after which they are folded into one.
+FOLD_EVERY = 50
+
+
+def activity_counts_stream(
     streams: dict[str, DataFrame],
     partials: str,
     checkpoint: str,
-    as_of: date,
-    lookback_days: int = 28,
     trigger: Trigger | None = None,
     after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Count each micro-batch's window rows per listing and store them as partials.
+    """Count each micro-batch's rows per listing and UTC day and store them as partials.
 
-    No row is dropped for lateness: the window has a start and no end.
+    The counts serve the window of any date (see ``current_window_counts``), and no row is dropped for lateness.
+    Every ``FOLD_EVERY`` batches the partials so far are folded, so readers never sum more than that many.
     """
-    events = trailing_window_filter(_tagged(streams), window_start(as_of, lookback_days))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(count_activity(batch), partials, batch_id)
+        dated = batch.withColumn("log_date", utc_date(F.col("timestamp")))
+        write_batch(count_activity(dated, [ENTITY_KEY, "log_date"]), partials, batch_id)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            compact_activity_counts(batch.sparkSession, partials)
         if after_batch is not None:
             after_batch(batch_id)
 
-    return _start(events, handle, checkpoint, trigger or {"availableNow": True})
-
-
-def _counts_schema() -> T.StructType:
-    fields = [T.StructField(ENTITY_KEY, T.StringType())] + [T.StructField(c, T.LongType()) for c in COUNT_COLUMNS]
-    return T.StructType(fields)
+    return _start(_tagged(streams), handle, checkpoint, trigger or {"availableNow": True})
 
 
-def current_window_counts(spark: SparkSession, partials: str) -> DataFrame:
-    """The running counts: partial counts summed over all batches (NULL stays NULL)."""
-    stored = read_partials(spark, partials, _counts_schema())
-    return stored.groupBy(ENTITY_KEY).agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
+def current_window_counts(spark: SparkSession, partials: str, as_of: date, lookback_days: int = 28) -> DataFrame:
+    """Trailing-window counts of a date from the running counts (NULL stays NULL)."""
+    return window_counts_from_daily(read_partials(spark, partials, ACTIVITY_DAILY), as_of, lookback_days)
 
 
-def compact_window_counts(spark: SparkSession, partials: str) -> int | None:
-    """Fold the window-count batches so far into one compaction (see ``compact_partials``)."""
-    return compact_partials(spark, partials, _counts_schema(), [ENTITY_KEY], COUNT_COLUMNS)
+def compact_activity_counts(spark: SparkSession, partials: str) -> int | None:
+    """Fold the partial counts so far into one compaction (see ``compact_partials``)."""
+    return compact_partials(spark, partials, ACTIVITY_DAILY, [ENTITY_KEY, "log_date"], COUNT_COLUMNS)
 
 
 def daily_features_stream(
@@ -232,12 +231,12 @@ def daily_features_stream(
     attributes = master.select(ENTITY_KEY, *ATTRIBUTES)
 
     def rebuild(_batch_id: int) -> None:
-        counts = current_window_counts(spark, partials)
+        counts = current_window_counts(spark, partials, as_of, lookback_days)
         rows = stamp_feature_rows(add_rates_and_score(left_join_counts(attributes, counts)), as_of, utc_midnight(as_of))
         replace_day_partition(rows, store.features, as_of)
 
     rebuild(-1)
-    return window_counts_stream(streams, partials, checkpoint, as_of, lookback_days, trigger, rebuild)
+    return activity_counts_stream(streams, partials, checkpoint, trigger, rebuild)
 
 
 def _activity_kind(source_log: str) -> F.Column:

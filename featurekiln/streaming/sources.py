@@ -90,7 +90,8 @@ def compact_partials(
     folded = read_partials(spark, partials, schema, upto=last).groupBy(*keys).agg(
         *[F.sum(c).cast("long").alias(c) for c in sums]
     )
-    folded.select(*schema.fieldNames()).write.mode("errorifexists").parquet(
+    # A compaction that an earlier run left unfinished is written again.
+    folded.select(*schema.fieldNames()).write.mode("overwrite").parquet(
         f"{partials.rstrip('/')}/_compacted/upto={last}"
     )
     return last

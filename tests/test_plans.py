@@ -41,6 +41,11 @@ def test_no_python_in_any_batch_query(spark, data_root):
         assert "EvalPython" not in plan and "InPandas" not in plan, name
 
 
+def test_each_reply_is_parsed_once(spark, data_root):
+    plan = _plan(catalog.widen_lookup_responses(spark, f"{data_root}/sf0.001"))
+    assert plan.count("from_json") == 1
+
+
 def test_top_listings_is_a_top_k(spark, data_root):
     plan = _plan(catalog.top_properties_by_impressions(spark, f"{data_root}/sf0.001"))
     assert "TakeOrderedAndProject" in plan

@@ -350,7 +350,7 @@ def test_snapshot_records_how_many_rows_it_has(spark, store):
     assert synced.version.rows == synced.rows.count() == 40
 
 
-@pytest.mark.parametrize("body", ['{"keyValues":{}} more', '{"keyValues":{}}}', "{'keyValues':{}}", "[1]", "null", "", '{"keyValues":{"fea'])
+@pytest.mark.parametrize("body", ['{"keyValues":{}} more', '{"keyValues":{}}}', "{'keyValues':{}}", "[1]", "null", "", '{"keyValues":{"fea', '{},"a":1', "{},{}", '{}],"a":[1', '{"a":NaN}'])
 def test_replies_that_are_not_one_json_object_are_quarantined(spark, body):
     from featurekiln.operators.replies import quarantined_replies
 

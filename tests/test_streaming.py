@@ -63,17 +63,17 @@ def test_window_counts_and_ingest_resume_without_double_counting(spark, tmp_path
     first, late = _batches()
     for n, rows in first.items():
         _land(spark, folder, n, rows, 1)
-    jobs.window_counts_stream(_streams(spark, folder), partials, checkpoint, AS_OF).awaitTermination()
+    jobs.activity_counts_stream(_streams(spark, folder), partials, checkpoint).awaitTermination()
     jobs.ingest_logs_stream(_streams(spark, folder), store, str(tmp_path / "ck-ingest"))
-    jobs.window_counts_stream(_streams(spark, folder), partials, checkpoint, AS_OF).awaitTermination()
+    jobs.activity_counts_stream(_streams(spark, folder), partials, checkpoint).awaitTermination()
     for n, rows in late.items():
         _land(spark, folder, n, rows, 2)
-    jobs.window_counts_stream(_streams(spark, folder), partials, checkpoint, AS_OF).awaitTermination()
+    jobs.activity_counts_stream(_streams(spark, folder), partials, checkpoint).awaitTermination()
     jobs.ingest_logs_stream(_streams(spark, folder), store, str(tmp_path / "ck-ingest"))
 
     everything = {n: spark.createDataFrame(first[n] + late[n], SCHEMAS[n]) for n in SCHEMAS}
     batch = window_activity_counts(everything["search_log"], everything["pv_log"], everything["favorite_log"], AS_OF)
-    assert sorted(tuple(r) for r in jobs.current_window_counts(spark, partials).collect()) == sorted(
+    assert sorted(tuple(r) for r in jobs.current_window_counts(spark, partials, AS_OF).collect()) == sorted(
         tuple(r) for r in batch.collect()
     )
     counts = {(r["log"], str(r["log_date"])): r["rows"] for r in jobs.stored_partition_counts(spark, store, list(SCHEMAS)).collect()}
@@ -167,21 +167,57 @@ def test_compaction_keeps_counts_exact_across_runs(spark, tmp_path):
     first, late = _batches()
     for n, rows in first.items():
         _land(spark, folder, n, rows, 1)
-    jobs.window_counts_stream(_streams(spark, folder), partials, checkpoint, AS_OF).awaitTermination()
+    jobs.activity_counts_stream(_streams(spark, folder), partials, checkpoint).awaitTermination()
     jobs.hourly_activity_stream(_streams(spark, folder), hourly, hourly_ck).awaitTermination()
-    folded = jobs.compact_window_counts(spark, partials)
-    assert folded is not None and jobs.compact_window_counts(spark, partials) == folded
+    folded = jobs.compact_activity_counts(spark, partials)
+    assert folded is not None and jobs.compact_activity_counts(spark, partials) == folded
     jobs.compact_hourly_activity(spark, hourly)
     for n, rows in late.items():
         _land(spark, folder, n, rows, 2)
-    jobs.window_counts_stream(_streams(spark, folder), partials, checkpoint, AS_OF).awaitTermination()
+    jobs.activity_counts_stream(_streams(spark, folder), partials, checkpoint).awaitTermination()
     jobs.hourly_activity_stream(_streams(spark, folder), hourly, hourly_ck).awaitTermination()
 
     everything = {n: spark.createDataFrame(first[n] + late[n], SCHEMAS[n]) for n in SCHEMAS}
     batch = window_activity_counts(everything["search_log"], everything["pv_log"], everything["favorite_log"], AS_OF)
     expected = sorted(tuple(r) for r in batch.collect())
-    assert sorted(tuple(r) for r in jobs.current_window_counts(spark, partials).collect()) == expected
-    jobs.compact_window_counts(spark, partials)
-    assert sorted(tuple(r) for r in jobs.current_window_counts(spark, partials).collect()) == expected
+    assert sorted(tuple(r) for r in jobs.current_window_counts(spark, partials, AS_OF).collect()) == expected
+    jobs.compact_activity_counts(spark, partials)
+    assert sorted(tuple(r) for r in jobs.current_window_counts(spark, partials, AS_OF).collect()) == expected
     total = jobs.current_hourly_activity(spark, hourly).agg(F.sum("events")).first()[0]
     assert total == sum(len(first[n]) + len(late[n]) for n in SCHEMAS)
+
+
+def test_one_stream_of_counts_serves_two_dates_and_folds_itself(spark, tmp_path, monkeypatch):
+    from featurekiln.streaming import sources
+
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 2)
+    folder, partials, checkpoint = str(tmp_path / "landing"), str(tmp_path / "counts"), str(tmp_path / "ck")
+    first, late = _batches()
+    for part, rows in enumerate([first, late, first, late]):
+        for n in SCHEMAS:
+            _land(spark, folder, n, rows[n], part)
+        jobs.activity_counts_stream(_streams(spark, folder), partials, checkpoint).awaitTermination()
+    assert sources._compactions(spark, partials) == [1, 3]
+    logs = [spark.createDataFrame((first[n] + late[n]) * 2, SCHEMAS[n]) for n in SCHEMAS]
+    for day in (AS_OF, date(2024, 3, 1)):
+        expected = sorted(tuple(r) for r in window_activity_counts(*logs, day).collect())
+        assert sorted(tuple(r) for r in jobs.current_window_counts(spark, partials, day).collect()) == expected != []
+
+
+def test_streamed_features_resume_and_equal_the_batch_build(spark, tmp_path):
+    from featurekiln.plans import jobs as batch_jobs
+    from featurekiln.sources.daily import read_daily
+    from tests.samples import master_df
+
+    folder, store = str(tmp_path / "landing"), FeatureStore(str(tmp_path / "store"))
+    master = master_df(spark, [("k0", 1, 1, 1, 1.0, "1K", "c", "w"), ("k2", 2, 2, 2, 2.0, "1K", "c", "w")])
+    first, late = _batches()
+    for part, rows in enumerate([first, late]):
+        for n in SCHEMAS:
+            _land(spark, folder, n, rows[n], part)
+        jobs.daily_features_stream(
+            _streams(spark, folder), master, store, store.reports("counts"), str(tmp_path / "ck"), AS_OF
+        ).awaitTermination()
+    logs = [spark.createDataFrame(first[n] + late[n], SCHEMAS[n]) for n in SCHEMAS]
+    built = batch_jobs.build_daily_features(FeatureStore(str(tmp_path / "batch")), batch_jobs.Activity(master, *logs), AS_OF)
+    assert sorted(map(tuple, read_daily(spark, store.features).collect())) == sorted(map(tuple, built.collect()))
