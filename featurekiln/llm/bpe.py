@@ -171,12 +171,20 @@ class BpeCodec:
         for pieces in portion:
             yield b"".join(map(self.known.__getitem__, pieces))
 
+    def encode_with_added(self, text: str, added_tokens: dict[str, int]) -> bytes:
+        """Packed ids of one text in which each of some further texts is one token."""
+        if not added_tokens:
+            return next(self.encode([text]))
+        parts = regex.split("(" + "|".join(map(regex.escape, sorted(added_tokens, key=len, reverse=True))) + ")", text)
+        between = self.encode(parts[::2])
+        return b"".join(added_tokens[part].to_bytes(4, "little") if i % 2 else next(between) for i, part in enumerate(parts))
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
 
 
 @lru_cache(maxsize=2)
-def _codec(path: str) -> BpeCodec:
+def codec_of(path: str) -> BpeCodec:
     return BpeCodec(read_ranks(path))
 
 
@@ -189,7 +197,7 @@ def encode_texts(documents: DataFrame, ranks_path: str, text_column: str = "text
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(ranks_path)
+        codec = codec_of(ranks_path)
         return pa.array(list(codec.encode(text.as_py() or "" for text in texts)), pa.binary())
 
     return documents.withColumn(ids_column, encode(F.col(text_column)))
@@ -200,7 +208,7 @@ def decode_texts(tokens: DataFrame, ranks_path: str, ids_column: str = "token_id
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(ranks_path)
+        codec = codec_of(ranks_path)
         return pa.array([codec.decode(packed or b"") for packed in ids.to_pylist()], pa.binary())
 
     return tokens.withColumn(bytes_column, decode(F.col(ids_column)))

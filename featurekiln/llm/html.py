@@ -28,14 +28,16 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Start tags that end an open element of the same group.
-CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
+#: Start tags that end open elements, up to the outermost of these that no other block element holds.
+CLOSES = {
+    "p": ("p",), "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "td": ("td", "th", "p"), "th": ("td", "th", "p"), "tr": ("tr", "td", "th", "p"),
+} | dict.fromkeys(("thead", "tbody", "tfoot"), ("thead", "tbody", "tfoot", "tr", "td", "th", "p"))
 #: Block starts that end an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 #: What an element around a block adds to the score for content.
 ELEMENT_SCORES = {
-    "article": 2.0, "main": 1.5, "nav": -6.0, "footer": -5.0, "aside": -6.0, "header": -2.5, "menu": -5.0, "dialog": -6.0, "fieldset": -4.0,
+    "article": 2.0, "main": 1.5, "p": 0.7, "nav": -6.0, "footer": -5.0, "aside": -6.0, "header": -2.5, "menu": -5.0, "dialog": -6.0, "fieldset": -4.0,
 }
 _names = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _word = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -58,7 +60,9 @@ CONTENT_ELSEWHERE = 0.25
 class Block:
     """A run of text between block boundaries."""
 
-    path: tuple[int, ...]
+    parent: int  #: number of the element around the one that holds the text
+    depth: int
+    shared: int  #: how many of the elements around it also hold the block before
     score: float
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
@@ -82,29 +86,35 @@ def _element_scores(name: str, attributes: str) -> tuple[float, float]:
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order; unclosed and misnested tags are tolerated."""
     blocks: list[Block] = []
-    stack = [("", 0, 0.0, ())]  # name, number, score and doubts with all elements around
-    number = links = 0
+    # Name, number of the innermost block element and of the one around it, their depth, score and doubts, and whether a heading.
+    stack = [("", 0, -1, 1, 0.0, (), False)]
+    number = links = shared = 0
     current: Block | None = None
     at, size = 0, len(html)
+    tags_end = html.rfind(">") + 1  # no tag is finished behind it
 
     def close(index: int) -> None:
-        nonlocal links
+        nonlocal links, shared
         links -= sum(name == "a" for name, *_ in stack[index:])
         del stack[index:]
+        shared = min(shared, stack[-1][3])
 
     while at < size:
-        found = _tag.search(html, at)
+        found = _tag.search(html, at, max(at, tags_end))
         text = html[at : found.start()] if found else _unfinished_tag.sub("", html[at:])
         if text and (current is not None or not text.isspace()):
             if current is None:
-                holders = [s for s in stack if s[0] not in INLINE]
-                current = Block(tuple(s[1] for s in holders), stack[-1][2], heading=holders[-1][0] in ("h1", "h2", "h3", "h4", "h5", "h6"), doubts=stack[-1][3])
+                _, _, parent, depth, score, doubts, heading = stack[-1]
+                current = Block(parent, depth, shared, score, heading=heading, doubts=doubts)
+                shared = depth
                 blocks.append(current)
             current.parts.append(text)
             current.link_chars += len(text) * (links > 0)
         if not found:
             break
         at = found.end()
+        if at == tags_end and found[0].startswith("<!--") and not found[0].endswith("-->"):
+            break  # a comment that nothing ends
         ending, name, attributes = found.groups()
         if name is None:
             continue
@@ -128,17 +138,21 @@ def text_blocks(html: str) -> list[Block]:
         if name in VOID or attributes.endswith("/"):
             continue
         ends = CLOSES.get(name, ()) or (("p",) if name in ENDS_PARAGRAPH else ())
+        outermost = 0
         for i in range(len(stack) - 1, 0, -1) if ends else ():
             if stack[i][0] in ends:
-                close(i)
-                break
-            if stack[i][0] not in INLINE:
+                outermost = i
+            elif stack[i][0] not in INLINE:
                 break
+        if outermost:
+            close(outermost)
         number += 1
         links += name == "a"
         score, doubt = _element_scores(name, attributes)
-        _, _, score_around, doubts = stack[-1]
-        stack.append((name, number, score_around + score, (*doubts, (number, doubt)) if doubt else doubts))
+        _, element, parent, depth, score_around, doubts, heading = stack[-1]
+        if name not in INLINE:
+            element, parent, depth, heading = number, element, depth + 1, name in ("h1", "h2", "h3", "h4", "h5", "h6")
+        stack.append((name, element, parent, depth, score_around + score, (*doubts, (number, doubt)) if doubt else doubts, heading))
     return blocks
 
 
@@ -233,11 +247,9 @@ def smoothness_edges(blocks: list[Block]) -> list[tuple[int, int, float]]:
     """Edges between neighbours, and from each block to the next one with the same parent."""
     edges, last = [], {}
     for i, block in enumerate(blocks):
-        parent = block.path[:-1]
+        parent = block.parent
         if i:
-            other = blocks[i - 1].path
-            shared = next((k for k, (a, b) in enumerate(zip(block.path, other)) if a != b), min(len(block.path), len(other)))
-            distance = len(block.path) + len(other) - 2 * shared
+            distance = block.depth + blocks[i - 1].depth - 2 * block.shared
             edges.append((i - 1, i, SMOOTHNESS / max(1, distance - 1) ** 2))
         if last.get(parent, i - 1) != i - 1:
             edges.append((last[parent], i, SMOOTHNESS / 2))

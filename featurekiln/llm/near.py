@@ -3,7 +3,9 @@
 A linked pair differs in at most a seventh of its shingles, counted over both.  Within a band of set
 sizes the shingles are dealt into one part more than a linked pair can have differences, so some part
 is the same in both; each part is sketched by the XOR of its hashes, and equal sketches meet in a join.
-Documents under one sketch are paired along a random order and with its first one, not all with all.
+Copies that one task reads together are verified at once.  Of many documents under one sketch, each is paired with
+the smallest and with the next smaller one, not all with all: where documents share a template and differ in the
+rest, the smallest is the closest to every other.
 A parity bit per hash slot gives longer sketches: two of them differ in no more bits than their sets
 differ in shingles, which rules out most false pairs.  The rest are verified on the full sets, one pair
 for each document first, then more, and pairs that other links have joined meanwhile are skipped.
@@ -34,7 +36,10 @@ TRIED = (1, 4)
 #: Bits of the filter that picks the documents to verify; it only saves work, whatever its size.
 FILTER_BITS = 1 << 26
 
-MEASURED = "id long, n long, node long, parity binary, bucket int, keys binary, nodes binary, pairs binary"
+#: Documents under one key that are all compared with each other; of more, each is paired with the smallest and the next smaller.
+ALL_PAIRS = 6
+
+MEASURED = "id long, n long, node long, parity binary, bucket int, keys binary, nodes binary, sizes binary, links binary"
 SETS = "node long, hashes binary"
 
 
@@ -83,21 +88,50 @@ def parity_difference(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ folded).sum())
 
 
-def _meet(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs among the nodes under each key, and the place of each key's first node."""
-    order = np.lexsort((mixed(nodes.view(np.uint64) ^ keys), keys))
+def _meet(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs among the nodes under each key, the order of the entries by key and size, and in it each one's smallest node."""
+    order = np.lexsort((mixed(nodes.view(np.uint64) ^ keys), sizes, keys))
     keys, nodes = keys[order], nodes[order]
-    new = np.concatenate([[True], keys[1:] != keys[:-1]])
-    first = np.flatnonzero(new)
-    leader = nodes[np.repeat(first, np.diff(np.append(first, len(keys))))]
-    rest = np.flatnonzero(~new)
-    pairs = np.concatenate([np.stack([nodes[rest], leader[rest]], 1), np.stack([nodes[rest], nodes[rest - 1]], 1)])
-    pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], 1), axis=0) if len(pairs) else pairs
-    return pairs, order[first]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    members = np.diff(np.append(first, len(keys)))
+    leader, few = np.repeat(nodes[first], members), np.repeat(members <= ALL_PAIRS, members)
+    pairs = [np.stack([nodes, leader], 1)]
+    for apart in range(1, ALL_PAIRS):
+        together = keys[apart:] == keys[:-apart]
+        if apart > 1:
+            together &= few[apart:]
+        pairs.append(np.stack([nodes[apart:][together], nodes[:-apart][together]], 1))
+    pairs = np.concatenate(pairs)
+    pairs = np.sort(pairs[pairs[:, 0] != pairs[:, 1]], 1)
+    return np.unique(pairs, axis=0) if len(pairs) else pairs, order, leader
+
+
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets have a similarity of 0.75 or more."""
+    if 4 * min(len(x), len(y)) < 3 * max(len(x), len(y)):
+        return False
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= 75 * (len(x) + len(y) - common)
+
+
+def _join_here(pairs: np.ndarray, sets: dict[int, np.ndarray]) -> dict[int, int]:
+    """Verify pairs whose sets are at hand; every linked node and the one that stands for its group."""
+    root: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while (above := root.get(node, node)) != node:
+            root[node] = node = root.get(above, above)
+        return node
+
+    for a, b in pairs.tolist():
+        one, other = find(a), find(b)
+        if one != other and similar(sets[a], sets[b]):
+            root[one] = other
+    return {node: find(node) for node in list(root)}
 
 
 def _measure(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    names = ["id", "n", "node", "parity", "bucket", "keys", "nodes", "pairs"]
+    names = ["id", "n", "node", "parity", "bucket", "keys", "nodes", "sizes", "links"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words in portions(batches, PORTION_WORDS, bytes.lower):
@@ -105,7 +139,7 @@ def _measure(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             node = [_node(s) if len(s) else None for s in sets]
             none = pa.nulls(len(sets), pa.binary())
             yield pa.record_batch(
-                [rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(node, pa.int64()), pa.array([parity(s) if len(s) else None for s in sets], pa.binary()), pa.nulls(len(sets), pa.int32()), none, none, none],
+                [rows.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(node, pa.int64()), pa.array([parity(s) if len(s) else None for s in sets], pa.binary()), pa.nulls(len(sets), pa.int32()), none, none, none, none],
                 names=names,
             )
             different = {k: s for k, s in zip(node, sets) if len(s) > 2}  # smaller sets are linked with equal ones only
@@ -113,22 +147,36 @@ def _measure(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             if not keys:
                 continue
             nodes = np.repeat(np.array([k for _, k in keys]), [len(s) for s, _ in keys])
+            sizes = np.repeat(np.array([len(different[k]) for _, k in keys], np.int32), [len(s) for s, _ in keys])
             keys = np.concatenate([s for s, _ in keys])
-            # Only the first document of each key goes on, so a common key costs a bucket one entry per portion.
-            pairs, first = _meet(keys, nodes)
-            keys, nodes = keys[first], nodes[first]
+            pairs, order, leader = _meet(keys, nodes, sizes)
+            groups = _join_here(pairs, different)
+            keys, nodes, sizes = keys[order], nodes[order], sizes[order]
+            if groups:
+                # Of a group joined here only the smallest document under a key goes on, so a key that many copies
+                # share costs a bucket one entry per portion.
+                of = np.fromiter(groups, np.int64, len(groups))
+                roots, by_node = np.fromiter(groups.values(), np.int64, len(groups)), np.argsort(of)
+                of, roots = of[by_node], roots[by_node]
+
+                def root(x: np.ndarray) -> np.ndarray:
+                    at = np.minimum(np.searchsorted(of, x), len(of) - 1)
+                    return np.where(of[at] == x, roots[at], x)
+
+                on = (nodes == leader) | (root(nodes) != root(leader))
+                keys, nodes, sizes = keys[on], nodes[on], sizes[on]
             bucket = (keys % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             named, where = np.unique(bucket[order], return_index=True)
-            of = [order[a:b] for a, b in zip(where, np.append(where[1:], len(order)))]
+            of_bucket = [order[a:b] for a, b in zip(where, np.append(where[1:], len(order)))]
             empty = lambda kind: pa.nulls(len(named), kind)
+            links = np.array(list(groups.items()), np.int64).tobytes()
             yield pa.record_batch(
                 [
                     *map(empty, (pa.int64(), pa.int64(), pa.int64(), pa.binary())),
                     pa.array(named),
-                    pa.array([keys[o].tobytes() for o in of]),
-                    pa.array([nodes[o].tobytes() for o in of]),
-                    pa.array([pairs.tobytes(), *[b""] * (len(named) - 1)]),
+                    *[pa.array([values[o].tobytes() for o in of_bucket]) for values in (keys, nodes, sizes)],
+                    pa.array([links or None, *[None] * (len(named) - 1)], pa.binary()),
                 ],
                 names=names,
             )
@@ -140,11 +188,16 @@ def _join_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = [b for b in batches if b.num_rows]
     column = lambda k, kind: np.frombuffer(b"".join(x for b in parts for x in b.column(k).to_pylist()), kind)
     if parts:
-        pairs, _ = _meet(column(0, np.uint64), column(1, np.int64))
-        pairs = np.concatenate([pairs.reshape(-1, 2), column(2, np.int64).reshape(-1, 2)])
+        pairs, _, _ = _meet(column(0, np.uint64), column(1, np.int64), column(2, np.int32))
         yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        links = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64).reshape(-1, 2)
+        yield pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["node", "root"])
+
+
 @F.arrow_udf(T.BooleanType())
 def _may_link(n: pa.Array, m: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
     rows = zip(n.to_pylist(), m.to_pylist(), a.to_pylist(), b.to_pylist())
@@ -153,12 +206,8 @@ def _may_link(n: pa.Array, m: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.BooleanType())
 def _linked(a: pa.Array, b: pa.Array) -> pa.Array:
-    out = []
-    for s, t in zip(a.to_pylist(), b.to_pylist()):
-        x, y = np.frombuffer(s, np.uint64), np.frombuffer(t, np.uint64)
-        common = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(100 * common >= 75 * (len(x) + len(y) - common))
-    return pa.array(out, pa.bool_())
+    # One pair at a time: lists would copy the sets of the whole batch.
+    return pa.array([similar(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair)) for pair in zip(a, b)], pa.bool_())
 
 
 def _sets_of(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -199,15 +248,15 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     texts.mapInArrow(_measure(buckets), MEASURED).write.parquet(f"{folder}/measured")
     measured = spark.read.schema(MEASURED).parquet(f"{folder}/measured")
     rows = measured.where("bucket is null").select("id", "n", "node", "parity")
-    keys = measured.where("bucket is not null").select("bucket", "keys", "nodes", "pairs")
-    pairs = keys.repartition(buckets, "bucket").select("keys", "nodes", "pairs").mapInArrow(_join_keys, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    keys = measured.where("bucket is not null").select("bucket", "keys", "nodes", "sizes")
+    pairs = keys.repartition(buckets, "bucket").select("keys", "nodes", "sizes").mapInArrow(_join_keys, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("shared"))
     nodes = rows.where("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("parity").alias("parity"))
     ends = [nodes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("parity").alias(f"parity_{c}")) for c in "ab"]
     pairs = pairs.join(ends[0], "a").join(ends[1], "b").where(_may_link("n_a", "n_b", "parity_a", "parity_b")).select("a", "b", "shared").checkpoint()
     texts.select("text").mapInArrow(_sets_of(_filter_of(pairs)), SETS).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(SETS).parquet(f"{folder}/sets").dropDuplicates(["node"])
 
-    groups = spark.createDataFrame([], "node long, root long")
+    groups = connected_components(measured.where("links is not null").select("links").mapInArrow(_unpacked, "node long, root long"))
     # A pair is tried for its larger or its smaller node, at random, so no node has to wait for all its pairs.
     turn = F.when(F.xxhash64("a", "b") % 2 == 0, F.col("a")).otherwise(F.col("b"))
     place = F.row_number().over(Window.partitionBy("turn").orderBy(F.desc("shared"), "a", "b"))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.llm.bpe import SPLIT_PATTERN, read_ranks
+from featurekiln.llm.bpe import SPLIT_PATTERN, codec_of, read_ranks
 from featurekiln.runtime import new_work_dir
 
 #: A sequence with at most this share of its room left is final.
@@ -36,6 +36,14 @@ def _encoding(ranks_path: str, added_tokens: tuple[tuple[str, int], ...]) -> tik
     return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens=dict(added_tokens))
 
 
+def token_ids(text: str, ranks_path: str, added_tokens: tuple[tuple[str, int], ...]) -> np.ndarray:
+    """Ids of a whole text."""
+    try:
+        return _encoding(ranks_path, added_tokens).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # The library's pattern matcher gives up on a very long run of white space.
+        return np.frombuffer(codec_of(ranks_path).encode_with_added(text, dict(added_tokens)), "<u4")
+
+
 def cut_pieces(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]:
     """(piece, start, length, crc32) of token ids: full pieces, after a shorter first one if need be."""
     n = len(ids)
@@ -78,9 +86,9 @@ def _first_round(
     end = np.array([end_id], np.uint32)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, parts = _encoding(ranks_path, added_tokens), []
+        parts = []
         for batch in batches:
-            pieces = [cut_pieces(np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end), capacity) for text in batch.column(1).to_pylist()]
+            pieces = [cut_pieces(np.append(token_ids(text or "", ranks_path, added_tokens), end), capacity) for text in batch.column(1).to_pylist()]
             cut = np.array([p for of_doc in pieces for p in of_doc], np.int64).reshape(-1, 4)
             doc = pa.array(np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]))
             parts.append((batch.column(0).take(doc), cut))

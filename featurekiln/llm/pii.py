@@ -137,19 +137,19 @@ def _spans(texts: pa.Array) -> pa.Array:
     return pa.array([[dict(zip(names, span)) for span in find_spans(text)] if text else [] for text in map(pa.StringScalar.as_py, texts)], kind)
 
 
+def masked(text: str) -> str:
+    """The text with each span replaced by its kind."""
+    parts, at = [], 0
+    for kind, start, end, _ in sorted(find_spans(text), key=lambda span: (span[1], -span[2])):
+        if start >= at:
+            parts += [text[at:start], f"<{kind.upper()}>"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 @F.arrow_udf(T.StringType())
-def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, found in zip(map(pa.StringScalar.as_py, texts), spans.to_pylist()):
-        if found:
-            parts, at = [], 0
-            for span in sorted(found, key=lambda s: (s["start"], -s["end"])):
-                if span["start"] >= at:
-                    parts += [text[at : span["start"]], f"<{span['kind'].upper()}>"]
-                at = max(at, span["end"])
-            text = "".join([*parts, text[at:]])
-        out.append(text)
-    return pa.array(out, pa.string())
+def _masked(texts: pa.Array) -> pa.Array:
+    return pa.array([text and masked(text) for text in map(pa.StringScalar.as_py, texts)], pa.string())
 
 
 def find_personal_data(documents: DataFrame, text_column: str = "text", spans_column: str = "pii_spans") -> DataFrame:
@@ -162,8 +162,7 @@ def find_personal_data(documents: DataFrame, text_column: str = "text", spans_co
 
 def mask_personal_data(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """Replace every span found in the text by its kind, such as ``<EMAIL>``; rows and other columns stay."""
-    text = F.col(text_column)
-    return documents.withColumn(text_column, _masked(text, _spans(text)))
+    return documents.withColumn(text_column, _masked(F.col(text_column)))
 
 
 def spans_of(spans: Column, kind: str) -> Column:

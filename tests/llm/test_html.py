@@ -47,6 +47,28 @@ def test_names_of_wrappers_do_not_hide_the_article():
         assert main_text(page) == "\n".join([said] * 3), page
 
 
+def test_pages_without_telling_elements_keep_their_article():
+    said = "The river carries every stone a little further each spring."
+    menu = '<ul><li><a href="/">Home page</a></li><li><a href="/b">All the news</a></li></ul>'
+    linked = f'<p><a href="/stones">{said}</a></p>'
+    page = f"<body>{menu}{f'<p>{said}</p>' * 3}{linked}{f'<p>{said}</p>' * 3}</body>"
+    assert main_text(page) == "\n".join([said] * 7)
+    short = "The river has many cold stones."
+    assert main_text(f"<body>{menu}<h1>Stones</h1>{f'<p>{short}</p>' * 30}</body>") == "\n".join(["Stones", *[short] * 30])
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    from time import process_time
+
+    began = process_time()
+    rows = main_text("<article><table>" + "<tr><td>one cell of this row<td>and another" * 20_000 + "</table>")
+    assert rows.count("\n") == 39_999
+    for opened in ("<a ", "<b>x ", "<div>x ", '<a b="x '):
+        main_text(opened * 20_000)
+    assert main_text("<p>" + "some words of an article that go on and on " * 3 + "<!-- <p>never ended") == ("some words of an article that go on and on " * 3).strip()
+    assert process_time() - began < 20
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(200):

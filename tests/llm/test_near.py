@@ -55,6 +55,17 @@ def test_matches_a_comparison_of_all_pairs(spark, monkeypatch, portion):
     assert sorted(map(tuple, got), key=repr) == sorted(plain(rows), key=repr)
 
 
+@pytest.mark.parametrize("portion", [1_000_000, 3000])
+def test_a_linked_pair_among_many_pages_of_one_template(spark, monkeypatch, portion):
+    """All pages share 100 shingles.  Two have few of their own and are linked; all others are just too different."""
+    monkeypatch.setattr(near, "PORTION_WORDS", portion)
+    template = " ".join(f"t{i}" for i in range(104))
+    rows = [(i, template + "".join(f" p{i}w{k}" for k in range(15 if i in (57, 311) else 20)), "en", "a", 1) for i in range(400)]
+    got = near.near_copies(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert sorted(map(tuple, got)) == sorted(plain(rows))
+    assert [r[0] for r in got if r[0] != r[2]] == [311]
+
+
 def test_sketches_bound_the_difference_from_below():
     rng = np.random.default_rng(3)
     for n in (5, 60, 130, 1000, 5000):

@@ -23,6 +23,7 @@ def test_pieces_rebuild_every_document(spark):
     rng = random.Random(2)
     rows = odd_rows() + [(100 + i, random_text(rng, rng.choice([5, 40, 90, 400])), "en", "a", 1) for i in range(300)]
     rows += [(500, "one<|endoftext|>two <|endoftext|>\n<|endoftext|", "en", "a", 1), (501, "<|endoftext|>" * 300, "en", "a", 1)]
+    rows += [(502, "a" + " " * 1_000_000 + "b<|endoftext|> c", "en", "a", 1), (503, "a" + "\n" * 400_000 + "b", "en", "a", 1)]
     documents = spark.createDataFrame(rows, SCHEMA).repartition(6)
     got = packing.pack_documents(documents, PATH, capacity=256, added_tokens=read_added_tokens(SAME)).collect()
     tokenizer = Tokenizer.from_file(SAME)
