@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekiln.functions.keylists import strip_space
-from featurekiln.functions.timeutil import window_start
+from featurekiln.functions.timeutil import utc_date, window_start
+from featurekiln.operators.lookup import day_snapshots
 from featurekiln.operators.positions import ordered_positions
 from featurekiln.operators.window import trailing_window_filter
-from featurekiln.schemas import ENTITY_KEY
+from featurekiln.schemas import ENTITY_KEY, FEATURES
 
 ATTRIBUTES = ["rent", "walk_min", "age_years", "area_m2"]
 
@@ -73,16 +74,13 @@ def relative_rents(master: DataFrame) -> DataFrame:
     )
 
 
-def clicks_by_rank(search: DataFrame, pv: DataFrame, as_of: date, lookback_days: int = 28, minutes: int = 30) -> DataFrame:
-    """How often listings are opened at each position of the search results.
+def credited_views(search: DataFrame, pv: DataFrame, minutes: int = 30) -> DataFrame:
+    """Page views credited to impressions: property_id, ``shown`` (time in microseconds and rank) and views.
 
-    A page view is credited to the newest impression of its listing at most ``minutes`` older; of
-    impressions at the same instant the smallest rank wins.  Both logs are cut into slices of that
-    length, and an impression also stands in the slice after its own, so a busy listing is spread
-    over many tasks.
+    A page view belongs to the newest impression of its listing at most ``minutes`` older; of impressions at the
+    same instant the smallest rank wins.  Both logs are cut into slices of that length, and an impression
+    also stands in the slice after its own, so a busy listing is spread over many tasks.
     """
-    start = window_start(as_of, lookback_days)
-    search, pv = trailing_window_filter(search, start), trailing_window_filter(pv, start)
     length = minutes * 60_000_000
     time = F.unix_micros("timestamp")
     slice_ = F.floor(time / F.lit(length))
@@ -97,10 +95,59 @@ def clicks_by_rank(search: DataFrame, pv: DataFrame, as_of: date, lookback_days:
     viewed = pv.groupBy(ENTITY_KEY, "timestamp").agg(F.count(F.lit(1)).alias("views"))
     viewed = viewed.select(ENTITY_KEY, time.alias("time"), slice_.alias("slice"), F.lit(None).cast(shown.schema["shown"].dataType).alias("shown"), "views")
     up_to_now = Window.partitionBy(ENTITY_KEY, "slice").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    newest = shown.unionByName(viewed).withColumn("newest", F.last("shown", ignorenulls=True).over(up_to_now))
-    credited = newest.where((F.col("views") > 0) & (F.col("time") - F.col("newest.time") <= length))
-    counts = search.select("rank", F.lit(1).cast("long").alias("impressions"), F.lit(0).cast("long").alias("page_views")).unionByName(
-        credited.select("newest.rank", F.lit(0).cast("long").alias("impressions"), F.col("views").alias("page_views"))
+    newest = shown.unionByName(viewed).withColumn("shown", F.last("shown", ignorenulls=True).over(up_to_now))
+    return newest.where((F.col("views") > 0) & (F.col("time") - F.col("shown.time") <= length)).select(ENTITY_KEY, "shown", "views")
+
+
+def _clicks(search: DataFrame, pv: DataFrame, as_of: date, lookback_days: int, minutes: int, by: list[str]) -> DataFrame:
+    """Impressions of the window and the page views credited to them."""
+    start = window_start(as_of, lookback_days)
+    search, pv = trailing_window_filter(search, start), trailing_window_filter(pv, start)
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    counts = search.select(ENTITY_KEY, "rank", one.alias("impressions"), none.alias("page_views")).unionByName(
+        credited_views(search, pv, minutes).select(ENTITY_KEY, "shown.rank", none.alias("impressions"), F.col("views").alias("page_views"))
     )
-    totals = counts.groupBy("rank").agg(F.sum("impressions").alias("impressions"), F.sum("page_views").alias("page_views"))
+    return counts.groupBy(*by).agg(F.sum("impressions").alias("impressions"), F.sum("page_views").alias("page_views"))
+
+
+def clicks_by_rank(search: DataFrame, pv: DataFrame, as_of: date, lookback_days: int = 28, minutes: int = 30) -> DataFrame:
+    """How often listings are opened at each position of the search results (see ``credited_views``)."""
+    totals = _clicks(search, pv, as_of, lookback_days, minutes, ["rank"])
     return totals.withColumn("ctr", F.col("page_views") / F.col("impressions"))
+
+
+def position_adjusted_clicks(search: DataFrame, pv: DataFrame, as_of: date, lookback_days: int = 28, minutes: int = 30) -> DataFrame:
+    """Each listing's page views against those that its positions in search results would lead one to expect.
+
+    An impression is expected to be opened as often as all impressions of its rank are.  ``adjusted_ctr`` is 1 for a listing
+    opened just as often as that, and NULL if nothing was expected.
+    """
+    by_listing = _clicks(search, pv, as_of, lookback_days, minutes, [ENTITY_KEY, "rank"])
+    by_rank = by_listing.groupBy(F.col("rank").alias("_rank")).agg((F.sum("page_views") / F.sum("impressions")).alias("ctr"))
+    rated = by_listing.join(by_rank, F.col("rank").eqNullSafe(F.col("_rank")))
+    totals = rated.groupBy(ENTITY_KEY).agg(
+        F.sum("impressions").alias("impressions"),
+        F.sum("page_views").alias("page_views"),
+        F.sum(F.col("impressions") * F.col("ctr")).alias("expected_views"),
+    )
+    expected = F.when(F.col("expected_views") != 0, F.col("expected_views"))
+    return totals.withColumn("adjusted_ctr", F.col("page_views") / expected)
+
+
+def ranking_examples(search: DataFrame, pv: DataFrame, features: DataFrame, minutes: int = 30) -> DataFrame:
+    """Every search impression with whether it was opened and the listing's features as known before that day.
+
+    ``opened`` tells whether a page view was credited to the impression; those of a listing at the same instant share it.
+    The features are the newest of an earlier UTC date, however old; listing-days stored more than once are
+    ignored.  They are looked up once per listing and day, not once per impression.
+    """
+    opened = credited_views(search, pv, minutes).select(ENTITY_KEY, F.col("shown.time").alias("_time"), F.lit(True).alias("opened")).distinct()
+    shown = search.withColumns({"_time": F.unix_micros("timestamp"), "_day": utc_date(F.col("timestamp"))})
+
+    stored = day_snapshots(features).select(ENTITY_KEY, F.col("event_date").alias("_day"), F.struct(F.col("event_date").alias("feature_date"), *FEATURES).alias("known"))
+    earlier = Window.partitionBy(ENTITY_KEY).orderBy(F.unix_date("_day")).rangeBetween(Window.unboundedPreceding, -1)
+    asked = shown.select(ENTITY_KEY, "_day").distinct().withColumn("_asked", F.lit(True))
+    known = asked.unionByName(stored, allowMissingColumns=True).withColumn("known", F.last("known", ignorenulls=True).over(earlier))
+    known = known.where("_asked").drop("_asked")
+    joined = shown.join(opened, [ENTITY_KEY, "_time"], "left").join(known, [ENTITY_KEY, "_day"], "left")
+    return joined.select(*search.columns, F.coalesce("opened", F.lit(False)).alias("opened"), "known.*")

@@ -194,6 +194,11 @@ def ingest_favorite_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, "favorite_log")
 
 
+def clean_activity_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All logs with repeated rows once and miswritten actions mended; rows dated after NOW are set aside."""
+    return jobs.clean_activity_logs(fresh_store(spark, "clean"), log_tables(spark, tables_dir), NOW)
+
+
 def reload_property_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stored master with the folder's master."""
     return jobs.reload_property_master(fresh_store(spark, "master"), read_table(spark, tables_dir, "property_master"))
@@ -390,6 +395,18 @@ def relative_rent_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.relative_rents(read_table(spark, tables_dir, "property_master"))
 
 
+def position_adjusted_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's page views against what its positions in the search results would lead one to expect."""
+    logs = log_tables(spark, tables_dir)
+    return listings.position_adjusted_clicks(logs["search_log"], logs["pv_log"], AS_OF, LOOKBACK_DAYS)
+
+
+def build_ranking_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search impression with the listing's features as known before that day, and whether it was opened."""
+    logs = log_tables(spark, tables_dir)
+    return listings.ranking_examples(logs["search_log"], logs["pv_log"], feature_table(spark, tables_dir))
+
+
 def co_viewed_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing the ten listings that most users viewed within 30 minutes of it."""
     return viewing.co_viewed_listings(read_table(spark, tables_dir, "pv_log"), AS_OF, LOOKBACK_DAYS)

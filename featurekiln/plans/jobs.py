@@ -25,6 +25,7 @@ from featurekiln.functions.timeutil import (
     utc_date,
     utc_midnight,
 )
+from featurekiln.operators.cleaning import clean_log, split_future_rows
 from featurekiln.operators.compare import agreement_by_column
 from featurekiln.operators.expand import MADE_COLUMNS, MADE_EVENTS, expand_counts_to_events
 from featurekiln.operators.features import add_rates_and_score, compute_daily_features, stamp_feature_rows
@@ -504,6 +505,23 @@ def ingest_log(store: FeatureStore, name: str, raw: DataFrame) -> DataFrame:
     return store.read_log(raw.sparkSession, name)
 
 
+def clean_activity_logs(store: FeatureStore, logs: dict[str, DataFrame], now: datetime) -> DataFrame:
+    """Store each log cleaned (see ``clean_log``) and split by UTC day; returns the rows of all logs.
+
+    Rows dated after ``now`` go to the log's quarantine as they are, repeats included.  The given logs stay untouched.
+    """
+    cleaned = []
+    for name, raw in logs.items():
+        present, future = split_future_rows(raw, now)
+        future.write.mode("overwrite").parquet(store.quarantine(name))
+        stored = ingest_log(store, name, clean_log(present)).drop("log_date")
+        cleaned.append(stored.withColumn("log", F.lit(name)))
+    every = cleaned[0]
+    for rows in cleaned[1:]:
+        every = every.unionByName(rows, allowMissingColumns=True)
+    return every.select("log", "search_id", ENTITY_KEY, "query", "rank", USER_KEY, "action", "timestamp")
+
+
 def reload_property_master(store: FeatureStore, rows: DataFrame) -> DataFrame:
     """Replace the listing master, keeping its declared schema.
 
