@@ -118,6 +118,17 @@ def host_mixes(hosts: DataFrame, languages: list[str]) -> DataFrame:
     return joined.select("host", F.array(*mixes).alias("mix"))
 
 
+def unused_names(table: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores before those that the table has already."""
+    taken = {c.lower() for c in table.columns}
+    free = []
+    for name in names:
+        while name in taken:
+            name = f"_{name}"
+        free.append(name)
+    return free
+
+
 def identify_language(
     documents: DataFrame, text_column: str = "text", declared_column: str = "lang", host_column: str = "source", min_probability: float = 0.5
 ) -> DataFrame:
@@ -138,31 +149,32 @@ def identify_language(
     evidence = _text_evidence(F.col(text_column), table)
     folder = new_work_dir(spark, "language")
     host_mixes(documents.select(host.alias("host"), suffix.alias("suffix"), evidence.alias("evidence")), languages).write.parquet(folder)
-    mixes = spark.read.parquet(folder).select(F.col("host").alias("_host"), F.col("mix").alias("_mix"))  # its size on disk lets the planner choose the join
+    host_name, mix_name, evidence_name, fused_name, best_name = unused_names(documents, "host", "mix", "evidence", "fused", "best")
+    mixes = spark.read.parquet(folder).select(F.col("host").alias(host_name), F.col("mix").alias(mix_name))  # its size on disk lets the planner choose the join
 
     others = max(1, len(languages) - 1)
     agrees = lambda hint, lang, true: F.when(hint == lang, F.lit(np.log10(true).item())).otherwise(np.log10((1 - true) / others).item())
     declared = F.col(declared_column).cast("string")
     hint = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair])[suffix]
-    rows = documents.withColumns({"_evidence": evidence, "_host": host}).join(mixes, "_host", "left")
+    rows = documents.withColumns({evidence_name: evidence, host_name: host}).join(mixes, host_name, "left")
     fused = F.array(
         *[
-            F.col("_evidence")[i]
-            + F.coalesce(F.col("_mix")[i], F.lit(0.0))
+            F.col(evidence_name)[i]
+            + F.coalesce(F.col(mix_name)[i], F.lit(0.0))
             + F.when(declared.isin(languages), agrees(declared, lang, DECLARED_TRUE)).otherwise(0.0)
             + F.when(hint.isin(languages), agrees(hint, lang, SUFFIX_TRUE)).otherwise(0.0)
             for i, lang in enumerate(languages)
         ]
     )
-    rows = rows.withColumn("_fused", fused)
-    rows = rows.withColumn("_fused", F.transform("_fused", lambda x: x - F.array_max("_fused")))
-    ranked = F.array(*[F.struct(share.alias("p"), F.lit(lang).alias("lang")) for share, lang in zip(_shares(F.col("_fused"), languages), languages)])
-    rows = rows.withColumn("_best", F.array_max(ranked))
+    rows = rows.withColumn(fused_name, fused)
+    rows = rows.withColumn(fused_name, F.transform(fused_name, lambda x: x - F.array_max(fused_name)))
+    ranked = F.array(*[F.struct(share.alias("p"), F.lit(lang).alias("lang")) for share, lang in zip(_shares(F.col(fused_name), languages), languages)])
+    rows = rows.withColumn(best_name, F.array_max(ranked))
     readable = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
-    probability = F.when(readable, F.col("_best")["p"]).otherwise(0.0)
+    probability = F.when(readable, F.col(best_name)["p"]).otherwise(0.0)
     return rows.select(
         *[F.col(f"`{c}`") for c in documents.columns],
-        F.when(readable, F.col("_best")["lang"]).otherwise("und").alias("language"),
+        F.when(readable, F.col(best_name)["lang"]).otherwise("und").alias("language"),
         probability.alias("language_probability"),
         (probability >= min_probability).alias("language_kept"),
     )

@@ -43,3 +43,12 @@ def test_odd_rows_and_unlabelled_tables(spark):
     bare = identify_language(spark.createDataFrame([(1, "some text", None, None, None)], SCHEMA)).first()
     assert (bare.language, bare.language_kept) == ("und", False)
     assert identify_language(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_other_columns_may_have_any_name(spark):
+    rows = [(i, text, lang, "news.example.de", i, i, i, i, i) for i, (text, lang) in enumerate([("der Fluss und die Steine", "de"), ("the river and the stones", "en")] * 3)]
+    names = ["host", "mix", "_mix", "evidence", "Best"]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} long" for n in names))
+    got = identify_language(table).orderBy("doc_id").collect()
+    assert [[r[n] for n in names] for r in got] == [[i] * 5 for i in range(6)]
+    assert [r["language"] for r in got] == ["de", "en"] * 3
