@@ -15,9 +15,10 @@ from featurekiln.llm.queries import read_documents
 from featurekiln.runtime import new_work_dir
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, which only rows equal in every column share, whatever their ids."""
-    return docs.withColumn("_row", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
+def _with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a column that only rows equal in every other column share, whatever their ids, and tell its name."""
+    (name,) = language.unused_names(docs, "row")
+    return docs.withColumn(name, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])), name
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,16 +28,16 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    keyed = _with_row_key(docs)
-    kept = copies.find_copies(keyed, id_column="_row").where("kept").select("_row")
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    keyed, row = _with_row_key(docs)
+    kept = copies.find_copies(keyed, id_column=row).where("kept").select(row)
+    return keyed.join(kept, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    keyed = _with_row_key(docs)
-    kept = near.near_copies(keyed, id_column="_row").where("_row = component_id").select("_row")
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    keyed, row = _with_row_key(docs)
+    kept = near.near_copies(keyed, id_column=row).where(F.col(row) == F.col("component_id")).select(row)
+    return keyed.join(kept, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
