@@ -1,4 +1,4 @@
-"""Reports about listings: attribute history, rents within a ward, clicks by search rank."""
+"""Reports about listings: attribute history, rents and demand within a ward, clicks by search rank."""
 
 from __future__ import annotations
 
@@ -74,6 +74,29 @@ def relative_rents(master: DataFrame) -> DataFrame:
     )
 
 
+def ward_demand(search: DataFrame, master: DataFrame, as_of: date, lookback_days: int = 28) -> DataFrame:
+    """Per ward of the master: searches of the window that name it, its listings, and searches per listing.
+
+    A search names a ward if any of its queries contains the ward's text; case is ignored.  Each query is cut into
+    pieces as long as ward names are, and the pieces are joined with the names, so no query is compared with every ward.
+    """
+    wards = master.select(F.lower(strip_space(F.col("ward"))).alias("ward"), ENTITY_KEY).where(F.col("ward") != "").distinct()
+    wards = wards.groupBy("ward").agg(F.count(F.lit(1)).alias("listings"))
+    asked = trailing_window_filter(search, window_start(as_of, lookback_days)).where(F.col("search_id").isNotNull())
+    asked = asked.select("search_id", F.lower("query").alias("query")).distinct()
+    lengths = [r[0] for r in wards.select(F.length("ward")).distinct().collect()]
+    pieces = [F.expr(f"transform(sequence(1, greatest(length(query) - {n - 1}, 1)), at -> substring(query, at, {n}))") for n in lengths]
+    pieces = F.array_distinct(F.concat(*pieces)) if pieces else F.array().cast("array<string>")
+    named = asked.select("search_id", F.explode(pieces).alias("ward")).join(wards.select("ward"), "ward").distinct()
+    searches = named.groupBy("ward").agg(F.count(F.lit(1)).alias("searches"))
+    return wards.join(searches, "ward", "left").select(
+        "ward",
+        F.coalesce("searches", F.lit(0).cast("long")).alias("searches"),
+        "listings",
+        (F.coalesce("searches", F.lit(0)) / F.col("listings")).alias("searches_per_listing"),
+    )
+
+
 def credited_views(search: DataFrame, pv: DataFrame, minutes: int = 30) -> DataFrame:
     """Page views credited to impressions: property_id, ``shown`` (time in microseconds and rank) and views.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.functions.timeutil import utc_midnight
-from featurekiln.operators import compare, listings, profiles, replies, requests, viewing
+from featurekiln.operators import compare, drift, listings, profiles, replies, requests, viewing, weights
 from featurekiln.operators.features import window_rates as window_rates_frame
 from featurekiln.operators.lookup import (
     feature_group_history as history_frame,
@@ -49,6 +49,8 @@ BACKFILL_FIRST = date(2025, 3, 29)
 BACKFILL_LAST = date(2025, 4, 14)
 EXPORT_DAYS = [date(2025, 4, 10), date(2025, 4, 11), date(2025, 4, 12), date(2025, 4, 13)]
 TOP_K = 100
+# The newest day whose following week of inquiries is over at NOW.
+FIT_DAY = date(2025, 4, 6)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -172,6 +174,12 @@ def latest_known_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.refresh_known_features(fresh_store(spark, "known"), AS_OF, features=feature_table(spark, tables_dir))
 
 
+def fit_popularity_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of the three rates by how well they foretold the inquiries of the week after FIT_DAY."""
+    activity = activity_tables(spark, tables_dir)
+    return weights.fit_weights(weights.inquiry_examples(jobs.backfill_rows(activity, [FIT_DAY]), activity.fav, FIT_DAY))
+
+
 # -------------------------------------------------------------- raw-table loads
 
 
@@ -380,6 +388,11 @@ def feature_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.feature_freshness(read_table(spark, tables_dir, "property_master"), feature_table(spark, tables_dir), AS_OF)
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored day, how far each feature's distribution moved since the day stored before."""
+    return drift.feature_drift(feature_table(spark, tables_dir))
+
+
 # ------------------------------------------------------------------------ listings
 
 
@@ -395,6 +408,12 @@ def relative_rent_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.relative_rents(read_table(spark, tables_dir, "property_master"))
 
 
+def search_demand_by_ward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searches that name each ward in the trailing window of AS_OF, against the ward's listings."""
+    search, master = (read_table(spark, tables_dir, name) for name in ("search_log", "property_master"))
+    return listings.ward_demand(search, master, AS_OF, LOOKBACK_DAYS)
+
+
 def position_adjusted_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listing's page views against what its positions in the search results would lead one to expect."""
     logs = log_tables(spark, tables_dir)
