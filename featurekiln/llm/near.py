@@ -9,6 +9,8 @@ rest, the smallest is the closest to every other.
 A parity bit per hash slot gives longer sketches: two of them differ in no more bits than their sets
 differ in shingles, which rules out most false pairs.  The rest are verified on the full sets, one pair
 for each document first, then more, and pairs that other links have joined meanwhile are skipped.
+Where the documents under a sketch were not all paired and still lie in several groups, they are compared
+with all documents of the other groups, in blocks.
 """
 
 from __future__ import annotations
@@ -39,8 +41,13 @@ FILTER_BITS = 1 << 26
 #: Documents under one key that are all compared with each other; of more, each is paired with the smallest and the next smaller.
 ALL_PAIRS = 6
 
+#: Documents and shingles of a block; two blocks are compared at a time.
+BLOCK_DOCUMENTS = 500
+BLOCK_SHINGLES = 200_000
+
 MEASURED = "id long, n long, node long, parity binary, bucket int, keys binary, nodes binary, sizes binary, links binary"
 SETS = "node long, hashes binary"
+MET = "a long, b long, key long"
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -164,8 +171,12 @@ def _measure(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                     return np.where(of[at] == x, roots[at], x)
 
                 on = (nodes == leader) | (root(nodes) != root(leader))
-                keys, nodes, sizes = keys[on], nodes[on], sizes[on]
+                # A negative size tells that others stay behind; they are kept aside, in buckets below zero.
+                sizes = np.where(on & np.isin(keys, keys[~on]), -sizes, sizes)
+            else:
+                on = np.ones(len(keys), bool)
             bucket = (keys % np.uint64(buckets)).astype(np.int32)
+            bucket = np.where(on, bucket, ~bucket)
             order = np.argsort(bucket, kind="stable")
             named, where = np.unique(bucket[order], return_index=True)
             of_bucket = [order[a:b] for a, b in zip(where, np.append(where[1:], len(order)))]
@@ -184,12 +195,94 @@ def _measure(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return measure
 
 
-def _join_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_entries(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     parts = [b for b in batches if b.num_rows]
-    column = lambda k, kind: np.frombuffer(b"".join(x for b in parts for x in b.column(k).to_pylist()), kind)
-    if parts:
-        pairs, _, _ = _meet(column(0, np.uint64), column(1, np.int64), column(2, np.int32))
-        yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+    return tuple(np.frombuffer(b"".join(x for b in parts for x in b.column(k).to_pylist()), kind) for k, kind in enumerate((np.uint64, np.int64, np.int32)))
+
+
+def _join_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) under each key, and (node, size, key) for all of a key whose documents are not all paired."""
+    keys, nodes, sizes = _packed_entries(batches)
+    if not len(keys):
+        return
+    order = np.lexsort((sizes, nodes, keys))
+    keys, nodes, sizes = keys[order], nodes[order], sizes[order]
+    once = np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]))
+    keys, nodes, sizes = keys[once], nodes[once], sizes[once]
+    pairs, _, _ = _meet(keys, nodes, np.abs(sizes))
+    yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.nulls(len(pairs), pa.int64())], names=["a", "b", "key"])
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    members = np.diff(np.append(first, len(keys)))
+    left = np.repeat((members > 1) & ((members > ALL_PAIRS) | (np.minimum.reduceat(sizes, first) < 0)), members)
+    yield pa.record_batch([pa.array(nodes[left]), pa.array(np.abs(sizes[left]).astype(np.int64)), pa.array(keys[left].view(np.int64))], names=["a", "b", "key"])
+
+
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, nodes, sizes = _packed_entries(iter([batch]))
+        yield pa.record_batch([pa.array(nodes), pa.array(sizes.astype(np.int64)), pa.array(keys.view(np.int64))], names=["node", "n", "key"])
+
+
+def common_counts(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many hashes each two sets have in common, by matrix products over the hashes that several sets hold."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), width):
+        here = slice(*np.searchsorted(column, [start, start + width]))
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[owner[here], column[here] - start] = 1
+        common += holds @ holds.T
+    common = common.astype(np.int64)
+    np.fill_diagonal(common, sizes)
+    return common
+
+
+def _compare_blocks(blocks: pa.Table) -> pa.Table:
+    """Links that join all linked documents of two blocks, each to the first of its group."""
+    nodes = blocks.column("node").to_numpy()
+    sets = [np.frombuffer(h.as_buffer(), np.uint64) for h in blocks.column("hashes")]
+    common, sizes = common_counts(sets), np.array([len(s) for s in sets])
+    linked = 100 * common >= 75 * (sizes[:, None] + sizes - common)
+    group, before = np.arange(len(nodes)), None
+    while before is None or (group != before).any():
+        before, group = group, np.where(linked, group, len(nodes)).min(1)
+    joined = group != np.arange(len(nodes))
+    return pa.table({"node": nodes[joined], "root": nodes[group[joined]]})
+
+
+def _links_left(left: DataFrame, behind: DataFrame, texts: DataFrame, groups: DataFrame, folder: str) -> DataFrame | None:
+    """Links between the groups that still meet under a key whose documents were not all paired.
+
+    Under each key the largest group is compared with all other documents, and those with each other, so a
+    large group of copies costs as many comparisons as it has blocks.  ``left`` and ``behind`` hold
+    (node, n, key).  None if no key has several groups.
+    """
+    spark = texts.sparkSession
+    grouped = lambda members: members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = grouped(left).groupBy("key").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one != other").select("key").checkpoint()
+    if several.isEmpty():
+        return None
+    members = grouped(left.unionByName(behind).join(several, "key", "left_semi").distinct()).checkpoint()
+    sizes = members.groupBy("key", "root").agg(F.count("*").alias("documents"), F.sum("n").alias("shingles")).checkpoint()
+    largest = sizes.groupBy("key").agg(F.max_by("root", F.struct("documents", "root")).alias("largest"))
+    blocks = lambda side: F.ceil(F.greatest(F.sum(F.when(side, F.col("documents"))) / BLOCK_DOCUMENTS, F.sum(F.when(side, F.col("shingles"))) / BLOCK_SHINGLES))
+    inside = F.col("root") == F.col("largest")
+    counts = sizes.join(largest, "key").groupBy("key", "largest").agg(blocks(inside).alias("inner"), blocks(~inside).alias("outer"))
+    # Blocks of the largest group are numbered -1, -2, ..., those of all others 0, 1, ...
+    own = F.when(inside, -1 - F.pmod(F.xxhash64("node"), "inner")).otherwise(F.pmod(F.xxhash64("node"), "outer"))
+    first = F.when(inside, F.lit(0).cast("long")).otherwise(-F.col("inner"))
+    placed = members.join(counts, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(first, F.col("outer") - 1))).where("own != other")
+    placed = placed.select("key", "node", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    wanted = _filter_of(members.select(F.col("node").alias("a"), F.col("node").alias("b")))
+    texts.select("text").mapInArrow(_sets_of(wanted), SETS).write.parquet(f"{folder}/left")
+    sets = spark.read.schema(SETS).parquet(f"{folder}/left").dropDuplicates(["node"])
+    return placed.join(sets, "node").groupBy("key", "one", "two").applyInArrow(_compare_blocks, "node long, root long")
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,8 +341,10 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     texts.mapInArrow(_measure(buckets), MEASURED).write.parquet(f"{folder}/measured")
     measured = spark.read.schema(MEASURED).parquet(f"{folder}/measured")
     rows = measured.where("bucket is null").select("id", "n", "node", "parity")
-    keys = measured.where("bucket is not null").select("bucket", "keys", "nodes", "sizes")
-    pairs = keys.repartition(buckets, "bucket").select("keys", "nodes", "sizes").mapInArrow(_join_keys, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    keys = measured.where("bucket >= 0").select("bucket", "keys", "nodes", "sizes")
+    keys.repartition(buckets, "bucket").select("keys", "nodes", "sizes").mapInArrow(_join_keys, MET).write.parquet(f"{folder}/met")
+    met = spark.read.schema(MET).parquet(f"{folder}/met")
+    pairs = met.where("key is null").groupBy("a", "b").agg(F.count("*").alias("shared"))
     nodes = rows.where("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("parity").alias("parity"))
     ends = [nodes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("parity").alias(f"parity_{c}")) for c in "ab"]
     pairs = pairs.join(ends[0], "a").join(ends[1], "b").where(_may_link("n_a", "n_b", "parity_a", "parity_b")).select("a", "b", "shared").checkpoint()
@@ -272,6 +367,11 @@ def near_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
         now = now.join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("of_b")), "b")
         links = now.where(_linked("of_a", "of_b")).select(F.col("a").alias("node"), F.col("b").alias("root"))
         groups = connected_components(groups.unionByName(links))
+    left = met.where("key is not null").select(F.col("a").alias("node"), F.col("b").alias("n"), "key")
+    behind = measured.where("bucket < 0").select("keys", "nodes", "sizes").mapInArrow(_entries, "node long, n long, key long")
+    links = _links_left(left, behind, texts, groups, folder)
+    if links is not None:
+        groups = connected_components(groups.unionByName(links))
 
     grouped = rows.select("id", "n", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))

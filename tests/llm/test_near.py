@@ -66,6 +66,30 @@ def test_a_linked_pair_among_many_pages_of_one_template(spark, monkeypatch, port
     assert [r[0] for r in got if r[0] != r[2]] == [311]
 
 
+@pytest.mark.parametrize("portion,block", [(1_000_000, 500), (3000, 40)])
+def test_links_between_large_pages_of_one_template(spark, monkeypatch, portion, block):
+    """Pages of one template that alone are too different; every thirtieth page has a copy, which is no closer to the smallest page."""
+    monkeypatch.setattr(near, "PORTION_WORDS", portion)
+    monkeypatch.setattr(near, "BLOCK_DOCUMENTS", block)
+    rng = random.Random(8)
+    template = " ".join(f"t{i}" for i in range(84))
+    rows = []
+    for i in range(300):
+        own = [f"p{i}w{k}" for k in range(rng.randint(24, 40))]
+        rows.append((i, f"{template} {' '.join(own)}", "en", "a", 1))
+        if i % 30 == 7:
+            rows.append((1000 + i, f"{template} {' '.join(own[:-12])} {' '.join(f'q{i}w{k}' for k in range(14))}", "en", "a", 1))
+    got = near.near_copies(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert sorted(map(tuple, got)) == sorted(plain(rows))
+    assert len({r["component_id"] for r in got}) == 300
+
+
+def test_common_counts():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 90, n).astype(np.uint64)) for n in (1, 5, 40, 200, 30, 30)]
+    assert near.common_counts(sets, width=7).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+
+
 def test_sketches_bound_the_difference_from_below():
     rng = np.random.default_rng(3)
     for n in (5, 60, 130, 1000, 5000):
