@@ -9,6 +9,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from featurekiln.operators import requests
 from featurekiln.operators.compare import compare_online_offline, serving_view_changes
 from featurekiln.operators.lookup import split_export_key_lists
 from featurekiln.operators.positions import ordered_positions
@@ -143,3 +144,12 @@ def test_decode_job_quarantines_with_reasons(spark, store):
     assert [tuple(r) for r in entries.collect()] == [(0, 1, "rent", 5, None)]
     quarantine = spark.read.parquet(store.quarantine("fetch_responses")).collect()
     assert [(r["response_id"], r["reason"]) for r in quarantine] == [(1, "invalid_json")]
+
+
+def test_requests_for_whole_days_are_answered_by_as_many_tasks_as_their_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(requests, "ANSWERS_PER_TASK", 20, raising=False)
+    reqs = _requests(spark, [(i, datetime(2025, 4, 14, 1, tzinfo=UTC), "online", None, None) for i in range(20)])
+    stored = [(DAY, None, f"k{i:02}", i, None, None, None, None, None, None, None) for i in range(30)]
+    got = batch_lookup(reqs, spark.createDataFrame(stored, PROPERTY_FEATURES_DAILY)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["request_id"], r["position"], r["rent"]) for r in got) == [(i, k + 1, k) for i in range(20) for k in range(30)]
+    assert len({r["task"] for r in got}) > 10
