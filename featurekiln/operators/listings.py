@@ -15,6 +15,8 @@ from featurekiln.operators.window import trailing_window_filter
 from featurekiln.schemas import ENTITY_KEY, FEATURES
 
 ATTRIBUTES = ["rent", "walk_min", "age_years", "area_m2"]
+#: Length of the slices in which page views meet impressions, in times that a view may follow an impression.
+SLICE = 12
 
 
 def attribute_history(features: DataFrame) -> DataFrame:
@@ -101,23 +103,25 @@ def credited_views(search: DataFrame, pv: DataFrame, minutes: int = 30) -> DataF
     """Page views credited to impressions: property_id, ``shown`` (time in microseconds and rank) and views.
 
     A page view belongs to the newest impression of its listing at most ``minutes`` older; of impressions at the
-    same instant the smallest rank wins.  Both logs are cut into slices of that length, and an impression
-    also stands in the slice after its own, so a busy listing is spread over many tasks.
+    same instant the smallest rank wins.  Both logs are cut into slices of ``SLICE`` times that length, so a busy
+    listing is spread over many tasks; an impression near the end of its slice also stands in the next one.
     """
     length = minutes * 60_000_000
     time = F.unix_micros("timestamp")
-    slice_ = F.floor(time / F.lit(length))
-    shown = search.groupBy(ENTITY_KEY, "timestamp").agg(F.min("rank").alias("rank"))
-    shown = shown.select(
+    slice_ = lambda at: F.floor(at / F.lit(SLICE * length))
+    shown = search.select(
         ENTITY_KEY,
         time.alias("time"),
-        F.explode(F.array(slice_, slice_ + 1)).alias("slice"),
+        F.explode(F.array_distinct(F.array(slice_(time), slice_(time + length)))).alias("slice"),
         F.struct(time.alias("time"), "rank").alias("shown"),
         F.lit(0).cast("long").alias("views"),
     )
-    viewed = pv.groupBy(ENTITY_KEY, "timestamp").agg(F.count(F.lit(1)).alias("views"))
-    viewed = viewed.select(ENTITY_KEY, time.alias("time"), slice_.alias("slice"), F.lit(None).cast(shown.schema["shown"].dataType).alias("shown"), "views")
-    up_to_now = Window.partitionBy(ENTITY_KEY, "slice").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    viewed = pv.select(
+        ENTITY_KEY, time.alias("time"), slice_(time).alias("slice"), F.lit(None).cast(shown.schema["shown"].dataType).alias("shown"), F.lit(1).cast("long").alias("views")
+    )
+    # Of one instant the impressions come first, the one with the smallest rank last of them.
+    order = ["time", "views", F.desc_nulls_first("shown.rank")]
+    up_to_now = Window.partitionBy(ENTITY_KEY, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     newest = shown.unionByName(viewed).withColumn("shown", F.last("shown", ignorenulls=True).over(up_to_now))
     return newest.where((F.col("views") > 0) & (F.col("time") - F.col("shown.time") <= length)).select(ENTITY_KEY, "shown", "views")
 
@@ -162,15 +166,17 @@ def ranking_examples(search: DataFrame, pv: DataFrame, features: DataFrame, minu
 
     ``opened`` tells whether a page view was credited to the impression; those of a listing at the same instant share it.
     The features are the newest of an earlier UTC date, however old; listing-days stored more than once are
-    ignored.  They are looked up once per listing and day, not once per impression.
+    ignored.  They are looked up once per listing and day, not once per impression.  The times of opened impressions are
+    kept with them, so the impressions themselves are dealt out for one join only.
     """
-    opened = credited_views(search, pv, minutes).select(ENTITY_KEY, F.col("shown.time").alias("_time"), F.lit(True).alias("opened")).distinct()
+    opened = credited_views(search, pv, minutes).select(ENTITY_KEY, F.col("shown.time").alias("_time"))
+    opened = opened.groupBy(ENTITY_KEY, utc_date(F.timestamp_micros("_time")).alias("_day")).agg(F.collect_set("_time").alias("_opened"))
     shown = search.withColumns({"_time": F.unix_micros("timestamp"), "_day": utc_date(F.col("timestamp"))})
 
     stored = day_snapshots(features).select(ENTITY_KEY, F.col("event_date").alias("_day"), F.struct(F.col("event_date").alias("feature_date"), *FEATURES).alias("known"))
     earlier = Window.partitionBy(ENTITY_KEY).orderBy(F.unix_date("_day")).rangeBetween(Window.unboundedPreceding, -1)
     asked = shown.select(ENTITY_KEY, "_day").distinct().withColumn("_asked", F.lit(True))
     known = asked.unionByName(stored, allowMissingColumns=True).withColumn("known", F.last("known", ignorenulls=True).over(earlier))
-    known = known.where("_asked").drop("_asked")
-    joined = shown.join(opened, [ENTITY_KEY, "_time"], "left").join(known, [ENTITY_KEY, "_day"], "left")
-    return joined.select(*search.columns, F.coalesce("opened", F.lit(False)).alias("opened"), "known.*")
+    known = known.where("_asked").drop("_asked").join(opened, [ENTITY_KEY, "_day"], "left")
+    joined = shown.join(known, [ENTITY_KEY, "_day"], "left")
+    return joined.select(*search.columns, F.coalesce(F.array_contains("_opened", F.col("_time")), F.lit(False)).alias("opened"), "known.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ def test_ranking_examples_know_only_earlier_days(spark):
     assert sorted(map(repr, before.collect())) == sorted(map(repr, made(stored).collect()))
 
 
+def test_ranking_examples_deal_the_impressions_out_once(spark, capsys):
+    search, pv = _logs(spark)
+    listings.ranking_examples(search, pv, spark.createDataFrame([], PROPERTY_FEATURES_DAILY)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[search_id", capsys.readouterr().out)) == 1
+
+
 def test_cleaned_logs_have_no_repeats_and_stay_the_same_when_cleaned_again(spark, store, tmp_path):
     from featurekiln.plans.store import FeatureStore
 
