@@ -25,7 +25,7 @@ from featurekiln.functions.timeutil import (
     utc_date,
     utc_midnight,
 )
-from featurekiln.operators.cleaning import clean_log, split_future_rows
+from featurekiln.operators.cleaning import mended_log, split_future_rows
 from featurekiln.operators.compare import agreement_by_column
 from featurekiln.operators.expand import MADE_COLUMNS, MADE_EVENTS, expand_counts_to_events
 from featurekiln.operators.features import add_rates_and_score, compute_daily_features, stamp_feature_rows
@@ -492,21 +492,22 @@ def daily_refresh(
 # ------------------------------------------------------------------- raw tables
 
 
-def ingest_log(store: FeatureStore, name: str, raw: DataFrame) -> DataFrame:
+def ingest_log(store: FeatureStore, name: str, raw: DataFrame, once: bool = False) -> DataFrame:
     """Load a raw activity log into the store, one folder per UTC day.
 
     Values are kept as they are (no de-duplication, trimming or case folding);
     a NULL in a required column rejects the whole load before the old table is
-    touched.  Rows are ordered by listing within each day.
+    touched.  Rows are ordered by listing within each day.  With ``once``, rows that are equal in every column
+    are stored once.
     """
     schema = stored_log_schema(name)
     dated = raw.select(*LOG_SCHEMAS[name].fieldNames()).withColumn("log_date", utc_date(F.col("timestamp")))
-    truncate_reload(dated, store.log(name), schema, name, partition_by="log_date", keys=[ENTITY_KEY], tiebreak=["timestamp"])
+    truncate_reload(dated, store.log(name), schema, name, partition_by="log_date", keys=[ENTITY_KEY], tiebreak=["timestamp"], once=once)
     return store.read_log(raw.sparkSession, name)
 
 
 def clean_activity_logs(store: FeatureStore, logs: dict[str, DataFrame], now: datetime) -> DataFrame:
-    """Store each log cleaned (see ``clean_log``) and split by UTC day; returns the rows of all logs.
+    """Store each log with its actions mended, equal rows once and split by UTC day; returns the rows of all logs.
 
     Rows dated after ``now`` go to the log's quarantine as they are, repeats included.  The given logs stay untouched.
     """
@@ -514,7 +515,7 @@ def clean_activity_logs(store: FeatureStore, logs: dict[str, DataFrame], now: da
     for name, raw in logs.items():
         present, future = split_future_rows(raw, now)
         future.write.mode("overwrite").parquet(store.quarantine(name))
-        stored = ingest_log(store, name, clean_log(present)).drop("log_date")
+        stored = ingest_log(store, name, mended_log(present), once=True).drop("log_date")
         cleaned.append(stored.withColumn("log", F.lit(name)))
     every = cleaned[0]
     for rows in cleaned[1:]:

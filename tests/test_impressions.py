@@ -63,6 +63,17 @@ def test_ranking_examples_deal_the_impressions_out_once(spark, capsys):
     assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[search_id", capsys.readouterr().out)) == 1
 
 
+def test_logs_are_cleaned_without_dealing_them_out_before_the_write(spark, store, monkeypatch, capsys):
+    handed, reload = [], jobs.truncate_reload
+    monkeypatch.setattr(jobs, "truncate_reload", lambda rows, *args, **more: handed.append(rows) or reload(rows, *args, **more))
+    search, _ = _logs(spark)
+    assert jobs.clean_activity_logs(store, {"search_log": search.union(search), "favorite_log": spark.createDataFrame([], FAVORITE_LOG)}, _at(0, day=9)).count() == 7
+    capsys.readouterr()
+    for rows in handed:
+        rows.explain()
+    assert len(handed) == 2 and "Exchange" not in capsys.readouterr().out
+
+
 def test_cleaned_logs_have_no_repeats_and_stay_the_same_when_cleaned_again(spark, store, tmp_path):
     from featurekiln.plans.store import FeatureStore
 
