@@ -84,6 +84,26 @@ def test_links_between_large_pages_of_one_template(spark, monkeypatch, portion,
     assert len({r["component_id"] for r in got}) == 300
 
 
+def test_pages_that_share_a_template_but_cannot_be_linked_are_not_compared(spark, monkeypatch):
+    """Half of each page is the template.  Parity bits tell that no two are linked, so the full sets are not fetched for that."""
+    fetched, filter_of = [], near._filter_of
+    monkeypatch.setattr(near, "_filter_of", lambda pairs: fetched.append(pairs.count()) or filter_of(pairs))
+    template = " ".join(f"t{i}" for i in range(104))
+    rows = [(i, template + "".join(f" p{i}w{k}" for k in range(100)), "en", "a", 1) for i in range(60)]
+    got = near.near_copies(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    assert sorted(map(tuple, got)) == [(i, 200, i) for i in range(60)]
+    assert fetched == [0]
+
+
+def test_parity_bits_allow_every_link():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 700).astype(np.uint64)
+    sets = [np.unique(np.append(rng.choice(base[:n], int(n * 0.95), False), rng.integers(0, 2**63, n // 50).astype(np.uint64))) for n in (120, 130, 135, 500, 520, 700) for _ in range(5)]
+    allowed = near.possible_links(np.array([len(s) for s in sets]), [near.parity(s) for s in sets])
+    linked = np.array([[near.similar(a, b) for b in sets] for a in sets])
+    assert linked.sum() > len(sets) and not (linked & ~allowed).any() and not allowed.all()
+
+
 def test_common_counts():
     rng = np.random.default_rng(4)
     sets = [np.unique(rng.integers(0, 90, n).astype(np.uint64)) for n in (1, 5, 40, 200, 30, 30)]
