@@ -6,9 +6,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featurekiln.llm import near
+from featurekiln.llm.words import word_hashes
 from tests.llm.texts import SCHEMA, odd_rows
 
 
@@ -104,6 +106,18 @@ def test_parity_bits_allow_every_link():
     assert linked.sum() > len(sets) and not (linked & ~allowed).any() and not allowed.all()
 
 
+def test_sets_are_made_only_from_texts_to_verify(monkeypatch):
+    texts = [f"{word} one two three four five six".encode() for word in "abcdef"]
+    made, shingles = [], near.shingles
+    monkeypatch.setattr(near, "shingles", lambda words: made.append(1) or shingles(words))
+    wanted = np.zeros(near.FILTER_BITS // 64, np.uint64)
+    wanted[(-7 % near.FILTER_BITS) >> 6] = 1 << (-7 % 64)
+    rows = pa.record_batch([pa.array([5, -7, 6, 70, 7, 0]), pa.array(texts)], names=["label", "text"])
+    (found,) = near._sets_of(wanted)(iter([rows]))
+    assert len(made) == found.num_rows == 1
+    assert found.column("hashes")[0].as_py() == shingles(word_hashes(texts[1])).tobytes()
+
+
 def test_common_counts():
     rng = np.random.default_rng(4)
     sets = [np.unique(rng.integers(0, 90, n).astype(np.uint64)) for n in (1, 5, 40, 200, 30, 30)]
