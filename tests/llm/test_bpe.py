@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
 import tiktoken
 
 from featurekiln.llm.bpe import SPLIT_PATTERN, BpeCodec, decode_texts, encode_texts, read_ranks
@@ -41,7 +42,27 @@ def test_lowest_rank_merges_first_even_when_a_merge_makes_a_lower_one():
         return packed(ranks[p] for p in parts)
 
     rng = random.Random(1)
-    pieces = [bytes(rng.choice(b"abcde") for _ in range(rng.randint(1, 12))) for _ in range(2000)]
+    pieces = [bytes(rng.choice(b"abcde") for _ in range(rng.randint(1, most))) for most in (12, 60) for _ in range(2000)]
     pieces = [piece for piece in pieces if piece not in ranks]
     for piece, ids in zip(pieces, codec.encode_pieces(pieces), strict=True):
         assert ids == plain(piece), piece
+
+
+def test_short_matches_are_merged_together(monkeypatch):
+    """Only long matches need the queue."""
+    codec, queued = BpeCodec(read_ranks(RANKS)), []
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
+    merge_group = codec._merge_group
+    monkeypatch.setattr(codec, "_merge_group", lambda pieces, group, ids: queued.extend(pieces[i] for i in group) or merge_group(pieces, group, ids))
+    rng = random.Random(5)
+    words = ["".join(rng.choice("aeinrst\u00e4\u4e2d") for _ in range(rng.randint(1, 20))) for _ in range(3000)] + ["xyz" * 50]
+    assert list(codec.encode(words)) == [packed(library.encode_ordinary(word)) for word in words]
+    assert queued and min(map(len, queued)) > 32
+
+
+def test_a_byte_without_a_token_is_an_error():
+    codec = BpeCodec({b"a": 0, b"ab": 1, b"c": 2})
+    assert codec.encode_pieces([b"cab"]) == [packed([2, 1])]
+    for piece in (b"cb", b"cb" * 30):
+        with pytest.raises(ValueError):
+            codec.encode_pieces([piece])
