@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featurekiln.llm import divergence
@@ -63,3 +64,14 @@ def test_no_rows_and_clashing_names(spark):
     assert divergence.audit_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = spark.createDataFrame([("b a", "en", "s", 1, 2), ("a", "en", "t", 1, 2)], "text string, lang string, source string, term long, terms long")
     assert divergence.audit_sources(rows, 1).where("part = 'pair'").count() == 2
+
+
+def test_counts_are_handed_on_in_a_table_for_each_bucket_of_terms(monkeypatch):
+    monkeypatch.setattr(divergence, "HELD_COUNTS", 50)
+    words = [a + b for a in "abcdefghij" for b in "klmnopqrst"]
+    rows = pa.record_batch([pa.array(["en"] * 3), pa.array(["x", "x", "y"]), pa.array([" ".join(t).encode() for t in (words, words[:20] * 2, words[10:40])])], names=["lang", "source", "text"])
+    handed = [part for _ in range(2) for part in divergence._count_terms(4)(iter([rows]))]
+    assert [part.num_rows for part in handed] == [4, 4]
+    kept = [row for part in divergence._keep_terms(6)(part.select(["counts"]) for part in handed) for row in part.to_pylist()]
+    # Ten words are in all three documents of both halves.
+    assert sorted(map(tuple, (row.values() for row in kept))) == sorted(("en", source, word, n, 8) for word in words[10:20] for source, n in (("x", 6), ("y", 2)))
